@@ -8,9 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode property White_Space.
-ASCII_WHITE_SPACE = "\t\n\v\f\r "
-WHITE_SPACE = ASCII_WHITE_SPACE + (
-    "\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+WHITE_SPACE = (
+    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
@@ -20,15 +19,13 @@ MISSING_MARKERS = ("", "nan", "None")
 _NAME_PART = "[A-Za-z0-9]+"
 
 
-def trim_white_space(text: Column) -> Column:
-    """Strip Unicode white space from both ends. ASCII text, the usual case, gets the cheaper short list."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.btrim(text, F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+def trim_white_space(text: Column | str) -> Column:
+    """Strip Unicode white space from both ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_text(text: Column) -> Column:
-    """The trimmed text, or null if that is one of the spellings of a missing value."""
-    trimmed = trim_white_space(text)
+def missing_as_null(trimmed: Column) -> Column:
+    """Null for the spellings of a missing value. Pass a column rather than an expression: it is read twice."""
     return F.when(~trimmed.isin(*MISSING_MARKERS), trimmed)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.numbers import is_fractional
-from tillhouse.functions.text import clean_text
+from tillhouse.functions.text import missing_as_null, trim_white_space
 from tillhouse.plans.ingest.cleaning import readable_number, staging_number
 from tillhouse.schemas import AMOUNTS, DATES, MEASURES, RAW_LINES
 from tillhouse.sources.tables import read_table
@@ -18,10 +18,10 @@ VERDICTS = ("missing", "unreadable", "fractional", "overflowing", "valid")
 
 def count_verdicts(records: DataFrame) -> DataFrame:
     """Per file and typed field, the number of values under each verdict. Every record counts once."""
-    cleaned = records.select("source_file", *(clean_text(F.col(field)).alias(field) for field in TYPED_FIELDS))
-    readable = cleaned.withColumns(
+    trimmed = records.select("source_file", *(trim_white_space(field).alias(field) for field in TYPED_FIELDS))
+    readable = trimmed.withColumns(
         {
-            **{f"{field}_missing": F.isnull(field) for field in TYPED_FIELDS},
+            **{f"{field}_missing": missing_as_null(F.col(field)).isNull() for field in TYPED_FIELDS},
             **{f: parse_date(F.col(f)) if f in DATES else readable_number(f) for f in TYPED_FIELDS},
         }
     )

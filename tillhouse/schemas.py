@@ -99,6 +99,7 @@ ORDER_LINE = StructType(
 )
 FIELDS = tuple(ORDER_LINE.names)
 REQUIRED_FIELDS = tuple(field.name for field in ORDER_LINE if not field.nullable)
+TEXT_FIELDS = tuple(field.name for field in ORDER_LINE if field.dataType == StringType())
 ORDER_FIELDS = tuple(field.name for field in _ORDER)
 MEASURES = tuple(field.name for field in _MEASURES)
 DATES = ("order_date", "ship_date")

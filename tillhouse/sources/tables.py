@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal rows out to all cores ahead of costly per-row work, if they come from fewer files than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *unique_key) if len(rows.inputFiles()) < cores else rows
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """The input tables of one folder, by name."""

@@ -11,10 +11,9 @@ from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
+SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
+
 
 def load_sql(name: str) -> str:
     """The statement in ``<name>.sql``, with the statements it includes written out."""
-    path = next(Path(__file__).parent.glob(f"**/sql/{name}.sql"), None)
-    if path is None:
-        raise FileNotFoundError(f"no SQL statement is named {name}")
-    return _INCLUDE.sub(lambda match: f"(\n{load_sql(match[1])})", path.read_text(encoding="utf-8"))
+    return _INCLUDE.sub(lambda match: f"(\n{load_sql(match[1])})", SQL_FILES[name].read_text(encoding="utf-8"))
