@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, Row
 EXAMPLES_SHOWN = 5
 
 
-class MissingColumns(ValueError):
+class JobRefused(Exception):
+    """Base class of the errors that are down to the data or to how a job was called."""
+
+
+class MissingColumns(JobRefused):
     """An input does not have each required column exactly once."""
 
-    def __init__(
-        self, source: str, found: Sequence[str], missing: Sequence[str], repeated: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, source: str, found: Sequence[str], missing: Sequence[str], repeated: Sequence[str]) -> None:
         self.missing = sorted(missing)
         self.repeated = sorted(repeated)
         super().__init__(
@@ -22,7 +24,7 @@ class MissingColumns(ValueError):
         )
 
 
-class RuleViolation(ValueError):
+class RuleViolation(JobRefused):
     """Rows break a rule that the job was told to enforce."""
 
     def __init__(self, problem: str, examples: Sequence[Row]) -> None:
@@ -30,7 +32,11 @@ class RuleViolation(ValueError):
         super().__init__(f"{problem}, for example {[example.asDict() for example in examples]}")
 
 
-class ConcurrentCommit(RuntimeError):
+class UnknownTable(JobRefused):
+    """A job needs a table that the warehouse does not have yet."""
+
+
+class ConcurrentCommit(JobRefused):
     """Another writer changed the warehouse while this transaction was open."""
 
 

@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = "(?<year>(?!0000)[0-9]{4})"
-_MONTH = "(?<month>[0-9]{1,2})"
-_DAY = "(?<day>[0-9]{1,2})"
-
-# The ways in which files write a date.
+# The ways in which files write a date, and the text that each allows.
 DATE_LAYOUTS = {
-    "M/D/Y": f"{_MONTH}/{_DAY}/{_YEAR}",
-    "D/M/Y": f"{_DAY}/{_MONTH}/{_YEAR}",
-    "Y-M-D": f"{_YEAR}-{_MONTH}-{_DAY}",
-    "YYYY-MM-DD": _YEAR + "-(?<month>[0-9]{2})-(?<day>[0-9]{2})",
+    "M/D/Y": "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}",
+    "D/M/Y": "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}",
+    "Y-M-D": "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}",
+    "YYYY-MM-DD": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 EXPORT_LAYOUT = "M/D/Y"
 
@@ -23,9 +19,11 @@ _SECONDS_PER_DAY = 86_400
 
 def parse_date(text: Column, layout: str = EXPORT_LAYOUT) -> Column:
     """The date that the whole text spells in the given layout; null for other text and impossible days."""
-    pattern = rf"\A{DATE_LAYOUTS[layout]}\z"
-    iso_text = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    return F.when(text.rlike(pattern), iso_text.try_cast("date"))
+    year_first = text
+    if "/" in layout:
+        places = (layout.split("/").index(part) + 1 for part in "YMD")
+        year_first = F.concat_ws("-", *(F.substring_index(F.substring_index(text, "/", n), "/", -1) for n in places))
+    return F.when(text.rlike(rf"\A{DATE_LAYOUTS[layout]}\z"), year_first.try_cast("date"))
 
 
 def month_of(date: Column | str = "order_date") -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+ASCII_WHITE_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = ASCII_WHITE_SPACE + (
+    "\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 # How exports spell a missing value.
@@ -21,7 +21,9 @@ _NAME_PART = "[A-Za-z0-9]+"
 
 def trim_white_space(text: Column | str) -> Column:
     """Strip Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming slows down with the size of the set, and most text can only hold its ASCII part.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def missing_as_null(trimmed: Column) -> Column:

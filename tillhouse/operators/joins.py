@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import DIMENSIONS
@@ -31,6 +31,15 @@ def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how
     return rows.join(other.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def in_range_of(batch: DataFrame, key: str) -> Column:
+    """A filter on ``key`` that keeps whatever could match a row of ``batch``, which is evaluated for it.
+
+    Ids rise over time, so Parquet statistics then spare a join with a recent batch most of a long history.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)
+
+
 def with_attributes(rows: DataFrame, star: Tables, *attributes: str, how: str = "left") -> DataFrame:
     """Add the named dimension columns to rows that carry the surrogate keys.
 

@@ -21,15 +21,23 @@ _TABLE, _SLICE, _POSITION = "_table", "_slice", "_position"
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Add a bigint column that counts up from ``after + 1`` in the given order, without gaps."""
     sliced = _slice(rows, order)
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier([_TABLE], _SLICE)), F.lit(0))
-    shifts = (
-        sliced.groupBy(_TABLE, _SLICE)
-        .agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_start"))
-        .select(_SLICE, (rows_before - F.col("_start")).alias("_shift"))
-    )
     # One shift per slice: the broadcast is bounded by the number of shuffle partitions.
-    numbered = sliced.join(F.broadcast(shifts), _SLICE)
-    return numbered.select((F.col(_POSITION) + F.col("_shift") + after + 1).alias(name), *rows.columns)
+    numbered = sliced.join(F.broadcast(_shifts(sliced)), _SLICE)
+    return numbered.select((F.col(_POSITION) + F.col("_shift") + after).alias(name), *rows.columns)
+
+
+def number_stored_rows(table: DataFrame, name: str) -> DataFrame:
+    """Add a bigint column that counts the rows of an unfiltered Parquet table from 1, as they are stored.
+
+    A row's number is its index in its file plus the rows of the files before it. The rows are neither
+    sorted nor copied, and a task that is run again gives the same numbers.
+    """
+    if not table.inputFiles():
+        return table.withColumn(name, F.lit(None).cast("bigint"))
+    located = table.withColumns({_SLICE: F.col("_metadata.file_path"), _POSITION: F.col("_metadata.row_index")})
+    # One shift per file. Storing them tells Spark their size, by which it decides on a broadcast.
+    shifts = materialize(_shifts(located.withColumn(_TABLE, F.lit(0))), "file-shifts")
+    return located.join(shifts, _SLICE).select(*table.columns, (F.col(_POSITION) + F.col("_shift")).alias(name))
 
 
 def look_back(
@@ -83,5 +91,12 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns(labels), "slices")
 
 
+def _shifts(sliced: DataFrame) -> DataFrame:
+    """Per slice, what to add to its consecutive positions so that they count on from the slice before."""
+    sizes = sliced.groupBy(_TABLE, _SLICE).agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_start"))
+    rows_before = F.coalesce(F.sum("_rows").over(_earlier([_TABLE], _SLICE)), F.lit(0))
+    return sizes.select(_SLICE, (rows_before - F.col("_start") + 1).alias("_shift"))
+
+
 def _earlier(keys: Sequence[str], position: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)

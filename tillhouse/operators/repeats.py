@@ -45,3 +45,16 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], position: Column, origina
 def later_copies(rows: DataFrame, keys: Sequence[str], position: str, original: str) -> DataFrame:
     """The rows that are not the first of their group, with the first one's position in ``original``."""
     return mark_repeats(rows, keys, F.col(position), original).where(F.col(original).isNotNull())
+
+
+def count_surplus(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row: the number of ``rows``, and the ``surplus`` over their exact number of distinct integer ids.
+
+    Each run of 64 ids is tallied in the bits of one word. Ids that count up thus shuffle a 64th of what a
+    distinct count would, and scattered ones no more rows than it.
+    """
+    words = rows.groupBy(F.shiftright(id_column, 6)).agg(
+        F.count("*").alias("rows"), F.expr(f"bit_count(bit_or(shiftleft(1L, int({id_column} & 63))))").alias("ids")
+    )
+    row_count, id_count = (F.coalesce(F.sum(name), F.lit(0)) for name in ("rows", "ids"))
+    return words.agg(row_count.alias("rows"), (row_count - id_count).alias("surplus"))

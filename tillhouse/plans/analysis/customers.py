@@ -67,7 +67,8 @@ def rfm_scores(star: Tables) -> DataFrame:
 
 def cohorts(facts: DataFrame) -> DataFrame:
     """For the customers first seen in each month: how many were active in each later month, and their sales."""
-    active_months = _attributed(facts).groupBy("customer_key", month_of().alias("month")).agg(F.sum("sales").alias("sales"))
+    by_month = _attributed(facts).groupBy("customer_key", month_of().alias("month"))
+    active_months = by_month.agg(F.sum("sales").alias("sales"))
     # Both windows run over months, so the calendar bounds them.
     in_cohorts = active_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
     months_since = (month_number("month") - month_number("cohort_month")).alias("months_since")

@@ -7,22 +7,15 @@ from dataclasses import dataclass
 from datetime import datetime
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import require_none
-from tillhouse.functions.dates import EXPORT_LAYOUT
-from tillhouse.plans.ingest.cleaning import (
-    QUARANTINE,
-    QUARANTINE_SCHEMA,
-    REFUSED_FILES,
-    judge_for_staging,
-    lost_lines,
-)
+from tillhouse.plans.ingest.cleaning import QUARANTINE, QUARANTINE_SCHEMA, REFUSED_FILES, judge_for_staging, lost_lines
 from tillhouse.plans.ingest.raw_input import RawInput, read_raw
 from tillhouse.schemas import RAW_LINES, STAGING, WAREHOUSE_SCHEMAS
 from tillhouse.sources.tables import table_path
-from tillhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse, working_copy
+from tillhouse.sources.warehouse import Transaction, scratch_warehouse, working_copy
 
 CLEAN_LINES = "clean_lines"
 
@@ -38,21 +31,17 @@ class StagingReport:
     loaded_at: datetime
 
 
-def replace_staging(
-    transaction: Transaction, raw: RawInput, *, strict: bool = False, date_layout: str = EXPORT_LAYOUT
-) -> StagingReport:
+def replace_staging(transaction: Transaction, raw: RawInput, *, strict: bool = False) -> StagingReport:
     """Make the good lines of ``raw`` the whole staging table. With ``strict``, a lost line fails the load."""
-    report = _write_clean_lines(transaction, raw, strict, date_layout)
+    report = _write_clean_lines(transaction, raw, strict)
     transaction.truncate(STAGING)
     transaction.attach(STAGING, transaction.tables[CLEAN_LINES].paths)
     return report
 
 
-def upsert_staging(
-    transaction: Transaction, raw: RawInput, *, strict: bool = False, date_layout: str = EXPORT_LAYOUT
-) -> StagingReport:
+def upsert_staging(transaction: Transaction, raw: RawInput, *, strict: bool = False) -> StagingReport:
     """Add the good lines of ``raw`` to staging, each replacing the stored row with its row id, if any."""
-    report = _write_clean_lines(transaction, raw, strict, date_layout)
+    report = _write_clean_lines(transaction, raw, strict)
     transaction.merge(STAGING, outdated=transaction[CLEAN_LINES].select("row_id"))
     transaction.attach(STAGING, transaction.tables[CLEAN_LINES].paths)
     return report
@@ -60,11 +49,13 @@ def upsert_staging(
 
 def quarantine_records(transaction: Transaction, raw: RawInput, *, strict: bool = False) -> int:
     """Store and count the records that could not be staged, without touching staging: a trial of a load."""
-    rejected = judge_for_staging(raw).where(F.isnotnull("reason"))
-    count = transaction.replace(QUARANTINE, rejected.select(QUARANTINE_SCHEMA.names))
+    seen = Observation()
+    judged = judge_for_staging(raw).select(QUARANTINE_SCHEMA.names).observe(seen, F.count("*").alias("records"))
+    rejected = transaction.replace(QUARANTINE, judged.where(F.isnotnull("reason")))
+    logger.info("%d of %d records cannot be staged", rejected, seen.get["records"])
     if strict:
         _require_no_lost_lines(transaction)
-    return count
+    return rejected
 
 
 def fill_lineage(transaction: Transaction, loaded_path: str) -> None:
@@ -72,7 +63,7 @@ def fill_lineage(transaction: Transaction, loaded_path: str) -> None:
     transaction.update(STAGING, F.isnull("source_file"), {"source_file": F.lit(PurePosixPath(loaded_path).name)})
 
 
-def _write_clean_lines(transaction: Transaction, raw: RawInput, strict: bool, date_layout: str) -> StagingReport:
+def _write_clean_lines(transaction: Transaction, raw: RawInput, strict: bool) -> StagingReport:
     """Sort the records into the clean lines and the quarantine of this load, in one pass.
 
     The clean lines are written with staging's columns, so that staging can take over their files.
@@ -81,7 +72,7 @@ def _write_clean_lines(transaction: Transaction, raw: RawInput, strict: bool, da
     transaction.create({STAGING: WAREHOUSE_SCHEMAS[STAGING], **outputs})
     for name in outputs:
         transaction.truncate(name)
-    judged = judge_for_staging(raw, date_layout=date_layout).withColumn("loaded_at", transaction.load_time)
+    judged = judge_for_staging(raw).withColumn("loaded_at", transaction.load_time)
     counts = transaction.split(judged, F.when(F.isnull("reason"), CLEAN_LINES).otherwise(QUARANTINE), outputs)
     if raw.refused_files is not None:
         transaction.replace(REFUSED_FILES, raw.refused_files)

@@ -59,7 +59,8 @@ def _complete_years(history: DataFrame) -> DataFrame:
     return (
         history.groupBy("year", "season")
         .agg(F.sum("lines").alias("all_lines"))
-        .withColumns({"months": F.count("*").over(year), "all_share": F.col("all_lines") / F.sum("all_lines").over(year)})
+        .withColumn("all_share", F.col("all_lines") / F.sum("all_lines").over(year))
+        .withColumn("months", F.count("*").over(year))
         .where("months = 12")
     )
 

@@ -61,7 +61,8 @@ def _traits() -> list[Column]:
     """Texts like ``sale:region=Upland``. A return undoes a sale, so its traits get weights of their own."""
     kind = F.when((F.col("quantity") < 0) | (F.col("sales") < 0), "return").when(F.col("sales") == 0, "free")
     kind = kind.otherwise("sale")
-    values = {"discount_step": F.round(F.col("discount") / DISCOUNT_STEP).cast("int"), **{a: F.col(a) for a in ATTRIBUTES}}
+    values = {name: F.col(name) for name in ATTRIBUTES}
+    values["discount_step"] = F.round(F.col("discount") / DISCOUNT_STEP).cast("int")
     return [kind, *(F.concat_ws("", kind, F.lit(f":{name}="), value) for name, value in values.items())]
 
 

@@ -47,8 +47,9 @@ def best_offers(facts: DataFrame, offers: int = 10) -> DataFrame:
         .join(owned, ["customer_key", "product_key"], "left_anti")
     )
     score = F.col("products") * F.col("popularity") + RULE_WEIGHT * F.col("confidence")
-    scored = join_summary(candidates, customers, ["customer_key"]).join(charts, "product_key").withColumn("score", score)
-    best = top_per_group(scored, ["customer_key"], [F.desc("score"), "product_key"], offers, "offer_rank")
+    scored = join_summary(candidates, customers, ["customer_key"]).join(charts, "product_key")
+    order = [F.desc("score"), "product_key"]
+    best = top_per_group(scored.withColumn("score", score), ["customer_key"], order, offers, "offer_rank")
     return best.select("customer_key", "offer_rank", "product_key", "score")
 
 

@@ -72,7 +72,7 @@ def rebuild_dimension(
     transaction.replace(dimension.table, keyed.withColumn("created_at", transaction.load_time))
 
 
-def to_facts(staging: DataFrame, star: Tables) -> DataFrame:
+def to_facts(staging: DataFrame, star: Tables, *extra: str) -> DataFrame:
     """Order lines with their text swapped for the dimensions' keys; null where a member is absent or unknown.
 
     A place is found only if all but its postal code is filled. Should the dimension hold it twice, with
@@ -85,7 +85,7 @@ def to_facts(staging: DataFrame, star: Tables) -> DataFrame:
     for dimension in (SHIP_MODE, PRODUCT, CUSTOMER):
         keys = star[dimension.table].select(*dimension.natural_key, dimension.key)
         lines = lines.join(keys, list(dimension.natural_key), "left")
-    return lines.select(*ORDER_FIELDS, *DIMENSION_KEYS, *MEASURES)
+    return lines.select(*extra, *ORDER_FIELDS, *DIMENSION_KEYS, *MEASURES)
 
 
 def _build_alone(spark: SparkSession, data_dir: str, dimension: Dimension) -> Snapshot:

@@ -1,41 +1,55 @@
-"""The full rebuild of the star schema from staging."""
+"""Bringing the star schema in line with staging, by a full rebuild or by merging what is new."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import with_attributes
-from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.ordered import number_stored_rows
 from tillhouse.plans.model.dimensions import rebuild_dimension, to_facts
+from tillhouse.plans.model.merges import merge_into_star
 from tillhouse.plans.quality.constraints import validate_star
-from tillhouse.schemas import DIMENSION_KEYS, DIMENSIONS, FACTS, FIELDS, STAGING, STAR_TABLES, WAREHOUSE_SCHEMAS
+from tillhouse.schemas import DIMENSION_KEYS, DIMENSIONS, FACTS, FIELDS, STAGING, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
-from tillhouse.sources.tables import read_table
-from tillhouse.sources.warehouse import Transaction, scratch_warehouse
+from tillhouse.sources.warehouse import Transaction, working_copy
 
+# The note that tells up to which load time the star reflects staging.
+STAR_AS_OF = "star_as_of"
 
-def rebuild_star(transaction: Transaction, staging: DataFrame, *, strict: bool = False) -> None:
-    """Replace the four dimensions and the fact table, with all keys restarting at 1.
+
+def rebuild_star(transaction: Transaction, *, strict: bool = False) -> None:
+    """Replace the four dimensions and the fact table by those of staging, with all keys restarting at 1.
 
     The written tables are validated before the transaction can publish them. With ``strict``, customers
     with conflicting descriptions fail the build too.
     """
-    transaction.create({name: WAREHOUSE_SCHEMAS[name] for name in STAR_TABLES})
-    run_together(
-        transaction.spark,
-        (partial(rebuild_dimension, transaction, staging, dimension, strict=strict) for dimension in DIMENSIONS),
-    )
-    facts = number_rows(to_facts(staging, transaction), ["row_id"], "sales_key")
+    staging = transaction[STAGING]
+    transaction.create(WAREHOUSE_SCHEMAS)
+    builds = [partial(rebuild_dimension, transaction, staging, dimension, strict=strict) for dimension in DIMENSIONS]
+    lines, *_ = run_together(transaction.spark, [partial(number_stored_rows, staging, "sales_key"), *builds])
+    facts = to_facts(lines, transaction, "sales_key")
     transaction.replace(FACTS, facts.withColumn("loaded_at", transaction.load_time))
     validate_star(transaction)
+    transaction.notes[STAR_AS_OF] = transaction.started_at.isoformat()
+
+
+def update_star(transaction: Transaction) -> None:
+    """Merge the staging lines loaded since the star was last built or updated; all of them the first time."""
+    lines = transaction[STAGING]
+    if STAR_AS_OF in transaction.notes:
+        lines = lines.where(F.col("loaded_at") > datetime.fromisoformat(transaction.notes[STAR_AS_OF]))
+    merge_into_star(transaction, lines)
+    transaction.notes[STAR_AS_OF] = transaction.started_at.isoformat()
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a star built from staging, each with the attributes that its keys lead to."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = working_copy(spark, data_dir, STAGING)
     with warehouse.transaction() as transaction:
-        rebuild_star(transaction, read_table(spark, data_dir, STAGING))
+        rebuild_star(transaction)
     star = warehouse.snapshot()
     return with_attributes(star[FACTS], star, *FIELDS).select(*FIELDS, "sales_key", *DIMENSION_KEYS)

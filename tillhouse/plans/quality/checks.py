@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.repeats import count_surplus
 from tillhouse.schemas import DIMENSION_KEYS, FACTS, STAGING
 from tillhouse.sources.tables import TableFolder, Tables, read_table
 from tillhouse.sources.warehouse import Transaction, scratch_warehouse
 
 QUALITY_REPORT = "quality_report"
 
+# The tables whose rows are counted, by the prefix of their measures.
+COUNTED = {"stg": STAGING, "fact": FACTS}
+
 # Each measure, and the condition under which a fact counts towards it.
 REQUIRED_NULLS = {f"null_{field}": f"{field} IS NULL" for field in ("order_id", "order_date")}
 MISSING_KEYS = {f"null_{key}": f"{key} IS NULL" for key in DIMENSION_KEYS}
@@ -32,19 +38,22 @@ def count_early_shipments() -> Column:
 
 def row_counts(tables: Tables) -> DataFrame:
     """One row with the sizes of staging and the fact table."""
-    return _side_by_side(tables, {"rows": F.count("*")})
+    return _side_by_side(*(tables[name].agg(F.count("*").alias(f"{prefix}_rows")) for prefix, name in COUNTED.items()))
 
 
-def surplus_row_ids(tables: Tables) -> DataFrame:
-    """One row with the number of rows beyond the first of each row id, in staging and in the fact table."""
-    return _side_by_side(tables, {"duplicate_row_id_count": _surplus_rows()})
+def row_id_counts(tables: Tables) -> DataFrame:
+    """One row with the sizes of staging and the fact table, and their rows beyond the first of each row id."""
+    counts = (
+        count_surplus(tables[name], "row_id").toDF(f"{prefix}_rows", f"{prefix}_duplicate_row_id_count")
+        for prefix, name in COUNTED.items()
+    )
+    return _side_by_side(*counts)
 
 
 def quality_report(tables: Tables) -> DataFrame:
     """(measure, value, passed) for all fourteen measures. The row counts pass if equal, the others if zero."""
-    sizes = _side_by_side(tables, {"rows": F.count("*"), "duplicate_row_id_count": _surplus_rows()})
     rules = {**REQUIRED_NULLS, **MISSING_KEYS, **NUMERIC_SANITY}
-    measures = _beside(tables[FACTS].agg(*count_offences(rules), count_early_shipments()), sizes)
+    measures = _side_by_side(row_id_counts(tables), tables[FACTS].agg(*count_offences(rules), count_early_shipments()))
     compared = measures.withColumn("same_size", F.col("stg_rows") == F.col("fact_rows"))
     is_size = F.col("measure").isin("stg_rows", "fact_rows")
     passed = F.when(is_size, F.col("same_size")).otherwise(F.coalesce("value", F.lit(0)) == 0)
@@ -57,22 +66,10 @@ def publish_quality_report(transaction: Transaction, tables: Tables) -> None:
     transaction.replace(QUALITY_REPORT, quality_report(tables))
 
 
-def _surplus_rows() -> Column:
-    return F.count("*") - F.count_distinct("row_id")
-
-
-def _side_by_side(tables: Tables, aggregates: dict[str, Column]) -> DataFrame:
-    staging, facts = (
-        tables[table].agg(*(aggregate.alias(f"{prefix}_{name}") for name, aggregate in aggregates.items()))
-        for prefix, table in (("stg", STAGING), ("fact", FACTS))
-    )
-    return _beside(staging, facts)
-
-
-def _beside(row: DataFrame, other_row: DataFrame) -> DataFrame:
-    """Two one-row tables as one, through a scalar subquery."""
-    other = other_row.select(F.struct("*")).scalar()
-    return row.withColumn("other", other).select(*row.columns, "other.*")
+def _side_by_side(*summaries: DataFrame) -> DataFrame:
+    """One-row tables with different columns as a single row."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
+    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
 
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +79,7 @@ def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_row_id_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows repeat a row id in staging and in the fact table."""
-    return surplus_row_ids(TableFolder(spark, data_dir))
+    return row_id_counts(TableFolder(spark, data_dir)).drop("stg_rows", "fact_rows")
 
 
 def dq_required_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

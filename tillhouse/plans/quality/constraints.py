@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import require_none
+from tillhouse.operators.repeats import count_surplus
 from tillhouse.plans.model.dimensions import descriptions
 from tillhouse.schemas import CUSTOMER, DIMENSION_KEYS, DIMENSIONS, FACTS, GEO, STAGING, STAR_TABLES, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
@@ -81,16 +82,20 @@ def dangling_keys(star: Tables, *, strict: bool = False) -> DataFrame:
 
 def validate_star(star: Tables) -> None:
     """Raise ``RuleViolation`` unless the five tables meet all their declared constraints."""
-    unique_keys = [(FACTS, ("sales_key",)), (FACTS, ("row_id",))]
-    for dimension in DIMENSIONS:
-        unique_keys += [(dimension.table, (dimension.key,)), (dimension.table, dimension.natural_key)]
-    keys = (
-        star[name].selectExpr(f"'{name}({', '.join(key)})' AS rule", f"to_json(array({', '.join(key)})) AS key")
-        for name, key in unique_keys
+    repeated_facts = (
+        count_surplus(star[FACTS], key).where("surplus > 0").selectExpr(f"'{key}' AS key", "surplus")
+        for key in ("sales_key", "row_id")
     )
+    member_keys = (
+        star[dimension.table].selectExpr(f"'{', '.join(key)}' AS key", f"to_json(array({', '.join(key)})) AS value")
+        for dimension in DIMENSIONS
+        for key in ([dimension.key], dimension.natural_key)
+    )
+    member_counts = reduce(DataFrame.union, member_keys).groupBy("key", "value").count()
     offences = {
         "required fields are null": required_field_counts(star, STAR_TABLES).where("null_rows > 0"),
-        "keys are not unique": reduce(DataFrame.union, keys).groupBy("rule", "key").count().where("count > 1"),
+        "fact keys are not unique": reduce(DataFrame.union, repeated_facts),
+        "dimension keys are not unique": member_counts.where("count > 1"),
         "facts refer to members that do not exist": dangling_keys(star),
     }
     checks = (partial(require_none, rows, problem) for problem, rows in offences.items())

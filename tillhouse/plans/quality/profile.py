@@ -26,7 +26,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     values = as_text.unpivot([], names, "column_name", "value").distinct()
     counts = values.groupBy("column_name").agg(F.count("value").alias("distinct_count"))
     profile = ranges.join(counts, "column_name", "left").fillna({"distinct_count": 0})
-    return profile.select("column_name", "summary.null_count", "distinct_count", "summary.min_value", "summary.max_value")
+    return profile.select(
+        "column_name", "summary.null_count", "distinct_count", "summary.min_value", "summary.max_value"
+    )
 
 
 def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:

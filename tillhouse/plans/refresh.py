@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import logging
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import EXPORT_LAYOUT
-from tillhouse.plans.ingest.raw_input import read_raw
-from tillhouse.plans.ingest.staging import replace_staging
-from tillhouse.plans.model.star import rebuild_star
+from tillhouse.plans.ingest.raw_input import USUAL_FORMAT, ExportFormat, read_raw
+from tillhouse.plans.ingest.staging import replace_staging, upsert_staging
+from tillhouse.plans.model.star import rebuild_star, update_star
 from tillhouse.plans.quality.checks import publish_quality_report
-from tillhouse.plans.reports.kpis import publish_kpis
+from tillhouse.plans.reports.kpis import MONTHLY_TREND, publish_kpis
 from tillhouse.plans.reports.trends import monthly_totals
-from tillhouse.schemas import FACTS, RAW_FILES, RAW_LINES, STAGING, WAREHOUSE_SCHEMAS
+from tillhouse.schemas import FACTS, RAW_FILES, RAW_LINES, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
 from tillhouse.sources.tables import table_path
-from tillhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse
+from tillhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse, working_copy
 
 STAGES = ("staging", "star", "reports")
 
@@ -31,12 +30,16 @@ def refresh(
     raw_path: str,
     warehouse_dir: str,
     *,
+    export_format: ExportFormat = USUAL_FORMAT,
+    incremental: bool = False,
+    strict: bool = False,
     run_id: str | None = None,
     stop_after: str = STAGES[-1],
-    strict: bool = False,
-    date_layout: str = EXPORT_LAYOUT,
 ) -> list[str]:
-    """Rebuild the warehouse from raw data, and return the names of the stages that ran.
+    """Take raw data through staging and the star to the reports. Returns the names of the stages that ran.
+
+    The warehouse and its six tables are created if absent. The raw data replaces what they held or, if
+    ``incremental``, is merged into it.
 
     Each stage is one commit, which also records that the run has got this far. Calling again with the
     ``run_id`` of a stopped run goes on after its last finished stage; any other id starts afresh. Until
@@ -44,20 +47,16 @@ def refresh(
     """
     warehouse, run_id = Warehouse(spark, warehouse_dir), run_id or uuid.uuid4().hex
 
-    def load_staging(transaction: Transaction) -> None:
+    def stage_lines(transaction: Transaction) -> None:
         transaction.create(WAREHOUSE_SCHEMAS)
-        replace_staging(transaction, read_raw(spark, raw_path), strict=strict, date_layout=date_layout)
-
-    def build_star(transaction: Transaction) -> None:
-        rebuild_star(transaction, transaction[STAGING], strict=strict)
-
-    def publish_reports(transaction: Transaction) -> None:
-        run_together(
-            spark,
-            [lambda: publish_kpis(transaction, transaction), lambda: publish_quality_report(transaction, transaction)],
-        )
-
-    steps = dict(zip(STAGES, (load_staging, build_star, publish_reports)))
+        write = upsert_staging if incremental else replace_staging
+        write(transaction, read_raw(spark, raw_path, export_format), strict=strict)
+
+    steps = {
+        "staging": stage_lines,
+        "star": update_star if incremental else partial(rebuild_star, strict=strict),
+        "reports": publish_reports,
+    }
     progress = warehouse.snapshot().notes.get("refresh", {})
     first = STAGES.index(progress["finished"]) + 1 if progress.get("run_id") == run_id else 0
     pending = list(STAGES[first : STAGES.index(stop_after) + 1])
@@ -69,6 +68,12 @@ def refresh(
     return pending
 
 
+def publish_reports(transaction: Transaction) -> None:
+    """Replace the seven KPI tables and the quality report by those of the warehouse's own star."""
+    reports = (publish_kpis, publish_quality_report)
+    run_together(transaction.spark, (partial(publish, transaction, transaction) for publish in reports))
+
+
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals of a warehouse built from the raw uploads."""
     warehouse = scratch_warehouse(spark)
@@ -76,6 +81,13 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_totals(warehouse[FACTS])
 
 
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published monthly trend of a copy of the warehouse after the raw export has been merged into it."""
+    warehouse = working_copy(spark, data_dir, *WAREHOUSE_SCHEMAS)
+    refresh(spark, table_path(data_dir, RAW_LINES), warehouse.root, incremental=True)
+    return warehouse[MONTHLY_TREND.table]
+
+
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table sizes of a warehouse built from the raw export by a run that stopped once and was resumed."""
     warehouse, run_id = scratch_warehouse(spark), uuid.uuid4().hex
@@ -83,7 +95,6 @@ def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         refresh(spark, table_path(data_dir, RAW_LINES), warehouse.root, run_id=run_id, stop_after=stop_after)
     tables = warehouse.snapshot()
     sizes = (
-        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in WAREHOUSE_SCHEMAS
+        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in WAREHOUSE_SCHEMAS
     )
     return reduce(DataFrame.union, sizes)

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import DISCOUNT_BANDS, combined_totals, discount_band, line_totals, profit_margin, total
+from tillhouse.functions.measures import (
+    DISCOUNT_BANDS,
+    combined_totals,
+    discount_band,
+    line_totals,
+    profit_margin,
+    total,
+)
 from tillhouse.operators.joins import with_attributes
 from tillhouse.operators.repeats import top_per_group
 from tillhouse.schemas import FACTS

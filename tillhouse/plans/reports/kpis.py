@@ -33,6 +33,11 @@ class Kpi:
     measures: tuple[str, ...]
     top: int | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the report shows."""
+        return [*self.labels, *self.measures]
+
     @property
     def order(self) -> list[Column]:
         """Reports on a dimension go by profit, unknown profit first; months and bands go by their label."""
@@ -45,10 +50,6 @@ class Kpi:
         groups = labelled.groupBy(*self.labels).agg(*combined_totals()).withColumn("profit_margin", profit_margin())
         return groups.orderBy(self.order).limit(self.top) if self.top else groups
 
-    def present(self, groups: DataFrame) -> DataFrame:
-        """The report's own columns, in its row order."""
-        return groups.select(*self.labels, *self.measures).orderBy(self.order)
-
 
 _SALES_FIRST = ("total_sales", "total_profit")
 _PROFIT_FIRST = ("total_profit", "total_sales")
@@ -72,7 +73,8 @@ _GROUPING_SETS = (("month", "discount_bucket", "ship_mode_key"), ("geo_key",), (
 
 def report(kpi: Kpi, star: Tables) -> DataFrame:
     """One report, reading only the fact columns that it needs."""
-    return kpi.present(kpi.groups(_with_grains(star[FACTS]).groupBy(kpi.grain).agg(*line_totals()), star))
+    totals = _with_grains(star[FACTS]).groupBy(kpi.grain).agg(*line_totals())
+    return kpi.groups(totals, star).select(kpi.columns).orderBy(kpi.order)
 
 
 def publish_kpis(transaction: Transaction, star: Tables) -> DataFrame:
@@ -89,7 +91,8 @@ def publish_kpis(transaction: Transaction, star: Tables) -> DataFrame:
     results = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), "kpi-results")
 
     def store(kpi: Kpi) -> None:
-        transaction.replace(kpi.table, kpi.present(results.where(F.col("report") == kpi.name)))
+        rows = results.where(F.col("report") == kpi.name).select(kpi.columns)
+        transaction.replace(kpi.table, rows.sortWithinPartitions(kpi.order))
 
     run_together(transaction.spark, (partial(store, kpi) for kpi in KPIS))
     return results.withColumn("month", F.date_format("month", "yyyy-MM")).select(

@@ -1,37 +1,61 @@
-"""Session defaults, and a way to run independent Spark actions side by side."""
+"""Session settings, and a way to run independent Spark actions side by side.
+
+No result depends on a setting: the jobs give the same rows in any session.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; the jobs give the same rows in any session.
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+JOB_SETTINGS = {
+    # Cleaning 21 fields generates a longer method than HotSpot will compile. This makes Spark split it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A hot key is worth splitting even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Good and rejected lines go to their folders without being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Unlike the default type, this one has statistics, so a filter on the load time skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+SESSION_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the default settings; without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """A session with the library's settings; without ``master``, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+@contextmanager
+def job_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply, for the ``with`` block only, those ``JOB_SETTINGS`` that the session has not chosen itself."""
+    open_settings = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in open_settings:
+        spark.conf.set(key, JOB_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in open_settings:
+            spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent actions at once, so that small jobs do not leave the cluster idle in turn.
 
-    All of them have ended by the time this returns or raises the first failure.
+    All of them have ended by the time this returns their results or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

@@ -1,9 +1,8 @@
 """CSV files as a table of headers and a table of records, all still text.
 
-Spark's CSV reader does not fit uploads from many senders: it applies one header to all files, cannot tell
-an empty field from an absent one, and reads a file in a single task once quoted line breaks are allowed.
-Here every file keeps its own header, every record its field count and position, and a large file is
-spread over the cluster.
+``spark.read.csv`` does not fit uploads from many senders: it applies one header to all files, cannot tell an
+empty field from an absent one, and reads a file in a single task once quoted line breaks are allowed. So
+files are first cut into records, each with its file and position, and ``from_csv`` then parses those.
 """
 
 from __future__ import annotations
@@ -17,17 +16,20 @@ from tillhouse.operators.joins import join_summary
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location, path_of, require_input
 
-# A quote that stays open for longer than this is taken for a stray character, not for a quoted field.
+UTF_8 = "UTF-8"
+
+# A quote that stays open for more bytes than this is taken for a stray character, not for a quoted field.
 LONGEST_QUOTED_RECORD = 16 * 1024 * 1024
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+# A quote opens a field only at the start of the record or after a comma; elsewhere it is text, as in 5" nail.
+_RECORD = rf'(?![\r\n]|\z)(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n|\z))*+'
 _BLANK = r"[\ufeff\p{IsWhite_Space}&&[^\n]]*+"
-_HEADER = rf"\A(?:{_BLANK}(?:\n|\z))*+\ufeff?({_RECORD})?"
+_BEFORE_HEADER = rf"\A(?:{_BLANK}(?:\n|\z))*+\ufeff?+"
 
 
 @dataclass(frozen=True)
@@ -42,24 +44,16 @@ class CsvFiles:
     records: DataFrame
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record as an array, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The value of a field: without enclosing quotes, and with doubled quotes made single."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
-
+def read_csv_files(spark: SparkSession, path: str, encoding: str = UTF_8) -> CsvFiles:
+    """The CSV files at ``path``: one file, a folder, or a ``.parquet`` archive of file contents.
 
-def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
-    """The UTF-8 CSV files at ``path``: one file, a folder, or a ``.parquet`` archive of file contents."""
+    ``encoding`` has to write line breaks as ASCII does; UTF-8 and ISO-8859-1 do.
+    """
     require_input(spark, path)
     if is_parquet(path):
         return from_archive(spark.read.parquet(path))
     text = spark.read.text(path, **TEXT_OPTIONS)
-    files = from_lines(file_lines(text, path))
+    files = from_lines(file_lines(text, path, encoding))
     # An empty file has no line to show for itself, so the names come from the listing.
     prefix = _name_prefix(spark, path)
     names = [(path_of(file).removeprefix(prefix),) for file in text.inputFiles()]
@@ -72,27 +66,51 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def headings(header: Column) -> Column:
+    """The fields of a header of any width as an array, still in their quotes."""
+    return F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+
+
+def with_fields(records: DataFrame, width: int) -> DataFrame:
+    """Add each record's ``field_count`` and its ``fields``, an array of ``width`` texts.
+
+    Empty and absent fields are null, and so are all fields of a record that has too many.
+    """
+    names = [f"field_{index}" for index in range(width)]
+    commas = F.octet_length("bare") - F.octet_length(F.replace("bare", F.lit(",")))
+    absent = width - F.col("field_count")
+    padded = F.when(absent >= 0, F.concat("text", F.repeat(F.lit(","), absent)))
+    return (
+        records.withColumn("bare", F.regexp_replace("text", f"(?<![^,]){_QUOTED}", ""))
+        .withColumn("field_count", commas + 1)
+        .withColumn("parsed", F.from_csv(padded, ", ".join(f"{name} string" for name in names), {"escape": '"'}))
+        .withColumn("fields", F.array("parsed.*"))
+        .drop("bare", "parsed")
+    )
+
+
 def from_archive(archive: DataFrame) -> CsvFiles:
     """Split a table of (file_name, content) into headers and records.
 
     The records are dealt out anew, so that the work on their fields does not follow the file sizes.
     """
-    header = F.nullif(F.regexp_extract("content", _HEADER, 1), F.lit(""))
-    records = _records(archive.withColumn("line_no", F.lit(1)), F.regexp_replace("content", _HEADER, ""))
-    return CsvFiles(
-        archive.select("file_name", header.alias("text")), records.hint("rebalance", "file_name", "line_no")
-    )
+    header = F.nullif(F.regexp_extract("content", f"{_BEFORE_HEADER}({_RECORD})", 1), F.lit(""))
+    body = F.regexp_replace("content", f"{_BEFORE_HEADER}(?:{_RECORD})?", "")
+    records = _cut_into_records(archive.select("file_name", F.lit(1).alias("line_no"), body.alias("piece")))
+    headers = archive.select("file_name", header.alias("text"))
+    return CsvFiles(headers, records.hint("rebalance", "file_name", "line_no"))
 
 
-def file_lines(text: DataFrame, path: str) -> DataFrame:
+def file_lines(text: DataFrame, path: str, encoding: str = UTF_8) -> DataFrame:
     """Label the lines of a batch or streaming text source with their file's name below ``path`` and split."""
     # url_decode would read a plus sign as a space.
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     prefix = _name_prefix(text.sparkSession, path)
+    line = F.col("value") if encoding == UTF_8 else F.decode(F.col("value").cast("binary"), encoding)
     return text.select(
-        F.substr(F.regexp_replace(file_path, ":///", ":/"), F.lit(len(prefix) + 1)).alias("file_name"),
+        F.substr(F.replace(file_path, F.lit(":///"), F.lit(":/")), F.lit(len(prefix) + 1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
+        line.alias("line"),
     )
 
 
@@ -100,10 +118,10 @@ def from_lines(lines: DataFrame) -> CsvFiles:
     """Assemble ``file_lines`` into headers and records, without bringing any file into one task."""
     pieces = materialize(_join_quoted_lines(_number_lines(lines)), "csv-records")
     is_header = (F.col("line_no") == 0) & ~_is_blank(F.col("text"))
-    leading = _records(pieces.where(F.col("line_no") == 0), F.col("piece"))
+    leading = _cut_into_records(pieces.where(F.col("line_no") == 0))
     return CsvFiles(
         leading.groupBy("file_name").agg(F.max(F.when(is_header, F.col("text"))).alias("text")),
-        _records(pieces, F.col("piece")).where(F.col("line_no") > 0),
+        _cut_into_records(pieces).where(F.col("line_no") > 0),
     )
 
 
@@ -116,8 +134,9 @@ def _is_blank(text: Column) -> Column:
     return text.rlike(rf"\A{_BLANK}\z")
 
 
-def _records(pieces: DataFrame, text: Column) -> DataFrame:
-    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("index", "text")
+def _cut_into_records(pieces: DataFrame) -> DataFrame:
+    """The records in each ``piece`` of a file, numbered on from the piece's ``line_no``."""
+    records = F.posexplode(F.regexp_extract_all("piece", F.lit(_RECORD), 0)).alias("index", "text")
     line_no = F.col("line_no").cast("bigint") + F.col("index")
     return pieces.select("file_name", "line_no", records).select("file_name", line_no.alias("line_no"), "text")
 

@@ -10,6 +10,7 @@ import re
 import tempfile
 import threading
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +58,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, label: str, where: Column | None = None) -> tuple[DataFrame, int]:
-    """``materialize``, counting all rows or those that meet a condition while they are written."""
+def materialize_measuring(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of an aggregate over the rows, taken while they are written."""
     seen = Observation()
-    count = F.count("*") if where is None else F.count_if(where)
-    table = materialize(rows.observe(seen, count.alias("rows")), label)
-    return table, seen.get["rows"]
+    table = materialize(rows.observe(seen, aggregate.alias("value")), label)
+    return table, seen.get["value"]
+
+
+def materialize_counting(rows: DataFrame, label: str, where: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of all rows or of those that meet a condition."""
+    return materialize_measuring(rows, label, F.count("*") if where is None else F.count_if(where))

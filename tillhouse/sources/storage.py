@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -30,10 +31,11 @@ class Location:
     def child_names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
-    def last_match(self, pattern: str) -> Location | None:
-        """The child with the greatest name among those that match a glob pattern."""
-        matches = self._system.globStatus(Location(self._spark, f"{self}/{pattern}")._path)
-        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
+    def matches(self, pattern: str) -> Iterator[Location]:
+        """What lies below this folder and matches a glob pattern, by descending name."""
+        found = self._system.globStatus(Location(self._spark, f"{self}/{pattern}")._path) or ()
+        for index in reversed(range(len(found))):
+            yield Location(self._spark, found[index].getPath().toString())
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -13,55 +13,22 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.errors import ConcurrentCommit
+from tillhouse.errors import ConcurrentCommit, UnknownTable
+from tillhouse.operators.joins import in_range_of
 from tillhouse.schemas import WAREHOUSE_SCHEMAS
+from tillhouse.session import job_settings
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.storage import FreshFolder, Location, path_of
+from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import table_path
 
-# Standard CSV that reads back without loss. Quoted line breaks make a file unsplittable for Spark's
-# reader, hence the limit on the size of each file.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "lineSep": "\n",
-        "multiLine": True,
-        "emptyValue": "",
-        "dateFormat": "yyyy-MM-dd",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "maxRecordsPerFile": 1_000_000,
-    },
-}
-
-_MONTH_FOLDER = "order_month"
-_NO_MONTH = "none"
-_TABLE_FOLDER = "table"
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """A table's columns and the folders or files that hold its rows."""
-
-    schema: StructType
-    paths: tuple[str, ...] = ()
-    file_format: str = "parquet"
-    monthly_by: str | None = None
-
-    def month_paths(self, months: Iterable[date | None]) -> tuple[str, ...]:
-        if not self.monthly_by:
-            raise ValueError("the table is not stored by month")
-        folders = {f"{_MONTH_FOLDER}={month.isoformat()[:7] if month else _NO_MONTH}" for month in months}
-        return tuple(path for path in self.paths if folders.intersection(path.split("/")[-2:]))
+_DESTINATION = "table"
 
 
 class Snapshot:
@@ -73,46 +40,30 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        latest = Location(spark, f"{root}/_commits").last_match("*.json")
+        latest = next(Location(spark, f"{root}/_commits").matches("*.json"), None)
         commit = json.loads(latest.read_text()) if latest else {"version": 0, "notes": {}, "tables": {}}
         self.version: int = commit["version"]
         self.notes: dict = commit["notes"]
-        self.tables = {
-            name: StoredTable(
-                StructType.fromJson(table["schema"]),
-                tuple(table["paths"]),
-                table["file_format"],
-                table["monthly_by"],
-            )
-            for name, table in commit["tables"].items()
-        }
+        self.tables = {name: StoredTable.from_json(entry, root) for name, entry in commit["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self.tables[name].paths)
+        if name not in self:
+            raise UnknownTable(f"{self.root} has no table {name}; it has {sorted(self.tables)}")
+        return self.tables[name].read(self.spark)
 
     def read_months(self, name: str, months: Iterable[date | None]) -> DataFrame:
         """The rows of some months of a table stored by month; other months' folders are not even listed."""
-        return self._read(name, self.tables[name].month_paths(months))
-
-    def create_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name in self.tables:
-            self[name].createOrReplaceTempView(name)
-
-    def _read(self, name: str, paths: tuple[str, ...]) -> DataFrame:
-        table = self.tables[name]
-        if not paths:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.load(
-            list(paths), table.file_format, table.schema, **FORMAT_OPTIONS[table.file_format]
-        )
+        return self.tables[name].in_months(months).read(self.spark)
 
 
 class Transaction(Snapshot):
-    """A snapshot that can be changed. It reads its own writes; nobody else sees them before the commit."""
+    """A snapshot that can be changed. It reads its own writes; nobody else sees them before the commit.
+
+    Several threads may write to it at once, as long as each keeps to its own tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -153,8 +104,9 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, creating it if need be, and return their number. Columns match by name."""
         self.create({name: WAREHOUSE_SCHEMAS.get(name, rows.schema)})
-        paths, count = self._write(name, rows)
-        self._set_paths(name, [*self.tables[name].paths, *paths])
+        table = self.tables[name]
+        written, count = table.write(rows, self._new_folder(name))
+        self._set_paths(name, table.paths + written.paths)
         return count
 
     def split(self, rows: DataFrame, destination: Column, schemas: Mapping[str, StructType]) -> dict[str, int]:
@@ -162,30 +114,32 @@ class Transaction(Snapshot):
         self.create(schemas)
         folder, seen = self._new_folder(next(iter(schemas))), Observation()
         columns = dict.fromkeys(column for schema in schemas.values() for column in schema.names)
-        counts = [F.count_if(F.col(_TABLE_FOLDER) == name).alias(name) for name in schemas]
-        routed = rows.select(*columns, destination.alias(_TABLE_FOLDER)).observe(seen, *counts)
-        routed.write.partitionBy(_TABLE_FOLDER).parquet(str(folder))
+        counts = [F.count_if(F.col(_DESTINATION) == name).alias(name) for name in schemas]
+        routed = rows.select(*columns, destination.alias(_DESTINATION)).observe(seen, *counts)
+        routed.write.partitionBy(_DESTINATION).parquet(str(folder))
+        written = folder.child_names()
         for name in schemas:
-            if f"{_TABLE_FOLDER}={name}" in folder.child_names():
-                self.attach(name, [f"{folder}/{_TABLE_FOLDER}={name}"])
+            if f"{_DESTINATION}={name}" in written:
+                self.attach(name, [f"{folder}/{_DESTINATION}={name}"])
         return seen.get
 
     def replace_months(self, name: str, months: Iterable[date | None], rows: DataFrame) -> None:
         """Make ``rows`` the content of the given months; the folders of other months stay as they are."""
         months, table = list(months), self.tables[name]
-        outdated = set(table.month_paths(months))
-        written = replace(table, paths=self._write(name, rows)[0])
-        if written.month_paths(months) != written.paths:
+        outdated = set(table.in_months(months).paths)
+        written, _ = table.write(rows, self._new_folder(name))
+        if written.in_months(months) != written:
             raise ValueError(f"some rows for {name} lie outside the months being replaced")
         self._set_paths(name, [*(path for path in table.paths if path not in outdated), *written.paths])
 
     def merge(self, name: str, outdated: DataFrame, rows: DataFrame | None = None) -> None:
-        """Remove the stored rows that match ``outdated`` in all its columns, and add ``rows``.
+        """Remove the stored rows whose key is in ``outdated``, a table of that one column, and add ``rows``.
 
-        Only the files that hold such rows are rewritten. ``outdated`` is evaluated twice.
+        Only the files that hold such rows are rewritten. ``outdated`` is evaluated more than once.
         """
-        key = outdated.columns
-        touched = self._take_files(name, lambda stored: stored.join(outdated, key, "left_semi"))
+        (key,) = outdated.columns
+        in_range = in_range_of(outdated, key)
+        touched = self._take_files(name, lambda stored: stored.where(in_range).join(outdated, key, "left_semi"))
         if touched is not None:
             kept = touched.join(outdated, key, "left_anti")
             rows = kept if rows is None else kept.unionByName(rows.select(kept.columns))
@@ -199,9 +153,24 @@ class Transaction(Snapshot):
             changed = {column: F.when(where, new).otherwise(F.col(column)) for column, new in values.items()}
             self.append(name, touched.withColumns(changed))
 
+    def commit(self) -> None:
+        """Publish the changes, if there are any."""
+        text = self._commit_text()
+        commit_file = Location(self.spark, f"{self.root}/_commits/{self.version + 1:012d}.json")
+        if text != self._unchanged and not commit_file.publish_text(text):
+            self.roll_back()
+            raise ConcurrentCommit(f"{self.root} has changed since version {self.version}")
+        self._drafts.clear()
+
+    def roll_back(self) -> None:
+        """Instead of committing, remove the folders that this transaction has written."""
+        for draft in self._drafts:
+            draft.discard()
+
     def _take_files(self, name: str, matching: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
         """Drop the files that hold a matching row from the table and return all their rows, if any."""
-        if not self.tables[name].paths:
+        table = self.tables[name]
+        if not table.paths:
             return None
         stored = self[name]
         hits = matching(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
@@ -210,25 +179,7 @@ class Transaction(Snapshot):
         if not touched:
             return None
         self._set_paths(name, sorted({path_of(file) for file in stored.inputFiles()} - touched))
-        return self._read(name, tuple(sorted(touched)))
-
-    def _write(self, name: str, rows: DataFrame) -> tuple[tuple[str, ...], int]:
-        table, folder, seen = self.tables[name], self._new_folder(name), Observation()
-        rows = rows.to(table.schema.toNullable())
-        if table.monthly_by:
-            month = F.coalesce(F.date_format(table.monthly_by, "yyyy-MM"), F.lit(_NO_MONTH))
-            # Rebalancing gives a small month one file and spreads a large one over many tasks.
-            rows = rows.withColumn(_MONTH_FOLDER, month).hint("rebalance", _MONTH_FOLDER)
-        rows.observe(seen, F.count("*").alias("rows")).write.save(
-            str(folder),
-            table.file_format,
-            partitionBy=_MONTH_FOLDER if table.monthly_by else None,
-            **FORMAT_OPTIONS[table.file_format],
-        )
-        if not table.monthly_by:
-            return (str(folder),), seen.get["rows"]
-        months = [child for child in folder.child_names() if child.startswith(_MONTH_FOLDER)]
-        return tuple(f"{folder}/{month}" for month in months), seen.get["rows"]
+        return table.with_paths(sorted(touched)).read(self.spark)
 
     def _new_folder(self, name: str) -> FreshFolder:
         folder = FreshFolder(self.spark, f"{self.root}/{name}", f"v{self.version + 1}")
@@ -236,26 +187,15 @@ class Transaction(Snapshot):
         return folder
 
     def _set_paths(self, name: str, paths: Iterable[str]) -> None:
-        self.tables[name] = replace(self.tables[name], paths=tuple(paths))
+        self.tables[name] = self.tables[name].with_paths(paths)
 
     def _commit_text(self) -> str:
-        tables = {name: {**vars(table), "schema": table.schema.jsonValue()} for name, table in self.tables.items()}
+        tables = {name: table.to_json(self.root) for name, table in self.tables.items()}
         return json.dumps({"version": self.version + 1, "notes": self.notes, "tables": tables})
 
-    def _commit(self) -> None:
-        text = self._commit_text()
-        commit_file = Location(self.spark, f"{self.root}/_commits/{self.version + 1:012d}.json")
-        if text != self._unchanged and not commit_file.publish_text(text):
-            self._roll_back()
-            raise ConcurrentCommit(f"{self.root} has changed since version {self.version}")
-
-    def _roll_back(self) -> None:
-        for draft in self._drafts:
-            draft.discard()
-
 
 class Warehouse:
-    """The tables under one folder. The folder is created by the first commit."""
+    """The tables under one folder, which is their namespace. The first commit creates it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -273,11 +213,12 @@ class Warehouse:
         """Publish the changes made in the ``with`` block together, or none of them if it raises."""
         transaction = Transaction(self.spark, self.root)
         try:
-            yield transaction
+            with job_settings(self.spark):
+                yield transaction
         except BaseException:
-            transaction._roll_back()
+            transaction.roll_back()
             raise
-        transaction._commit()
+        transaction.commit()
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

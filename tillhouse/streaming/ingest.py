@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import in_range_of
 from tillhouse.plans.ingest.cleaning import DUPLICATE, QUARANTINE_SCHEMA, judge_for_staging, lost_lines, with_row_id
 from tillhouse.plans.ingest.load import judge_files, loadable_lines, type_records
 from tillhouse.plans.ingest.raw_input import LINEAGE, from_split_records
@@ -38,8 +39,10 @@ def _stage_batch(transaction: Transaction, batch: DataFrame) -> None:
     """Judge a batch against the row ids that earlier batches have brought, and add it to the two tables."""
     raw, held = from_split_records(batch), None
     if LIVE_STAGING in transaction:
-        arrivals = with_row_id(raw).groupBy("id").agg(F.min("line_no").alias("first_arrival"))
-        contested = _holders(transaction).selectExpr("row_id AS id", "line_no").join(arrivals, "id")
+        arrivals = with_row_id(raw.records).groupBy("id").agg(F.min("line_no").alias("first_arrival"))
+        arrivals = materialize(arrivals, "arrivals")
+        holders = _holders(transaction).selectExpr("row_id AS id", "line_no")
+        contested = holders.where(in_range_of(arrivals, "id")).join(arrivals, "id")
         is_overtaken = F.col("first_arrival") < F.col("line_no")
         contested, overtaken = materialize_counting(contested, "contested-ids", is_overtaken)
         if overtaken:
@@ -53,14 +56,15 @@ def _stage_batch(transaction: Transaction, batch: DataFrame) -> None:
 def _holders(transaction: Transaction) -> DataFrame:
     """The first record so far of each row id, staged or rejected. Staged values stand in for raw fields."""
     staged = transaction[LIVE_STAGING].select(*LINEAGE, "row_id", F.struct(*FIELDS).cast(RAW_FIELDS).alias("raw"))
-    return staged.unionByName(lost_lines(transaction[LIVE_QUARANTINE]).drop("reason"))
+    return staged.unionByName(lost_lines(transaction[LIVE_QUARANTINE]).select(staged.columns))
 
 
 def _demote(transaction: Transaction, positions: DataFrame) -> None:
     """Make duplicates of the records that held a row id until an earlier record arrived."""
     duplicates = _holders(transaction).join(positions, "line_no", "left_semi").withColumn("reason", F.lit(DUPLICATE))
     transaction.merge(LIVE_STAGING, outdated=positions)
-    transaction.merge(LIVE_QUARANTINE, outdated=positions, rows=duplicates)
+    transaction.merge(LIVE_QUARANTINE, outdated=positions)
+    transaction.append(LIVE_QUARANTINE, duplicates)
 
 
 def load_archived_files(archive: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

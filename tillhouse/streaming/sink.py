@@ -21,7 +21,8 @@ def commit_batches(
     note = f"stream:{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as transaction:
+        # A stream runs in a session of its own, and the transaction's settings have to apply to that one.
+        with Warehouse(batch.sparkSession, warehouse.root).transaction() as transaction:
             if batch_id > transaction.notes.get(note, -1):
                 apply(transaction, batch)
                 transaction.notes[note] = batch_id

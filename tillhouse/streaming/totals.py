@@ -9,7 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.measures import combined_totals, line_totals, total, total_or_zero
 from tillhouse.operators.joins import with_attributes
-from tillhouse.plans.quality.checks import INVALID_DISCOUNT, MISSING_KEYS, NEGATIVE_VALUES, REQUIRED_NULLS, SHIPPED_EARLY
+from tillhouse.plans.quality.checks import (
+    INVALID_DISCOUNT,
+    MISSING_KEYS,
+    NEGATIVE_VALUES,
+    REQUIRED_NULLS,
+    SHIPPED_EARLY,
+)
 from tillhouse.plans.reports.trends import monthly_totals
 from tillhouse.schemas import FACTS, STAGING
 from tillhouse.sources.tables import TableFolder, Tables

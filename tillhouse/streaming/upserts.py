@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.measures import total
+from tillhouse.operators.joins import in_range_of
 from tillhouse.operators.repeats import keep_first
 from tillhouse.plans.model.merges import upsert_products
 from tillhouse.schemas import FACTS, ORDER_FIELDS, PRODUCT, STAGING
@@ -49,18 +50,18 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def _apply_order_lines(transaction: Transaction, batch: DataFrame) -> None:
     """Store the lines that count from now on, and total their orders and those of the lines they displace."""
     transaction.create({ORDER_LINES: batch.schema, ORDER_TOTALS: order_totals(batch).schema})
-    stored = transaction[ORDER_LINES].selectExpr("row_id", "sales_key AS stored_key", "order_id AS stored_order")
-    winners = keep_first(batch, ["row_id"], ["sales_key"]).join(stored, "row_id", "left")
+    stored = transaction[ORDER_LINES].where(in_range_of(batch, "row_id"))
+    stored = stored.selectExpr("row_id", "sales_key AS stored_key", "order_id AS stored_order")
+    firsts = keep_first(batch, ["row_id"], ["sales_key"]).join(stored, "row_id", "left")
     displaces = F.col("sales_key") < F.col("stored_key")
-    winners, displaced = materialize_counting(winners.where(F.isnull("stored_key") | displaces), "lines", displaces)
+    winners, displaced = materialize_counting(firsts.where(F.isnull("stored_key") | displaces), "lines", displaces)
     if displaced:
-        transaction.merge(ORDER_LINES, outdated=winners.where(displaces).select("row_id"), rows=winners)
-    else:
-        transaction.append(ORDER_LINES, winners)
+        transaction.merge(ORDER_LINES, outdated=winners.where(displaces).select("row_id"))
+    transaction.append(ORDER_LINES, winners)
 
     affected = winners.select(F.explode(F.array("order_id", "stored_order")).alias("order_id")).dropna().distinct()
-    totals = order_totals(transaction[ORDER_LINES]).join(affected, "order_id", "left_semi")
-    transaction.merge(ORDER_TOTALS, outdated=affected, rows=totals)
+    lines = transaction[ORDER_LINES].where(in_range_of(affected, "order_id"))
+    transaction.merge(ORDER_TOTALS, outdated=affected, rows=order_totals(lines).join(affected, "order_id", "left_semi"))
 
 
 def stream_merge_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
