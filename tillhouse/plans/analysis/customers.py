@@ -13,7 +13,7 @@ from tillhouse.operators.joins import join_summary, with_attributes
 from tillhouse.operators.ordered import look_back
 from tillhouse.schemas import FACTS, STAGING, TOTAL
 from tillhouse.sources.scratch import materialize, materialize_counting
-from tillhouse.sources.tables import TableFolder, Tables, read_table
+from tillhouse.sources.tables import Tables, open_tables, read_table
 
 TOP_SCORE = 5
 
@@ -127,7 +127,7 @@ def _attributed(facts: DataFrame) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and sales scores of every customer."""
-    return rfm_scores(TableFolder(spark, data_dir))
+    return rfm_scores(open_tables(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.operators.joins import join_summary, with_attributes
 from tillhouse.operators.ordered import look_back
 from tillhouse.schemas import FACTS, STAGING
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import TableFolder, Tables, read_table
+from tillhouse.sources.tables import Tables, open_tables, read_table
 
 
 def abc_classes(star: Tables, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -43,7 +43,7 @@ def families(staging: DataFrame) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's sales rank, cumulative share and ABC class."""
-    return abc_classes(TableFolder(spark, data_dir))
+    return abc_classes(open_tables(spark, data_dir))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tillhouse.functions.measures import total_or_zero
 from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import FACTS, TOTAL
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 
 # A category's own seasons count as much as those of the whole business once it has this many lines a year.
 SEASON_PRIOR_LINES = 2000
@@ -92,4 +92,4 @@ def _yearly_sales(history: DataFrame) -> DataFrame:
 
 def forecast_category_sales(spark: SparkSession, data_dir: str, first_month: date = date(2021, 1, 1)) -> DataFrame:
     """A year of forecast and actual sales per category and month."""
-    return forecast_sales(TableFolder(spark, data_dir), first_month)
+    return forecast_sales(open_tables(spark, data_dir), first_month)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import FACTS
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 
 ATTRIBUTES = ("category", "sub_category", "region", "segment", "ship_mode")
 DISCOUNT_STEP = 0.05
@@ -68,7 +68,7 @@ def _traits() -> list[Column]:
 
 def predict_loss_lines(spark: SparkSession, data_dir: str, train_before: date = date(2021, 1, 1)) -> DataFrame:
     """The probability of a loss for each fact from a date on, learned from earlier ones, beside the outcome."""
-    star = TableFolder(spark, data_dir)
+    star = open_tables(spark, data_dir)
     facts, is_training = star[FACTS].where(F.isnotnull("profit")), F.col("order_date") < train_before
     scored = train_loss_model(facts.where(is_training), star).score(facts.where(~is_training), star)
     return scored.select("sales_key", (F.col("profit") < 0).alias("is_loss"), "loss_probability")

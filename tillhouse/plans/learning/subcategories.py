@@ -38,16 +38,7 @@ def predict_subcategories(products: DataFrame, labelled: DataFrame) -> DataFrame
 
 
 def _words(products: DataFrame) -> DataFrame:
-    # Going through upper case first also folds letters such as ß, whose capital is two letters.
-    words = F.regexp_extract_all(F.lower(F.upper("product_name")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return products.select("product_key", "sub_category", F.explode(F.array_distinct(words)).alias("word"))
-
-
-def infer_product_subcategory(
-    spark: SparkSession, data_dir: str, train_before: datetime = datetime(2020, 1, 1, tzinfo=UTC)
-) -> DataFrame:
-    """Predictions for the unlabelled products and, as a check, for the labelled ones created after a time."""
-    named = read_table(spark, data_dir, PRODUCT.table).where(F.isnotnull("product_name"))
-    is_training = F.isnotnull("sub_category") & (F.col("created_at") < train_before)
-    predicted = predict_subcategories(named.where(~is_training), named.where(is_training))
-    return predicted.select("product_key", "sub_category", "predicted_sub_category")
+    words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Going back to upper case also folds letters such as ß, whose capital is two letters.
+    folded = F.array_distinct(F.transform(words, F.upper))
+    return products.select("product_key", "sub_category", F.explode(folded).alias("word"))

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import month_of
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import FACTS, FIELDS
-from tillhouse.sources.tables import TableFolder, Tables, read_table
+from tillhouse.sources.tables import Tables, open_tables, read_table
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 
 SALES_EXPORT = "sales_export"
@@ -49,5 +49,5 @@ def store_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export of the star, read back with its declared types."""
     output = scratch_warehouse(spark)
-    export_sales(TableFolder(spark, data_dir), output)
+    export_sales(open_tables(spark, data_dir), output)
     return output[SALES_EXPORT]

@@ -22,8 +22,9 @@ from tillhouse.schemas import (
     STAGING,
     Dimension,
 )
-from tillhouse.sources.tables import TableFolder, Tables, read_table
-from tillhouse.sources.warehouse import Snapshot, Transaction, scratch_warehouse
+from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.tables import Tables, open_tables, read_table
+from tillhouse.sources.warehouse import Transaction, scratch_warehouse
 
 CUSTOMER_CONFLICTS = "customer_conflicts"
 
@@ -119,5 +120,5 @@ def build_dim_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging lines as fact rows, keyed by the existing dimensions."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return to_facts(tables[STAGING], tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.repeats import count_surplus
 from tillhouse.schemas import DIMENSION_KEYS, FACTS, STAGING
-from tillhouse.sources.tables import TableFolder, Tables, read_table
+from tillhouse.sources.tables import Tables, open_tables, read_table
 from tillhouse.sources.warehouse import Transaction, scratch_warehouse
 
 QUALITY_REPORT = "quality_report"
@@ -74,12 +74,12 @@ def _side_by_side(*summaries: DataFrame) -> DataFrame:
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of staging and the fact table, which a full rebuild makes equal."""
-    return row_counts(TableFolder(spark, data_dir))
+    return row_counts(open_tables(spark, data_dir))
 
 
 def dq_row_id_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows repeat a row id in staging and in the fact table."""
-    return row_id_counts(TableFolder(spark, data_dir)).drop("stg_rows", "fact_rows")
+    return row_id_counts(open_tables(spark, data_dir)).drop("stg_rows", "fact_rows")
 
 
 def dq_required_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +106,5 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pass-or-fail report of all six checks."""
     warehouse = scratch_warehouse(spark)
     with warehouse.transaction() as transaction:
-        publish_quality_report(transaction, TableFolder(spark, data_dir))
+        publish_quality_report(transaction, open_tables(spark, data_dir))
     return warehouse[QUALITY_REPORT]

@@ -16,7 +16,7 @@ from tillhouse.operators.repeats import count_surplus
 from tillhouse.plans.model.dimensions import descriptions
 from tillhouse.schemas import CUSTOMER, DIMENSION_KEYS, DIMENSIONS, FACTS, GEO, STAGING, STAR_TABLES, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 
 
 def required_field_counts(tables: Tables, names: Iterable[str] = WAREHOUSE_SCHEMAS) -> DataFrame:
@@ -104,14 +104,14 @@ def validate_star(star: Tables) -> None:
 
 def audit_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every required column of staging, the dimensions and the fact table."""
-    return required_field_counts(TableFolder(spark, data_dir))
+    return required_field_counts(open_tables(spark, data_dir))
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that break the warehouse's uniqueness rules."""
-    return broken_unique_keys(TableFolder(spark, data_dir))
+    return broken_unique_keys(open_tables(spark, data_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keys that no dimension holds."""
-    return dangling_keys(TableFolder(spark, data_dir))
+    return dangling_keys(open_tables(spark, data_dir))

@@ -17,7 +17,7 @@ from tillhouse.operators.repeats import keep_first
 from tillhouse.plans.model.dimensions import descriptions, members
 from tillhouse.schemas import GEO, STAGING
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import TableFolder
+from tillhouse.sources.tables import open_tables
 
 NAMES = tuple(field for field in GEO.natural_key if field != "postal_code")
 TYPO_FIELDS = ("city", "state")
@@ -140,5 +140,5 @@ def _typo_signatures(field: str) -> Column:
 
 def standardize_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staging line: its repaired place, the key that place has in the dimension, and what was done."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return repair_places(tables[STAGING], tables[GEO.table]).select("row_id", *GEO.natural_key, GEO.key, "repair")

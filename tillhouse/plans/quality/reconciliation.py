@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import combined_totals, line_totals
 from tillhouse.plans.quality.constraints import key_usage
 from tillhouse.schemas import DATES, FACTS, MEASURES, STAGING
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 
 COMPARED = ("order_id", *DATES, *MEASURES)
 
@@ -46,10 +46,10 @@ def totals_by_key_status(star: Tables) -> DataFrame:
 
 def reconcile_staging_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line by line, where staging and the fact table disagree."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return line_differences(tables[STAGING], tables[FACTS])
 
 
 def reconcile_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the KPI reports add up to different totals: null and unknown keys, per dimension."""
-    return totals_by_key_status(TableFolder(spark, data_dir))
+    return totals_by_key_status(open_tables(spark, data_dir))

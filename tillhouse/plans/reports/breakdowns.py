@@ -16,7 +16,7 @@ from tillhouse.functions.measures import (
 from tillhouse.operators.joins import with_attributes
 from tillhouse.operators.repeats import top_per_group
 from tillhouse.schemas import FACTS
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 
 BAND_MARGINS = dict(zip(("margin_0", "margin_10", "margin_20", "margin_30", "margin_over_30"), DISCOUNT_BANDS))
 
@@ -83,14 +83,14 @@ def shipping_delays(star: Tables) -> DataFrame:
 
 def top_products_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most profitable product names in each region and year."""
-    return regional_top_products(TableFolder(spark, data_dir))
+    return regional_top_products(open_tables(spark, data_dir))
 
 
 def discount_margin_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margins of the five discount bands side by side, per sub-category."""
-    return subcategory_margins(TableFolder(spark, data_dir))
+    return subcategory_margins(open_tables(spark, data_dir))
 
 
 def shipping_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, 90th percentile and longest delivery delay per ship mode and region."""
-    return shipping_delays(TableFolder(spark, data_dir))
+    return shipping_delays(open_tables(spark, data_dir))

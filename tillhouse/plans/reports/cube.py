@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import combined_totals, line_totals, profit_margin
 from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import FACTS
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 
 AXES = ("order_year", "region", "category", "segment")
 
@@ -45,4 +45,4 @@ def cube(star: Tables) -> DataFrame:
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders, sales, profit and margin with all subtotals."""
-    return cube(TableFolder(spark, data_dir))
+    return cube(open_tables(spark, data_dir))

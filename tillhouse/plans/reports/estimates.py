@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import FACTS, STAGING
-from tillhouse.sources.tables import TableFolder, Tables, read_table
+from tillhouse.sources.tables import Tables, open_tables, read_table
 from tillhouse.sources.warehouse import scratch_warehouse
 
 CUSTOMER_SKETCHES = "customer_sketches"
@@ -83,13 +83,13 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers by region and month with their totals, estimated from stored sketches."""
     warehouse = scratch_warehouse(spark)
     with warehouse.transaction() as transaction:
-        transaction.replace(CUSTOMER_SKETCHES, sketch_customers(TableFolder(spark, data_dir)))
+        transaction.replace(CUSTOMER_SKETCHES, sketch_customers(open_tables(spark, data_dir)))
     return estimate_customers(warehouse[CUSTOMER_SKETCHES])
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1st, 50th, 90th and 99th percentile of line sales per category."""
-    return estimate_sales_quantiles(TableFolder(spark, data_dir))
+    return estimate_sales_quantiles(open_tables(spark, data_dir))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:

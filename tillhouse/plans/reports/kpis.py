@@ -18,7 +18,7 @@ from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import DIMENSION_KEYS, FACTS
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 from tillhouse.sources.warehouse import Transaction, scratch_warehouse
 
 
@@ -109,40 +109,40 @@ def _with_grains(facts: DataFrame) -> DataFrame:
 
 def kpi_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and margin per order month."""
-    return report(MONTHLY_TREND, TableFolder(spark, data_dir))
+    return report(MONTHLY_TREND, open_tables(spark, data_dir))
 
 
 def kpi_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit per region."""
-    return report(REGIONS, TableFolder(spark, data_dir))
+    return report(REGIONS, open_tables(spark, data_dir))
 
 
 def kpi_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most profitable product names; products that share a name count together."""
-    return report(TOP_PRODUCTS, TableFolder(spark, data_dir))
+    return report(TOP_PRODUCTS, open_tables(spark, data_dir))
 
 
 def kpi_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit per category and sub-category."""
-    return report(CATEGORIES, TableFolder(spark, data_dir))
+    return report(CATEGORIES, open_tables(spark, data_dir))
 
 
 def kpi_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, sales, profit and margin per discount band."""
-    return report(DISCOUNT_IMPACT, TableFolder(spark, data_dir))
+    return report(DISCOUNT_IMPACT, open_tables(spark, data_dir))
 
 
 def kpi_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, sales and profit per ship mode."""
-    return report(SHIP_MODES, TableFolder(spark, data_dir))
+    return report(SHIP_MODES, open_tables(spark, data_dir))
 
 
 def kpi_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most profitable customers; namesakes in one segment count together."""
-    return report(TOP_CUSTOMERS, TableFolder(spark, data_dir))
+    return report(TOP_CUSTOMERS, open_tables(spark, data_dir))
 
 
 def publish_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven reports, stored in one commit and listed together."""
     with scratch_warehouse(spark).transaction() as transaction:
-        return publish_kpis(transaction, TableFolder(spark, data_dir))
+        return publish_kpis(transaction, open_tables(spark, data_dir))

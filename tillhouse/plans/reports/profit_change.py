@@ -14,7 +14,7 @@ from tillhouse.operators.joins import with_attributes
 from tillhouse.operators.repeats import keep_first
 from tillhouse.schemas import FACTS, TOTAL
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 
 ATTRIBUTES = ("region", "category", "segment", "discount", "ship_mode")
 
@@ -97,4 +97,4 @@ def _best_slices(cells: DataFrame, slices: Column) -> DataFrame:
 
 def explain_profit_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three non-overlapping explanations for each month's change in profit."""
-    return explain_changes(TableFolder(spark, data_dir))
+    return explain_changes(open_tables(spark, data_dir))

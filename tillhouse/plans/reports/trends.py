@@ -11,7 +11,7 @@ from tillhouse.functions.dates import month_number, month_of
 from tillhouse.functions.measures import line_totals, profit_margin, total_or_zero
 from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import FACTS, STAGING, TOTAL
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 from tillhouse.sources.warehouse import Transaction, scratch_warehouse
 
 MONTHLY_TOTALS = "monthly_totals"
@@ -100,7 +100,7 @@ def rolling_region_sales(star: Tables) -> DataFrame:
 
 def refresh_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trend of the facts after staging has been applied to it, with the replaced months marked."""
-    tables, warehouse = TableFolder(spark, data_dir), scratch_warehouse(spark)
+    tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark)
     with warehouse.transaction() as transaction:
         store_monthly_totals(transaction, tables[FACTS])
     with warehouse.transaction() as transaction:
@@ -110,9 +110,9 @@ def refresh_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_growth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month and year-on-year sales per category."""
-    return category_growth(TableFolder(spark, data_dir))
+    return category_growth(open_tables(spark, data_dir))
 
 
 def rolling_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily sales series per region, with 7-day and 28-day totals."""
-    return rolling_region_sales(TableFolder(spark, data_dir))
+    return rolling_region_sales(open_tables(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Finding the named queries: the public functions whose first arguments are ``(spark, data_dir)``."""
+"""Finding the named queries: the jobs that need no other arguments than ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
@@ -24,9 +24,11 @@ def named_queries() -> dict[str, NamedQuery]:
     return {
         name: function
         for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _required_arguments(function) == ["spark", "data_dir"]
     }
+
+
+def _required_arguments(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -27,7 +27,10 @@ JOB_SETTINGS = {
 SESSION_SETTINGS = {
     **JOB_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
+    # A refresh runs many short queries, and these three lower the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

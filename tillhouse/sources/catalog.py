@@ -5,8 +5,8 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterable
 
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.stored_table import StoredTable
-from tillhouse.sources.warehouse import Snapshot
 
 DEFAULT_NAMESPACE = "retail"
 

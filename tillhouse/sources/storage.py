@@ -14,7 +14,7 @@ class Location:
     """A file or folder. ``str()`` gives its full path, with the scheme of its file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._spark = spark
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)

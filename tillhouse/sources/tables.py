@@ -1,43 +1,41 @@
-"""Input tables that lie side by side in one folder, each as ``<name>.parquet``."""
+"""Input tables by name, from a folder that is a warehouse or holds each as ``<name>.parquet``."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import INPUT_SCHEMAS
+from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.stored_table import StoredTable
 
 
 class Tables(Protocol):
-    """Anything that gives tables by name: a ``TableFolder``, a warehouse snapshot or a plain dict."""
+    """Anything that gives tables by name: a snapshot, a transaction or a plain dict."""
 
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the named table lies; it may be one file or a folder of files."""
+    """Where the named table lies outside a warehouse; it may be one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
+def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
+    """The tables of a folder with their declared schemas; those of a warehouse all as of one commit."""
+    folder = Snapshot(spark, data_dir)
+    for name, schema in INPUT_SCHEMAS.items():
+        folder.tables.setdefault(name, StoredTable(schema, (table_path(folder.root, name),)))
+    return folder
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One table of a folder."""
+    return open_tables(spark, data_dir)[name]
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal rows out to all cores ahead of costly per-row work, if they come from fewer files than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *unique_key) if len(rows.inputFiles()) < cores else rows
-
-
-@dataclass(frozen=True)
-class TableFolder:
-    """The input tables of one folder, by name."""
-
-    spark: SparkSession
-    data_dir: str
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)

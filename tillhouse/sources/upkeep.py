@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.storage import Location
-from tillhouse.sources.warehouse import Snapshot, Transaction
+from tillhouse.sources.warehouse import Transaction
 
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 

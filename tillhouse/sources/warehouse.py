@@ -19,46 +19,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.errors import ConcurrentCommit, UnknownTable
+from tillhouse.errors import ConcurrentCommit
 from tillhouse.operators.joins import in_range_of
 from tillhouse.schemas import WAREHOUSE_SCHEMAS
 from tillhouse.session import job_settings
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.snapshot import COMMITS, Snapshot
 from tillhouse.sources.storage import FreshFolder, Location, path_of
 from tillhouse.sources.stored_table import StoredTable
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.tables import open_tables
 
 _DESTINATION = "table"
 
 
-class Snapshot:
-    """The tables as one commit left them, by name. Later commits do not change what it reads.
-
-    ``notes`` holds what jobs recorded along with the data, such as how far a stream has got.
-    """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
-        latest = next(Location(spark, f"{root}/_commits").matches("*.json"), None)
-        commit = json.loads(latest.read_text()) if latest else {"version": 0, "notes": {}, "tables": {}}
-        self.version: int = commit["version"]
-        self.notes: dict = commit["notes"]
-        self.tables = {name: StoredTable.from_json(entry, root) for name, entry in commit["tables"].items()}
-
-    def __contains__(self, name: str) -> bool:
-        return name in self.tables
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise UnknownTable(f"{self.root} has no table {name}; it has {sorted(self.tables)}")
-        return self.tables[name].read(self.spark)
-
-    def read_months(self, name: str, months: Iterable[date | None]) -> DataFrame:
-        """The rows of some months of a table stored by month; other months' folders are not even listed."""
-        return self.tables[name].in_months(months).read(self.spark)
-
-
 class Transaction(Snapshot):
     """A snapshot that can be changed. It reads its own writes; nobody else sees them before the commit.
 
@@ -156,7 +129,7 @@ class Transaction(Snapshot):
     def commit(self) -> None:
         """Publish the changes, if there are any."""
         text = self._commit_text()
-        commit_file = Location(self.spark, f"{self.root}/_commits/{self.version + 1:012d}.json")
+        commit_file = Location(self.spark, f"{self.root}/{COMMITS}/{self.version + 1:012d}.json")
         if text != self._unchanged and not commit_file.publish_text(text):
             self.roll_back()
             raise ConcurrentCommit(f"{self.root} has changed since version {self.version}")
@@ -228,9 +201,7 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A scratch warehouse that starts with the named input tables. It shares their files and changes none."""
-    warehouse = scratch_warehouse(spark)
+    warehouse, originals = scratch_warehouse(spark), open_tables(spark, data_dir).tables
     with warehouse.transaction() as transaction:
-        for name in names:
-            transaction.create({name: WAREHOUSE_SCHEMAS[name]})
-            transaction.attach(name, [table_path(data_dir, name)])
+        transaction.tables.update({name: originals[name] for name in names})
     return warehouse

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import INPUT_SCHEMAS
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.tables import read_table, table_path
+from tillhouse.sources.tables import open_tables
 
 REPLAY_BATCHES = 3
 
@@ -21,11 +21,12 @@ def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch:
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill what a streaming job maintains.
 
-    The table's own files are streamed. Only a table with fewer files than batches is first cut into more.
+    The table's own files are streamed if they lie in one folder and are enough; otherwise a copy is.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        folder = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return arriving_rows(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    stored = open_tables(spark, data_dir).tables[table]
+    rows = stored.read(spark)
+    if len(stored.paths) != 1 or len(rows.inputFiles()) < batches:
+        stored = stored.with_paths([scratch_path(spark, "replay")])
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(*stored.paths)
+    files = stored.read(spark).inputFiles()
+    return arriving_rows(spark, stored.paths[0], table, math.ceil(len(files) / batches))

@@ -18,7 +18,7 @@ from tillhouse.plans.quality.checks import (
 )
 from tillhouse.plans.reports.trends import monthly_totals
 from tillhouse.schemas import FACTS, STAGING
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables, open_tables
 from tillhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse
 from tillhouse.streaming.sink import catch_up, commit_batches, publish_aggregate
 from tillhouse.streaming.sources import replay_table
@@ -118,5 +118,5 @@ def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per region and category after all facts have streamed in."""
     warehouse = scratch_warehouse(spark)
-    catch_up(maintain_region_sales(replay_table(spark, data_dir, FACTS), TableFolder(spark, data_dir), warehouse))
+    catch_up(maintain_region_sales(replay_table(spark, data_dir, FACTS), open_tables(spark, data_dir), warehouse))
     return warehouse[REGION_SALES]
