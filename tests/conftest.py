@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import CLUSTER_LIKE
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -64,11 +65,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Make small tables take the paths of large ones: several partitions and no automatic broadcasts."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(CLUSTER_LIKE)

@@ -1 +1,8 @@
 """Row builders, comparisons and plain Python versions of the jobs, for the tests to share."""
+
+# Settings that make small tables take the paths of large ones: several partitions and no automatic broadcasts.
+CLUSTER_LIKE = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}

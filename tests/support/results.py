@@ -5,6 +5,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from tillhouse.schemas import INPUT_SCHEMAS
 from tillhouse.sources.tables import table_path
@@ -41,8 +42,9 @@ def run_sql(data_dir, statement):
 
 
 def assert_same_rows(actual, expected):
-    """Compare a DataFrame with dicts, in any row order. Doubles count to nine digits."""
-    found, wanted = (Counter(map(_comparable, rows)) for rows in (dicts(actual), expected))
+    """Compare DataFrames or dicts, in any row order. Doubles count to nine digits."""
+    sides = (dicts(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    found, wanted = (Counter(map(_comparable, rows)) for rows in sides)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"unexpected: {surplus[:3]}\nmissing: {missing[:3]}"
 

@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.support.builders import fact, member, star, table
-from tests.support.results import assert_same_rows, column, dicts, run_sql, stored_rows, tuples
+from tests.support.results import assert_same_rows, column, run_sql, stored_rows, tuples
 from tillhouse.plans.learning.forecast import forecast_category_sales, forecast_sales
-from tillhouse.plans.learning.losses import predict_loss_lines, train_loss_model
+from tillhouse.plans.learning.losses import predict_loss_lines, score_lines, train_loss_model
 from tillhouse.plans.learning.offers import best_offers, recommend_products
 from tillhouse.plans.learning.segments import assign_clusters, cluster_customers
 from tillhouse.plans.learning.subcategories import infer_product_subcategory, predict_subcategories
@@ -43,7 +43,7 @@ def test_the_loss_model_scores_lines_unlike_any_it_has_seen(spark):
     unseen = fact(3, discount=None, quantity=None, sales=None, product_key=77, geo_key=None)
     tables = star(spark, history)
     model = train_loss_model(tables[FACTS], tables)
-    scored = model.score(table(spark, FACTS, [fact(1), fact(2, discount="0.5"), unseen]), tables)
+    scored = score_lines(model, table(spark, FACTS, [fact(1), fact(2, discount="0.5"), unseen]), tables)
 
     full_price, half_price, unknown = dict(tuples(scored, "sales_key", "loss_probability")).values()
     assert 0 <= full_price < 0.1 and 0.9 < half_price <= 1 and 0 <= unknown <= 1
@@ -67,7 +67,7 @@ def test_the_forecast_does_not_look_ahead(spark, data_dir):
     tables = open_tables(spark, data_dir)
     past = {PRODUCT.table: tables[PRODUCT.table], FACTS: tables[FACTS].where(F.col("order_date") < CUT_OFF)}
     blind, informed = (forecast_sales(source, CUT_OFF).drop("actual_sales") for source in (past, tables))
-    assert_same_rows(blind, dicts(informed))
+    assert_same_rows(blind, informed)
 
 
 def test_clusters_are_tight_and_customers_lie_nearest_to_their_own(spark, large_data_dir):

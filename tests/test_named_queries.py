@@ -1,13 +1,14 @@
 """Every named query against an independent statement of its result, on sample, odd and empty tables."""
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import plain_jobs
+from tests.support import CLUSTER_LIKE, plain_jobs
 from tests.support.builders import write_tables
 from tests.support.odd_tables import odd_tables
-from tests.support.results import assert_same_rows, column, run_sql, stored_rows
+from tests.support.results import assert_same_rows, column, dicts, run_sql, stored_rows
 from tillhouse.plans.reports.estimates import sample_orders
 from tillhouse.queries import named_queries
 from tillhouse.schemas import MARGIN, PROCESSED_FILES, RAW_FILES, STAGING
@@ -15,25 +16,37 @@ from tillhouse.sources.tables import read_table
 from tillhouse.sql_files import SQL_FILES, load_sql
 
 QUERIES = named_queries()
+TABLES = ("sample", "odd", "empty")
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+def folders(data_dir, tmp_path_factory):
+    return {
+        "sample": data_dir,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def runs(request, spark, folders):
+    """Start the queries of all selected tests, several at a time, since each leaves most cores idle.
+
+    The odd tables also get a session that is unlike the usual one.
+    """
+    unusual = spark.newSession()
+    for key, value in {**CLUSTER_LIKE, "spark.sql.session.timeZone": "Pacific/Auckland"}.items():
+        unusual.conf.set(key, value)
 
+    def run(name, tables):
+        return dicts(QUERIES[name](unusual if tables == "odd" else spark, folders[tables]))
 
-@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
-def tables(request, configure):
-    """A folder of input tables. The odd ones also get a session that is unlike the usual one."""
-    if request.param == "odd_dir":
-        request.getfixturevalue("as_on_a_cluster")
-        configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    return request.getfixturevalue(request.param)
+    # PySpark sets up its callbacks with the first stream, and two threads must not do that at once.
+    run("stream_region_sales", "empty")
+    cases = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 def monthly_totals_of_uploads(tables):
@@ -77,29 +90,33 @@ PLAIN_VERSIONS = {
 OPEN_ENDED = sorted(QUERIES.keys() - SQL_FILES.keys() - PLAIN_VERSIONS.keys())
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & SQL_FILES.keys()))
-def test_query_equals_its_sql(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables), run_sql(tables, load_sql(name)))
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("name", PLAIN_VERSIONS)
+def test_query_equals_its_plain_python_version(runs, folders, name, tables):
+    assert_same_rows(runs[name, tables].result(), PLAIN_VERSIONS[name](folders[tables]))
 
 
-@pytest.mark.parametrize("name", PLAIN_VERSIONS)
-def test_query_equals_its_plain_python_version(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables), PLAIN_VERSIONS[name](tables))
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & SQL_FILES.keys()))
+def test_query_equals_its_sql(runs, folders, name, tables):
+    assert_same_rows(runs[name, tables].result(), run_sql(folders[tables], load_sql(name)))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", OPEN_ENDED)
-def test_open_ended_query_finds_nothing_in_empty_tables(spark, empty_dir, name):
-    assert not QUERIES[name](spark, empty_dir).collect()
+def test_open_ended_query_finds_nothing_where_there_is_nothing(runs, name, tables):
+    assert not runs[name, tables].result()
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in OPEN_ENDED if name != "sample_whole_orders"])
-def test_open_ended_query_has_answers_for_odd_tables(spark, odd_dir, name):
-    assert QUERIES[name](spark, odd_dir).collect()
+def test_open_ended_query_has_answers(runs, name, tables):
+    assert runs[name, tables].result()
 
 
 @pytest.mark.parametrize(("fraction", "least", "most"), [(0, 0, 0), (0.5, 1, 16), (1, 17, 17)])
-def test_a_sample_of_the_17_odd_orders_splits_none(spark, odd_dir, fraction, least, most):
-    sample = sample_orders(read_table(spark, odd_dir, STAGING), fraction)
+def test_a_sample_of_the_17_odd_orders_splits_none(spark, folders, fraction, least, most):
+    sample = sample_orders(read_table(spark, folders["odd"], STAGING), fraction)
     chosen = set(column(sample, "order_id"))
     assert least <= len(chosen) <= most
-    assert_same_rows(sample, [line for line in stored_rows(odd_dir, STAGING) if line["order_id"] in chosen])
+    assert_same_rows(sample, [line for line in stored_rows(folders["odd"], STAGING) if line["order_id"] in chosen])

@@ -50,9 +50,9 @@ def test_a_run_that_dies_while_building_the_star_resumes_there(spark, warehouse,
     assert warehouse[FACTS].isEmpty()
 
     assert refresh(spark, raw_path, warehouse.root, run_id="tonight") == ["star", "reports"]
-    assert refresh(spark, raw_path, warehouse.root, run_id="tonight") == []
+    assert refresh(spark, raw_path, warehouse.root, run_id="tonight", namespace="nightly") == []
     assert warehouse[STAGING].inputFiles() == staged_files
-    assert column(warehouse[FACTS], "row_id") == [1, 2]
+    assert column(warehouse[FACTS], "row_id") == column(spark.table(f"nightly.{FACTS}"), "row_id") == [1, 2]
 
 
 def test_an_incremental_refresh_keeps_keys_and_picks_up_an_abandoned_load(spark, warehouse, tmp_path):

@@ -63,6 +63,12 @@ def test_planted_causes_of_a_fall_in_profit_are_found_in_order(spark):
     ]
 
 
+def test_no_slice_is_blamed_when_the_whole_business_doubles(spark):
+    days = ["2024-03-05", "2024-04-05", "2024-04-06"]
+    facts = [fact(0, order_date=day, discount=d, profit=p) for day in days for d, p in (("0", "90"), ("0.5", "1"))]
+    assert explain_changes(star(spark, facts)).isEmpty()
+
+
 def test_places_are_repaired_only_where_one_member_fits(spark):
     places = [
         member(1),

@@ -23,8 +23,9 @@ def all_rows_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def deliver(spark, warehouse, tmp_path, monkeypatch):
+def deliver(spark, warehouse, tmp_path, monkeypatch, configure):
     """Run a job on one more file of rows. It can be made to die just before or just after its commit."""
+    configure({"spark.sql.shuffle.partitions": "2"})
     inbox, commit = tmp_path / "inbox", Transaction.commit
 
     def run(job, name, rows, dies=None):

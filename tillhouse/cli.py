@@ -56,6 +56,7 @@ def _refresh(args: Namespace) -> None:
         export_format=_export_format(args),
         incremental=args.incremental,
         strict=args.strict,
+        namespace=args.namespace,
         run_id=args.run_id,
     )
 
@@ -186,6 +187,7 @@ def _parser() -> ArgumentParser:
         return added
 
     whole_chain = command(_refresh, "raw warehouse", raw, star)
+    whole_chain.add_argument("--namespace", help="also publish the tables as views in this database")
     whole_chain.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
     extract = command(_extract, "raw output", raw)
     extract.add_argument("--per-file", action="store_true", help="treat each file as an upload of its own")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,58 +16,56 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables, open_tables
 
 ATTRIBUTES = ("category", "sub_category", "region", "segment", "ship_mode")
+INPUTS = ("discount_step", *ATTRIBUTES)
 DISCOUNT_STEP = 0.05
 # The model keeps a weight for this many of the commonest traits, which bounds its size.
-MOST_WEIGHTS = 4096
+MOST_WEIGHTS = 2048
 
 
-@dataclass(frozen=True)
-class LossModel:
-    """A logistic regression: the log-odds of a loss are the intercept plus the weights of a line's traits."""
+def train_loss_model(facts: DataFrame, star: Tables) -> PipelineModel:
+    """Fit a logistic regression to the facts that have a profit. The model can be saved like any other.
 
-    intercept: float
-    weights: dict[str, float]
-
-    def score(self, facts: DataFrame, star: Tables) -> DataFrame:
-        """Add ``loss_probability`` to facts. Traits that training never saw weigh nothing."""
-        log_odds = F.lit(self.intercept)
-        if self.weights:
-            weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-            log_odds += sum(F.coalesce(F.try_element_at(weights, trait), F.lit(0.0)) for trait in _traits())
-        probability = (1 / (1 + F.exp(-log_odds))).alias("loss_probability")
-        return with_attributes(facts, star, *ATTRIBUTES).select(*facts.columns, probability)
-
-
-def train_loss_model(facts: DataFrame, star: Tables) -> LossModel:
-    """Fit the model to the facts that have a profit.
-
-    All traits are coarse, so the facts collapse to counts per combination in one pass, and the optimiser's
+    All inputs are coarse, so the facts collapse to counts per combination in one pass, and the solver's
     iterations run over those counts instead of the facts.
     """
-    lines = with_attributes(facts.where(F.isnotnull("profit")), star, *ATTRIBUTES)
-    label = (F.col("profit") < 0).cast("int").alias("label")
-    counts = materialize(lines.groupBy(F.array(*_traits()).alias("traits"), label).count(), "loss-counts")
-
-    gains, losses = counts.agg(*(F.sum(F.when(F.col("label") == side, F.col("count"))) for side in (0, 1))).first()
-    if not (gains and losses):
-        return LossModel(math.log(((losses or 0) + 1) / ((gains or 0) + 1)), {})
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MOST_WEIGHTS).fit(counts)
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(encoder.transform(counts))
-    return LossModel(regression.intercept, dict(zip(encoder.vocabulary, regression.coefficients.toArray().tolist())))
-
-
-def _traits() -> list[Column]:
+    combinations = (
+        _with_inputs(facts.where(F.isnotnull("profit")), star)
+        .groupBy("kind", *INPUTS)
+        .agg(F.count("*").alias("lines"), F.count_if(F.col("profit") < 0).alias("losses"))
+        .select(_traits(), "lines", (F.col("losses") / F.col("lines")).alias("label"))
+    )
+    # One imagined line at even odds keeps the fit defined for a history without losses, gains or any facts.
+    prior = facts.sparkSession.sql("SELECT array('sale'), 1, 0.5")
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MOST_WEIGHTS)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="lines", predictionCol="loss_probability", regParam=1e-4, tol=1e-2
+    )
+    return Pipeline(stages=[encoder, regression]).fit(materialize(combinations.union(prior), "loss-counts"))
+
+
+def score_lines(model: PipelineModel, facts: DataFrame, star: Tables) -> DataFrame:
+    """Add ``loss_probability`` to facts. Traits that training never saw weigh nothing."""
+    return model.transform(_with_inputs(facts, star).select("*", _traits())).select(*facts.columns, "loss_probability")
+
+
+def _with_inputs(facts: DataFrame, star: Tables) -> DataFrame:
+    is_return = (F.col("quantity") < 0) | (F.col("sales") < 0)
+    return with_attributes(facts, star, *ATTRIBUTES).withColumns(
+        {
+            "kind": F.when(is_return, "return").when(F.col("sales") == 0, "free").otherwise("sale"),
+            "discount_step": F.rint(F.col("discount") / DISCOUNT_STEP).cast("int"),
+        }
+    )
+
+
+def _traits() -> Column:
     """Texts like ``sale:region=Upland``. A return undoes a sale, so its traits get weights of their own."""
-    kind = F.when((F.col("quantity") < 0) | (F.col("sales") < 0), "return").when(F.col("sales") == 0, "free")
-    kind = kind.otherwise("sale")
-    values = {name: F.col(name) for name in ATTRIBUTES}
-    values["discount_step"] = F.round(F.col("discount") / DISCOUNT_STEP).cast("int")
-    return [kind, *(F.concat_ws("", kind, F.lit(f":{name}="), value) for name, value in values.items())]
+    return F.array("kind", *(F.concat_ws("", "kind", F.lit(f":{name}="), name) for name in INPUTS)).alias("traits")
 
 
 def predict_loss_lines(spark: SparkSession, data_dir: str, train_before: date = date(2021, 1, 1)) -> DataFrame:
     """The probability of a loss for each fact from a date on, learned from earlier ones, beside the outcome."""
     star = open_tables(spark, data_dir)
     facts, is_training = star[FACTS].where(F.isnotnull("profit")), F.col("order_date") < train_before
-    scored = train_loss_model(facts.where(is_training), star).score(facts.where(~is_training), star)
+    scored = score_lines(train_loss_model(facts.where(is_training), star), facts.where(~is_training), star)
     return scored.select("sales_key", (F.col("profit") < 0).alias("is_loss"), "loss_probability")

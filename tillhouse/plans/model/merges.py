@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_nulls_equal, with_attributes
+from tillhouse.operators.joins import in_range_of, join_nulls_equal, with_attributes
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.repeats import keep_first, later_copies
 from tillhouse.plans.model.dimensions import descriptions, members, to_facts
@@ -85,12 +85,14 @@ def _as_new_members(transaction: Transaction, new: DataFrame, dimension: Dimensi
     return keyed.withColumn("created_at", transaction.load_time)
 
 
-def merge_into_star(transaction: Transaction, staging: DataFrame) -> int:
+def merge_into_star(transaction: Transaction, staging: DataFrame, *, may_be_doubled: bool = True) -> int:
     """Extend the dimensions, then upsert the facts by row id. Returns the highest earlier ``sales_key``.
 
-    A line takes the place and the key of the stored fact with its row id. Facts that earlier loads doubled
-    are reduced to the one with the lowest key. New members get keys that no fact uses either, since a
-    dangling key would otherwise come to point at a stranger.
+    A line takes the place and the key of the stored fact with its row id. New members get keys that no
+    fact uses either, since a dangling key would otherwise come to point at a stranger.
+
+    If the stored facts ``may_be_doubled``, the whole history is reduced to the lowest key per row id.
+    Otherwise only the facts in the range of the new row ids are matched.
     """
     transaction.create({name: WAREHOUSE_SCHEMAS[name] for name in STAR_TABLES})
     stored = transaction[FACTS]
@@ -101,6 +103,8 @@ def merge_into_star(transaction: Transaction, staging: DataFrame) -> int:
     )
 
     stored_keys = stored.select("row_id", "sales_key")
+    if not may_be_doubled:
+        stored_keys = stored_keys.where(in_range_of(staging, "row_id"))
     first_keys = stored_keys.groupBy("row_id").agg(F.min("sales_key").alias("sales_key"))
     lines = to_facts(staging, transaction).join(first_keys, "row_id", "left")
     # Lines without a stored key sort first, so they take the numbers right after the last key in use.

@@ -39,10 +39,10 @@ def rebuild_star(transaction: Transaction, *, strict: bool = False) -> None:
 
 def update_star(transaction: Transaction) -> None:
     """Merge the staging lines loaded since the star was last built or updated; all of them the first time."""
-    lines = transaction[STAGING]
-    if STAR_AS_OF in transaction.notes:
-        lines = lines.where(F.col("loaded_at") > datetime.fromisoformat(transaction.notes[STAR_AS_OF]))
-    merge_into_star(transaction, lines)
+    lines, as_of = transaction[STAGING], transaction.notes.get(STAR_AS_OF)
+    if as_of:
+        lines = lines.where(F.col("loaded_at") > datetime.fromisoformat(as_of))
+    merge_into_star(transaction, lines, may_be_doubled=not as_of)
     transaction.notes[STAR_AS_OF] = transaction.started_at.isoformat()
 
 

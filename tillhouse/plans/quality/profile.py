@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillhouse.schemas import FIELDS, STAGING
 from tillhouse.sources.tables import read_table
@@ -12,22 +13,24 @@ from tillhouse.sources.tables import read_table
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, with exact counts and with the extremes in the column's own order, as text.
 
-    Distinct values are counted over (column, value) pairs. Asking for many distinct counts in one
-    aggregate would instead copy every row, at full width, once per column.
+    One scan reduces the table to its distinct (column, value) pairs, and everything is read from those.
+    Asking for many distinct counts in one aggregate would copy every row, at full width, once per column.
     """
-    names = rows.columns
-    summaries = (
-        f"named_struct('null_count', count_if(`{name}` IS NULL),"
-        f" 'min_value', string(min(`{name}`)), 'max_value', string(max(`{name}`))) AS `{name}`"
-        for name in names
-    )
-    ranges = rows.selectExpr(*summaries).unpivot([], names, "column_name", "summary")
-    as_text = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in names))
-    values = as_text.unpivot([], names, "column_name", "value").distinct()
-    counts = values.groupBy("column_name").agg(F.count("value").alias("distinct_count"))
-    profile = ranges.join(counts, "column_name", "left").fillna({"distinct_count": 0})
-    return profile.select(
-        "column_name", "summary.null_count", "distinct_count", "summary.min_value", "summary.max_value"
+    as_text = rows.select([rows[name].cast("string") for name in rows.columns])
+    values = as_text.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
+    # The columns of an empty table have no values, and are listed all the same.
+    names = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+
+    value = F.col("value")
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    size = F.when(F.col("column_name").isin(numeric), value.try_cast("decimal(38,10)"))
+    rank = F.when(value.isNotNull(), F.struct(size, value))
+    by_column = values.unionByName(names, allowMissingColumns=True).groupBy("column_name")
+    return by_column.agg(
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("count"))), F.lit(0)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(rank)["value"].alias("min_value"),
+        F.max(rank)["value"].alias("max_value"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.differences import differing_fields
 from tillhouse.functions.measures import combined_totals, line_totals
 from tillhouse.plans.quality.constraints import key_usage
 from tillhouse.schemas import DATES, FACTS, MEASURES, STAGING
@@ -23,9 +24,7 @@ def line_differences(staging: DataFrame, facts: DataFrame) -> DataFrame:
     paired = staging.select("row_id", values.alias("staged")).join(stored, "row_id", "full")
 
     in_both = F.isnotnull("staged") & F.isnotnull("stored")
-    changed = F.array_compact(
-        F.array(*(F.when(in_both & ~F.equal_null(f"staged.{name}", f"stored.{name}"), name) for name in COMPARED))
-    )
+    changed = F.when(in_both, differing_fields("staged", "stored", COMPARED)).otherwise(F.array())
     status = (
         F.when(F.isnull("stored"), "staging_only")
         .when(F.isnull("staged"), "fact_only")

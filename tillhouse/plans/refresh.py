@@ -17,6 +17,7 @@ from tillhouse.plans.reports.kpis import MONTHLY_TREND, publish_kpis
 from tillhouse.plans.reports.trends import monthly_totals
 from tillhouse.schemas import FACTS, RAW_FILES, RAW_LINES, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
+from tillhouse.sources.catalog import publish_views
 from tillhouse.sources.tables import table_path
 from tillhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse, working_copy
 
@@ -33,13 +34,14 @@ def refresh(
     export_format: ExportFormat = USUAL_FORMAT,
     incremental: bool = False,
     strict: bool = False,
+    namespace: str | None = None,
     run_id: str | None = None,
     stop_after: str = STAGES[-1],
 ) -> list[str]:
     """Take raw data through staging and the star to the reports. Returns the names of the stages that ran.
 
     The warehouse and its six tables are created if absent. The raw data replaces what they held or, if
-    ``incremental``, is merged into it.
+    ``incremental``, is merged into it. With a ``namespace``, the result is also published as a SQL database.
 
     Each stage is one commit, which also records that the run has got this far. Calling again with the
     ``run_id`` of a stopped run goes on after its last finished stage; any other id starts afresh. Until
@@ -65,6 +67,8 @@ def refresh(
             steps[stage](transaction)
             transaction.notes["refresh"] = {"run_id": run_id, "finished": stage}
         logger.info("run %s finished its %s stage", run_id, stage)
+    if namespace:
+        publish_views(warehouse.snapshot(), namespace)
     return pending
 
 

@@ -22,10 +22,11 @@ ATTRIBUTES = ("region", "category", "segment", "discount", "ship_mode")
 def explain_changes(star: Tables, explanations: int = 3, max_conditions: int = 2) -> DataFrame:
     """For each month that follows another with facts, the few slices that best explain its change in profit.
 
-    A slice fixes up to ``max_conditions`` attributes, as in ``category=Garden & discount=30%+``. It
-    explains well if it moved the way the total did, and by more than its share of the lines would
-    suggest; ``excess_change`` is that surplus. Slices are chosen one after another, each from the lines
-    that the earlier ones leave, so their changes can be added up and none restates another.
+    A slice fixes up to ``max_conditions`` attributes, as in ``category=Garden & discount=30%+``. Part of a
+    change, ``volume_change``, is just the whole business having more or fewer lines, as in any season. A
+    slice explains well if it moved the way the total did, and by more than that volume and its share of
+    the lines would suggest; ``excess_change`` is the surplus. Slices are chosen one after another, each
+    from the lines that the earlier ones leave, so their changes can be added up and none restates another.
     """
     cells = materialize(_compared_cells(star), "profit-cells")
     slices = [
@@ -45,6 +46,7 @@ def explain_changes(star: Tables, explanations: int = 3, max_conditions: int = 2
         "profit",
         "profit_change",
         "total_change",
+        F.col("volume_change").cast(TOTAL),
         (F.col("profit_change").cast("double") / F.col("total_change")).alias("share_of_change"),
         (F.col("lines") / F.col("total_lines")).alias("share_of_lines"),
         "excess_change",
@@ -73,20 +75,24 @@ def _compared_cells(star: Tables) -> DataFrame:
     )
     # A month has one row per combination of attributes, whatever its number of lines.
     whole_month = Window.partitionBy("month")
+    total_lines, prior_lines = (F.sum(name).over(whole_month) for name in ("lines", "prior_lines"))
+    growth = (total_lines - prior_lines) / prior_lines - 1
     totals = {
-        "total_lines": F.sum("lines").over(whole_month),
-        "prior_lines": F.sum("prior_lines").over(whole_month),
+        "total_lines": total_lines,
+        "growth": growth,
+        "volume_change": F.sum("prior_profit").over(whole_month) * growth,
         "total_change": F.sum(F.col("profit") - F.col("prior_profit")).over(whole_month).cast(TOTAL),
     }
-    return cells.withColumns(totals).where("prior_lines < total_lines AND total_change != 0")
+    return cells.withColumns(totals).where("growth > -1 AND total_change != 0")
 
 
 def _best_slices(cells: DataFrame, slices: Column) -> DataFrame:
     """Each month's slice with the greatest excess in the direction of the total change, if it has one."""
-    expected_change = F.col("total_change").cast("double") * F.col("lines") / F.col("total_lines")
+    beyond_volume = F.col("total_change") - F.col("volume_change")
+    expected_change = F.col("prior_profit") * F.col("growth") + beyond_volume * F.col("lines") / F.col("total_lines")
     scored = (
         cells.withColumn("slice", F.explode(slices))
-        .groupBy("month", "total_lines", "total_change", "slice")
+        .groupBy("month", "total_lines", "growth", "volume_change", "total_change", "slice")
         .agg(F.sum("lines").alias("lines"), *(total_or_zero(name).alias(name) for name in ("prior_profit", "profit")))
         .withColumn("profit_change", (F.col("profit") - F.col("prior_profit")).cast(TOTAL))
         .withColumn("excess_change", (F.col("profit_change") - expected_change).cast(TOTAL))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable
 
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.stored_table import StoredTable
@@ -11,7 +10,7 @@ from tillhouse.sources.stored_table import StoredTable
 DEFAULT_NAMESPACE = "retail"
 
 
-def publish_views(snapshot: Snapshot, namespace: str = DEFAULT_NAMESPACE, names: Iterable[str] | None = None) -> None:
+def publish_views(snapshot: Snapshot, namespace: str = DEFAULT_NAMESPACE) -> None:
     """Create a database, if absent, with a view of each Parquet table, as in ``retail.fact_sales``.
 
     The views keep showing this snapshot until they are published again. They last as long as the session's
@@ -21,8 +20,7 @@ def publish_views(snapshot: Snapshot, namespace: str = DEFAULT_NAMESPACE, names:
     snapshot.spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)} LOCATION {{folder}}", folder=f"{snapshot.root}/_catalog"
     )
-    for name in snapshot.tables if names is None else names:
-        table = snapshot.tables[name]
+    for name, table in snapshot.tables.items():
         if table.file_format == "parquet":
             snapshot.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{_quoted(name)} AS {_select(table)}")
 
