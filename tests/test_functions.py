@@ -72,7 +72,8 @@ def test_whole_numbers_are_exact_over_all_64_bits(check):
 
 
 def test_fractions_are_told_from_whole_numbers_of_any_size(check):
-    fractional, whole = ["2.5", "1e-999", "9" * 50 + ".5", "15e-1"], ["1e999", "1.5e1", "0e-5", "100e-2", "9" * 50]
+    fractional = ["2.5", "-.5", "1e-999", "9" * 50 + ".5", "+15E-1"]
+    whole = ["1e999", "-1.5E+1", "-0e-5", "100e-2", "9" * 50]
     check(is_fractional(F.col(VALUE)), dict.fromkeys(fractional, True) | dict.fromkeys(whole, False))
 
 

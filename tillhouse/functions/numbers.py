@@ -14,7 +14,6 @@ from pyspark.sql.types import DecimalType
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_DECIMAL_PARTS = r"\A[+-]?([0-9]*)\.?([0-9]*)[eE]?(.*)"
 
 
 def integer_text(text: Column) -> Column:
@@ -46,10 +45,11 @@ def to_double(number: Column) -> Column:
 
 def is_fractional(number: Column) -> Column:
     """Whether a digit other than 0 stays behind the point once the exponent has moved it."""
-    whole, fraction, exponent = (F.regexp_extract(number, _DECIMAL_PARTS, part) for part in (1, 2, 3))
-    last_nonzero = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
-    point = F.length(whole) + F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
-    return number.rlike("[.eE]") & (last_nonzero > F.greatest(point, F.lit(0)))
+    mantissa = F.substring_index(F.lower(number), "e", 1)
+    exponent = F.when(mantissa == number, 0).otherwise(F.substring_index(F.lower(number), "e", -1).try_cast("double"))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    last_nonzero = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0+-")))
+    return last_nonzero > F.greatest(point, F.lit(0))
 
 
 def to_whole_number(number: Column) -> Column:

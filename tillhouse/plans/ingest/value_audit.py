@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_date
-from tillhouse.functions.numbers import is_fractional
+from tillhouse.functions.numbers import amount_text, is_fractional, number_text, to_decimal, to_whole_number
 from tillhouse.functions.text import missing_as_null, trim_white_space
-from tillhouse.plans.ingest.cleaning import readable_number, staging_number
-from tillhouse.schemas import AMOUNTS, DATES, MEASURES, RAW_LINES
+from tillhouse.schemas import AMOUNTS, DATES, FRACTION, MEASURES, MONEY, RAW_LINES
 from tillhouse.sources.tables import read_table
 
 TYPED_FIELDS = ("row_id", *DATES, *MEASURES)
@@ -18,30 +17,30 @@ VERDICTS = ("missing", "unreadable", "fractional", "overflowing", "valid")
 
 def count_verdicts(records: DataFrame) -> DataFrame:
     """Per file and typed field, the number of values under each verdict. Every record counts once."""
-    trimmed = records.select("source_file", *(trim_white_space(field).alias(field) for field in TYPED_FIELDS))
-    readable = trimmed.withColumns(
-        {
-            **{f"{field}_missing": missing_as_null(F.col(field)).isNull() for field in TYPED_FIELDS},
-            **{f: parse_date(F.col(f)) if f in DATES else readable_number(f) for f in TYPED_FIELDS},
-        }
-    )
-    # Most records are valid throughout, so they collapse to a few combinations before the unpivot.
-    combinations = readable.groupBy("source_file", *(_verdict(field).alias(field) for field in TYPED_FIELDS)).count()
-    per_field = combinations.unpivot(["source_file", "count"], list(TYPED_FIELDS), "field", "verdict")
-    return per_field.groupBy("source_file", "field").agg(
-        *(F.sum(F.when(F.col("verdict") == name, F.col("count")).otherwise(0)).alias(name) for name in VERDICTS)
-    )
+    field, text = F.col("field"), F.col("text")
+    values = records.unpivot("source_file", list(TYPED_FIELDS), "field", "text")
+    number = F.when(field.isin(*AMOUNTS), amount_text(text)).when(~field.isin(*DATES), number_text(text))
+    judged = values.withColumn("text", trim_white_space(text)).withColumn("number", number)
+    counts = judged.withColumn("verdict", _verdict()).groupBy("source_file", "field").pivot("verdict", VERDICTS).count()
+    return counts.fillna(0)
 
 
-def _verdict(field: str) -> Column:
+def _verdict() -> Column:
+    field, text, number = F.col("field"), F.col("text"), F.col("number")
     missing, unreadable, fractional, overflowing, valid = VERDICTS
-    verdict = F.when(F.col(f"{field}_missing"), missing).when(F.isnull(field), unreadable)
-    if field in DATES:
-        return verdict.otherwise(valid)
-    verdict = verdict.when(staging_number(field).isNotNull(), valid)
-    if field not in AMOUNTS:
-        verdict = verdict.when(is_fractional(F.col(field)), fractional)
-    return verdict.otherwise(overflowing)
+    whole = to_whole_number(number)
+    fits = F.when(field == "row_id", whole.isNotNull()).when(field == "quantity", whole.try_cast("int").isNotNull())
+    for amount_type in (MONEY, FRACTION):
+        names = [name for name in AMOUNTS if AMOUNTS[name] == amount_type]
+        fits = fits.when(field.isin(names), to_decimal(number, amount_type).isNotNull())
+    return (
+        F.when(missing_as_null(text).isNull(), missing)
+        .when(field.isin(*DATES) & parse_date(text).isNotNull(), valid)
+        .when(number.isNull(), unreadable)
+        .when(fits, valid)
+        .when(~field.isin(*AMOUNTS) & is_fractional(number), fractional)
+        .otherwise(overflowing)
+    )
 
 
 def audit_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:

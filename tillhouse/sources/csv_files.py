@@ -81,8 +81,8 @@ def with_fields(records: DataFrame, width: int) -> DataFrame:
     absent = width - F.col("field_count")
     padded = F.when(absent >= 0, F.concat("text", F.repeat(F.lit(","), absent)))
     return (
-        records.withColumn("bare", F.regexp_replace("text", f"(?<![^,]){_QUOTED}", ""))
-        .withColumn("field_count", commas + 1)
+        records.withColumn("bare", F.regexp_replace(F.concat(F.lit(","), "text"), f",{_QUOTED}", ","))
+        .withColumn("field_count", commas)
         .withColumn("parsed", F.from_csv(padded, ", ".join(f"{name} string" for name in names), {"escape": '"'}))
         .withColumn("fields", F.array("parsed.*"))
         .drop("bare", "parsed")
@@ -95,8 +95,8 @@ def from_archive(archive: DataFrame) -> CsvFiles:
     The records are dealt out anew, so that the work on their fields does not follow the file sizes.
     """
     header = F.nullif(F.regexp_extract("content", f"{_BEFORE_HEADER}({_RECORD})", 1), F.lit(""))
-    body = F.regexp_replace("content", f"{_BEFORE_HEADER}(?:{_RECORD})?", "")
-    records = _cut_into_records(archive.select("file_name", F.lit(1).alias("line_no"), body.alias("piece")))
+    contents = archive.selectExpr("file_name", "0 AS line_no", "content AS piece")
+    records = _cut_into_records(contents, f"{_BEFORE_HEADER}(?:{_RECORD})?|{_RECORD}").where("line_no > 0")
     headers = archive.select("file_name", header.alias("text"))
     return CsvFiles(headers, records.hint("rebalance", "file_name", "line_no"))
 
@@ -134,9 +134,9 @@ def _is_blank(text: Column) -> Column:
     return text.rlike(rf"\A{_BLANK}\z")
 
 
-def _cut_into_records(pieces: DataFrame) -> DataFrame:
+def _cut_into_records(pieces: DataFrame, pattern: str = _RECORD) -> DataFrame:
     """The records in each ``piece`` of a file, numbered on from the piece's ``line_no``."""
-    records = F.posexplode(F.regexp_extract_all("piece", F.lit(_RECORD), 0)).alias("index", "text")
+    records = F.posexplode(F.regexp_extract_all("piece", F.lit(pattern), 0)).alias("index", "text")
     line_no = F.col("line_no").cast("bigint") + F.col("index")
     return pieces.select("file_name", "line_no", records).select("file_name", line_no.alias("line_no"), "text")
 
