@@ -1,10 +1,12 @@
 """Properties of the query plans that small tables would never reveal through their running time."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import in_months
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordered import number_stored_rows
 from tillhouse.operators.repeats import keep_first, mark_repeats
@@ -45,6 +47,12 @@ def test_a_kpi_reads_three_fact_columns_once_and_sorts_no_more_than_its_top(spar
     assert ("TakeOrderedAndProject" in plan) == bool(kpi.top)
 
 
+def test_a_filter_on_months_reaches_the_files(spark, data_dir, plan_of):
+    spring = read_table(spark, data_dir, FACTS).where(in_months("order_date", [date(2020, 5, 1), date(2020, 3, 1)]))
+    (pushed,) = re.findall("PushedFilters: (.*)", plan_of(spring, "formatted"))
+    assert "GreaterThanOrEqual(order_date,2020-03-01)" in pushed and "LessThanOrEqual(order_date,2020-05-31)" in pushed
+
+
 def test_numbering_a_stored_table_does_not_shuffle_it(spark, data_dir, plan_of):
     plan = plan_of(number_stored_rows(read_table(spark, data_dir, STAGING), "sales_key"))
     assert not re.search(r"\b(Exchange|Sort)\b", plan)

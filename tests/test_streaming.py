@@ -5,7 +5,7 @@ import pytest
 from tests.support.builders import line, member, table, write_table, write_tables
 from tests.support.odd_tables import odd_tables
 from tests.support.plain_jobs import log_entry
-from tests.support.results import assert_same_rows, run_sql, tuples
+from tests.support.results import assert_same_rows, column, run_sql, tuples
 from tillhouse.schemas import FACTS, PROCESSED_FILES, PRODUCT, RAW_LINES, STAGING
 from tillhouse.sources.tables import open_tables
 from tillhouse.sources.warehouse import Transaction
@@ -110,3 +110,17 @@ def test_a_product_keeps_the_key_it_was_first_given(spark, deliver, warehouse):
         (6, "P-9", "Garden", "Rake"),
         (7, "P-2", "Garden", "Spade"),
     ]
+
+
+def test_streamed_products_take_the_greatest_of_their_stored_and_streamed_values(spark, all_rows_dir):
+    expected = run_sql(
+        all_rows_dir,
+        """
+        SELECT product_id, max(category) AS category, max(sub_category) AS sub_category,
+               max(product_name) AS product_name, count(product_key) = 0 AS is_new
+        FROM (FROM dim_product UNION ALL BY NAME FROM stg_orders) WHERE product_id IS NOT NULL GROUP BY product_id
+        """,
+    )
+    products = upserts.stream_merge_dim_product(spark, all_rows_dir)
+    assert_same_rows(products.drop(PRODUCT.key), expected)
+    assert column(products, PRODUCT.key) == list(range(1, len(expected) + 1))

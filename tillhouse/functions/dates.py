@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,14 +29,27 @@ def parse_date(text: Column, layout: str = EXPORT_LAYOUT) -> Column:
     return F.when(text.rlike(rf"\A{DATE_LAYOUTS[layout]}\z"), year_first.try_cast("date"))
 
 
-def month_of(date: Column | str = "order_date") -> Column:
+def month_of(day: Column | str = "order_date") -> Column:
     """The first day of the date's month."""
-    return F.trunc(date, "month")
+    return F.trunc(day, "month")
+
+
+def in_months(column: str, months: Collection[date | None]) -> Column:
+    """Whether a date lies in one of the months, given by their first days. None stands for a missing date.
+
+    The condition includes their overall range, which Parquet can use to skip the files of other months.
+    """
+    known = sorted(month for month in months if month)
+    is_wanted = F.isnull(column) & F.lit(None in months)
+    if known:
+        in_range = F.isnotnull(column) & F.col(column).between(known[0], F.last_day(F.lit(known[-1])))
+        is_wanted |= in_range & month_of(column).isin(known)
+    return is_wanted
 
 
-def month_number(date: Column | str) -> Column:
+def month_number(day: Column | str) -> Column:
     """A count of calendar months, so that differences and ranges of months are integer arithmetic."""
-    return F.year(date) * 12 + F.month(date)
+    return F.year(day) * 12 + F.month(day)
 
 
 def utc_day(timestamp: Column | str) -> Column:

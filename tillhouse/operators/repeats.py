@@ -26,19 +26,23 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def mark_repeats(rows: DataFrame, keys: Sequence[str], position: Column, original: str) -> DataFrame:
+def repeated_groups(rows: DataFrame, keys: Sequence[str], position: Column, original: str) -> DataFrame:
+    """The keys that several rows share, with nulls equal, and their least position as ``original``."""
+    groups = rows.groupBy(*keys).agg(F.min(position).alias(original), F.count("*").alias("_copies"))
+    return groups.where(F.col("_copies") > 1).drop("_copies")
+
+
+def mark_repeats(
+    rows: DataFrame, keys: Sequence[str], position: Column, original: str, groups: DataFrame | None = None
+) -> DataFrame:
     """Add the column ``original``: the least position in the row's group, null on the row that has it.
 
-    Null keys are equal. A window would gather each group in one task; instead the first positions are
-    aggregated from the keys alone, and only the groups that repeat are joined back.
+    A window would gather each group in one task. Instead the ``repeated_groups`` are aggregated from the
+    keys alone and joined back. Pass them as ``groups`` if they also cover rows that are stored elsewhere.
     """
-    repeated = (
-        rows.groupBy(*keys)
-        .agg(F.min(position).alias(original), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .drop("_copies")
-    )
-    marked = join_nulls_equal(rows, repeated, keys)
+    if groups is None:
+        groups = repeated_groups(rows, keys, position, original)
+    marked = join_nulls_equal(rows, groups, keys)
     return marked.withColumn(original, F.when(position != F.col(original), F.col(original)))
 
 

@@ -14,20 +14,24 @@ from tillhouse.sources.tables import Tables, open_tables
 
 AXES = ("order_year", "region", "category", "segment")
 
+# Orders that touch more cells than this hardly ever share a footprint, so each is given its own.
+LARGEST_SHARED_FOOTPRINT = 8
+
 
 def cube(star: Tables) -> DataFrame:
     """All 16 levels of subtotals. ``rolled_up`` has one bit per axis that is summed over, 8 for the first.
 
     A distinct count inside a cube would shuffle every order 16 times. But orders that touch the same set
     of cells count alike in every subtotal, so they are first reduced to one row per such footprint and
-    cell, and only these few rows are expanded. A footprint has at most as many cells as the cube's finest
-    level, however many lines its order has.
+    cell, and only these few rows are expanded. The windows see an order's cells, never its lines.
     """
     lines = with_attributes(star[FACTS].withColumn("order_year", F.year("order_date")), star, *AXES)
     order_cells = lines.groupBy("order_id", *AXES).agg(*line_totals())
-    footprint = F.array_sort(F.collect_list(F.struct(*AXES)).over(Window.partitionBy("order_id")))
+    whole_order, is_shared = Window.partitionBy("order_id"), F.col("cells") <= LARGEST_SHARED_FOOTPRINT
+    shared_cells = F.sort_array(F.collect_list(F.when(is_shared, F.struct(*AXES))).over(whole_order))
     footprint_cells = (
-        order_cells.withColumn("footprint", footprint)
+        order_cells.withColumn("cells", F.count("*").over(whole_order))
+        .withColumn("footprint", F.struct(shared_cells, F.when(~is_shared, F.col("order_id"))))
         .groupBy("footprint", *AXES)
         .agg(*combined_totals(), F.count("order_id").alias("orders"))
     )

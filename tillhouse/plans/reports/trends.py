@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_number, month_of
+from tillhouse.functions.dates import in_months, month_number, month_of
 from tillhouse.functions.measures import line_totals, profit_margin, total_or_zero
-from tillhouse.operators.joins import with_attributes
+from tillhouse.operators.joins import in_range_of, with_attributes
 from tillhouse.schemas import FACTS, STAGING, TOTAL
 from tillhouse.sources.tables import Tables, open_tables
 from tillhouse.sources.warehouse import Transaction, scratch_warehouse
@@ -36,18 +36,14 @@ def update_monthly_totals(transaction: Transaction, facts: DataFrame, staging: D
     """
     columns = ["row_id", "order_date", "sales", "profit"]
     facts, staging = facts.select(columns), staging.select(columns)
-    changed = staging.union(facts.join(staging, "row_id", "left_semi"))
-    months = changed.agg(F.collect_set(F.struct(month_of()))).first()[0]
-    months = [month for (month,) in months]
-    current = staging.union(facts.where(_in_months(month_of(), months)).join(staging, "row_id", "left_anti"))
-    transaction.replace_months(MONTHLY_TOTALS, months, monthly_totals(current))
+    superseded = facts.where(in_range_of(staging, "row_id")).join(staging, "row_id", "left_semi")
+    # One row per calendar month.
+    months = [month for (month,) in staging.union(superseded).select(month_of()).distinct().collect()]
+    remaining = facts.where(in_months("order_date", months)).join(staging, "row_id", "left_anti")
+    transaction.replace_months(MONTHLY_TOTALS, months, monthly_totals(staging.union(remaining)))
     return months
 
 
-def _in_months(month: Column, months: list[date | None]) -> Column:
-    return F.when(month.isNull(), None in months).otherwise(month.isin([m for m in months if m is not None]))
-
-
 def category_growth(star: Tables) -> DataFrame:
     """Each category's monthly sales beside those of the month and the year before, and the year to date."""
     dated = star[FACTS].where(F.isnotnull("order_date"))
@@ -105,7 +101,7 @@ def refresh_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         store_monthly_totals(transaction, tables[FACTS])
     with warehouse.transaction() as transaction:
         months = update_monthly_totals(transaction, tables[FACTS], tables[STAGING])
-    return warehouse[MONTHLY_TOTALS].withColumn("refreshed", _in_months(F.col("month"), months))
+    return warehouse[MONTHLY_TOTALS].withColumn("refreshed", in_months("month", months))
 
 
 def monthly_growth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,8 +57,8 @@ def read_csv_files(spark: SparkSession, path: str, encoding: str = UTF_8) -> Csv
     files = from_lines(file_lines(text, path, encoding))
     # An empty file has no line to show for itself, so the names come from the listing.
     prefix = _name_prefix(spark, path)
-    names = [(path_of(file).removeprefix(prefix),) for file in text.inputFiles()]
-    listed = spark.createDataFrame(names, "file_name string")
+    names = pa.array([path_of(file).removeprefix(prefix) for file in text.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
     return CsvFiles(listed.join(files.headers, "file_name", "left"), files.records)
 
 
@@ -116,7 +117,9 @@ def file_lines(text: DataFrame, path: str, encoding: str = UTF_8) -> DataFrame:
 
 def from_lines(lines: DataFrame) -> CsvFiles:
     """Assemble ``file_lines`` into headers and records, without bringing any file into one task."""
-    pieces = materialize(_join_quoted_lines(_number_lines(lines)), "csv-records")
+    numbered = materialize(_number_lines(lines), "csv-lines")
+    joined = materialize(_join_spans(numbered.where("span IS NOT NULL")), "csv-spans")
+    pieces = numbered.where("span IS NULL").select(joined.columns).union(joined)
     is_header = (F.col("line_no") == 0) & ~_is_blank(F.col("text"))
     leading = _cut_into_records(pieces.where(F.col("line_no") == 0))
     return CsvFiles(
@@ -142,50 +145,47 @@ def _cut_into_records(pieces: DataFrame, pattern: str = _RECORD) -> DataFrame:
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Count, for each line, the earlier lines of its file that are not blank or that toggle the quoting.
+    """Each line as a ``piece`` with its ``position`` in the file, and a ``line_no`` that skips blank lines.
 
-    Each split of a file is counted on its own and then shifted by the totals of the splits before it.
+    A line with an odd number of quotes opens or closes a quoted line break. The lines from one such line
+    to the next share a ``span``, which is null for all others. Each split of a file is counted on its own
+    and then shifted by the totals of the splits before it.
     """
-    line = F.col("line")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    marks = {"position": F.lit(1), "line_no": (~_is_blank(line)).cast("int"), "toggles": quotes % 2}
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    marks = {"lines": F.lit(1), "filled": (~_is_blank(F.col("line"))).cast("int"), "toggles": quotes % 2}
     marked = lines.withColumns(marks)
 
     earlier_splits = Window.partitionBy("file_name").orderBy("split")
-    shifts = (
-        marked.groupBy("file_name", "split")
-        .agg(*(F.sum(mark).alias(mark) for mark in marks))
-        .withColumns({f"{mark}_shift": F.sum(mark).over(earlier_splits) - F.col(mark) for mark in marks})
-        .drop(*marks)
+    split_totals = marked.groupBy("file_name", "split").agg(*(F.sum(mark).alias(mark) for mark in marks))
+    shifts = split_totals.select(
+        "file_name", "split", *((F.sum(m).over(earlier_splits) - F.col(m)).alias(f"{m}_shift") for m in marks)
     )
-    earlier_lines = Window.partitionBy("file_name", "split").orderBy("read_order")
-    counts = {mark: F.col(f"{mark}_shift") + F.sum(mark).over(earlier_lines) - F.col(mark) for mark in marks}
-    return (
-        marked.withColumn("read_order", F.monotonically_increasing_id())
-        .join(shifts, ["file_name", "split"])
-        .withColumns({"is_toggle": F.col("toggles") == 1, **counts})
+
+    def before(mark: str) -> Column:
+        so_far = Window.partitionBy("file_name", "split").orderBy("read_order")
+        return F.col(f"{mark}_shift") + F.sum(mark).over(so_far) - F.col(mark)
+
+    in_quotes = (F.col("toggles") == 1) | (before("toggles") % 2 == 1)
+    shifted = marked.withColumn("read_order", F.monotonically_increasing_id()).join(shifts, ["file_name", "split"])
+    return shifted.select(
+        "file_name",
+        before("filled").alias("line_no"),
+        before("lines").alias("position"),
+        F.when(in_quotes, F.shiftright(before("toggles"), 1)).alias("span"),
+        F.col("line").alias("piece"),
     )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join each line that opens a quote with those up to the one that closes it; others pass through."""
-    in_quotes = F.col("is_toggle") | (F.col("toggles") % 2 == 1)
-    quoted = lines.where(in_quotes).withColumn("span", F.shiftright("toggles", 1))
-    spans = quoted.groupBy("file_name", "span").agg(
-        (F.sum(F.octet_length("line") + 1) <= LONGEST_QUOTED_RECORD).alias("is_record")
-    )
-    quoted = join_summary(quoted, spans, ["file_name", "span"])
-    in_order = F.array_sort(F.collect_list(F.struct("position", "line")))
+def _join_spans(quoted: DataFrame) -> DataFrame:
+    """Join the lines of each span into one piece, unless they are too long to be a record."""
+    span = ["file_name", "span"]
+    is_record = (F.sum(F.octet_length("piece") + 1) <= LONGEST_QUOTED_RECORD).alias("is_record")
+    sized = join_summary(quoted, quoted.groupBy(span).agg(is_record), span)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "piece")))
     joined = (
-        quoted.where("is_record")
-        .groupBy("file_name", "span")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("piece"))
+        sized.where("is_record")
+        .groupBy(span)
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["piece"], "\n").alias("piece"))
         .drop("span")
     )
-    alone = ["file_name", "line_no", F.col("line").alias("piece")]
-    return (
-        lines.where(~in_quotes)
-        .select(alone)
-        .unionByName(quoted.where("NOT is_record").select(alone))
-        .unionByName(joined)
-    )
+    return joined.union(sized.where("NOT is_record").select(joined.columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import in_range_of
+from tillhouse.operators.repeats import repeated_groups
 from tillhouse.plans.ingest.cleaning import DUPLICATE, QUARANTINE_SCHEMA, judge_for_staging, lost_lines, with_row_id
 from tillhouse.plans.ingest.load import judge_files, loadable_lines, type_records
 from tillhouse.plans.ingest.raw_input import LINEAGE, from_split_records
@@ -37,34 +39,33 @@ def maintain_staging(records: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
 def _stage_batch(transaction: Transaction, batch: DataFrame) -> None:
     """Judge a batch against the row ids that earlier batches have brought, and add it to the two tables."""
-    raw, held = from_split_records(batch), None
+    outputs = {LIVE_STAGING: LIVE_STAGING_SCHEMA, LIVE_QUARANTINE: QUARANTINE_SCHEMA}
+    raw, repeated_ids = from_split_records(batch), None
     if LIVE_STAGING in transaction:
-        arrivals = with_row_id(raw.records).groupBy("id").agg(F.min("line_no").alias("first_arrival"))
-        arrivals = materialize(arrivals, "arrivals")
-        holders = _holders(transaction).selectExpr("row_id AS id", "line_no")
-        contested = holders.where(in_range_of(arrivals, "id")).join(arrivals, "id")
-        is_overtaken = F.col("first_arrival") < F.col("line_no")
-        contested, overtaken = materialize_counting(contested, "contested-ids", is_overtaken)
-        if overtaken:
-            _demote(transaction, contested.where(is_overtaken).select("line_no"))
-        held = contested.where(~is_overtaken).select("id")
-    judged = judge_for_staging(raw, taken_ids=held).withColumn("loaded_at", transaction.load_time)
-    destination = F.when(F.isnull("reason"), LIVE_STAGING).otherwise(LIVE_QUARANTINE)
-    transaction.split(judged, destination, {LIVE_STAGING: LIVE_STAGING_SCHEMA, LIVE_QUARANTINE: QUARANTINE_SCHEMA})
+        arrivals = materialize(with_row_id(raw.records).select("id", "line_no"), "arrivals")
+        holders = _holders(transaction).withColumn("id", F.col("row_id")).where(in_range_of(arrivals, "id"))
+        claims = arrivals.union(holders.select(arrivals.columns))
+        repeated_ids = materialize(repeated_groups(claims, ["id"], raw.position, "original"), "repeated-ids")
+        _demote(transaction, holders.join(repeated_ids, "id").where("original < line_no"))
+    judged = judge_for_staging(raw, repeated_ids=repeated_ids).withColumn("loaded_at", transaction.load_time)
+    transaction.split(judged, F.when(F.isnull("reason"), LIVE_STAGING).otherwise(LIVE_QUARANTINE), outputs)
 
 
 def _holders(transaction: Transaction) -> DataFrame:
     """The first record so far of each row id, staged or rejected. Staged values stand in for raw fields."""
     staged = transaction[LIVE_STAGING].select(*LINEAGE, "row_id", F.struct(*FIELDS).cast(RAW_FIELDS).alias("raw"))
-    return staged.unionByName(lost_lines(transaction[LIVE_QUARANTINE]).select(staged.columns))
+    return staged.union(lost_lines(transaction[LIVE_QUARANTINE]).select(staged.columns))
 
 
-def _demote(transaction: Transaction, positions: DataFrame) -> None:
+def _demote(transaction: Transaction, overtaken: DataFrame) -> None:
     """Make duplicates of the records that held a row id until an earlier record arrived."""
-    duplicates = _holders(transaction).join(positions, "line_no", "left_semi").withColumn("reason", F.lit(DUPLICATE))
-    transaction.merge(LIVE_STAGING, outdated=positions)
-    transaction.merge(LIVE_QUARANTINE, outdated=positions)
-    transaction.append(LIVE_QUARANTINE, duplicates)
+    positions, count = materialize_counting(overtaken.select("line_no"), "overtaken")
+    if not count:
+        return
+    records = _holders(transaction).where(in_range_of(positions, "line_no")).join(positions, "line_no", "left_semi")
+    removals = (partial(transaction.merge, table, positions) for table in (LIVE_STAGING, LIVE_QUARANTINE))
+    run_together(transaction.spark, removals)
+    transaction.append(LIVE_QUARANTINE, records.withColumn("reason", F.lit(DUPLICATE)))
 
 
 def load_archived_files(archive: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
