@@ -10,6 +10,9 @@ from tillhouse.functions.dates import in_months
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordered import number_stored_rows
 from tillhouse.operators.repeats import keep_first, mark_repeats
+from tillhouse.plans.ingest.date_formats import parse_dates_inferred_format
+from tillhouse.plans.ingest.extract import extract_run_summary
+from tillhouse.plans.ingest.value_audit import audit_raw_values
 from tillhouse.plans.reports import kpis
 from tillhouse.schemas import FACTS, STAGING
 from tillhouse.sources.tables import open_tables, read_table
@@ -53,6 +56,13 @@ def test_a_filter_on_months_reaches_the_files(spark, data_dir, plan_of):
     assert "GreaterThanOrEqual(order_date,2020-03-01)" in pushed and "LessThanOrEqual(order_date,2020-05-31)" in pushed
 
 
+@pytest.mark.parametrize("query", [audit_raw_values, extract_run_summary, parse_dates_inferred_format])
+def test_parsing_queries_generate_methods_that_hotspot_will_compile(spark, data_dir, plan_of, configure, query):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, data_dir), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_numbering_a_stored_table_does_not_shuffle_it(spark, data_dir, plan_of):
     plan = plan_of(number_stored_rows(read_table(spark, data_dir, STAGING), "sales_key"))
     assert not re.search(r"\b(Exchange|Sort)\b", plan)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_nulls_equal
+from tillhouse.sources.scratch import materialize
 
 
 def top_per_group(
@@ -27,9 +28,12 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def repeated_groups(rows: DataFrame, keys: Sequence[str], position: Column, original: str) -> DataFrame:
-    """The keys that several rows share, with nulls equal, and their least position as ``original``."""
+    """The keys that several rows share, with nulls equal, and their least position as ``original``.
+
+    They are stored, so that Spark knows if they are few enough to join without shuffling the rows.
+    """
     groups = rows.groupBy(*keys).agg(F.min(position).alias(original), F.count("*").alias("_copies"))
-    return groups.where(F.col("_copies") > 1).drop("_copies")
+    return materialize(groups.where(F.col("_copies") > 1).drop("_copies"), "repeated-groups")
 
 
 def mark_repeats(

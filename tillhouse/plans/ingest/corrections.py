@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.differences import differing_fields
-from tillhouse.operators.joins import join_summary
+from tillhouse.operators.repeats import repeated_groups
 from tillhouse.plans.ingest.cleaning import DUPLICATE, judge_for_extract, with_row_id
 from tillhouse.plans.ingest.raw_input import LINEAGE, RawInput, from_split_records
 from tillhouse.schemas import FIELDS, RAW_LINES
@@ -23,9 +23,9 @@ def discarded_corrections(raw: RawInput) -> DataFrame:
     Only the records of repeated row ids are cleaned.
     """
     records = with_row_id(raw.records)
-    repeated_ids = records.groupBy("id").count().where("count > 1").select("id")
-    contested = materialize(join_summary(records, repeated_ids, ["id"], "left_semi"), "contested-records")
-    judged = judge_for_extract(replace(raw, records=contested))
+    repeated_ids = repeated_groups(records, ["id"], raw.position, "original")
+    contested = replace(raw, records=records.join(repeated_ids, "id", "left_semi"))
+    judged = judge_for_extract(contested, repeated_ids=repeated_ids)
     versions = materialize(judged.select(*LINEAGE, "row_id", "reason", F.struct(*FIELDS).alias("sent")), "versions")
 
     is_repeat = F.col("reason").eqNullSafe(DUPLICATE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.numbers import amount_text, is_fractional, number_text, to_decimal, to_whole_number
 from tillhouse.functions.text import missing_as_null, trim_white_space
-from tillhouse.schemas import AMOUNTS, DATES, FRACTION, MEASURES, MONEY, RAW_LINES
+from tillhouse.schemas import AMOUNTS, DATES, MEASURES, RAW_LINES
 from tillhouse.sources.tables import read_table
 
 TYPED_FIELDS = ("row_id", *DATES, *MEASURES)
@@ -26,13 +26,13 @@ def count_verdicts(records: DataFrame) -> DataFrame:
 
 
 def _verdict() -> Column:
+    """The verdict on a ``field`` whose trimmed ``text`` spells ``number``, if any."""
     field, text, number = F.col("field"), F.col("text"), F.col("number")
     missing, unreadable, fractional, overflowing, valid = VERDICTS
     whole = to_whole_number(number)
     fits = F.when(field == "row_id", whole.isNotNull()).when(field == "quantity", whole.try_cast("int").isNotNull())
-    for amount_type in (MONEY, FRACTION):
-        names = [name for name in AMOUNTS if AMOUNTS[name] == amount_type]
-        fits = fits.when(field.isin(names), to_decimal(number, amount_type).isNotNull())
+    for name, amount_type in AMOUNTS.items():
+        fits = fits.when(field == name, to_decimal(number, amount_type).isNotNull())
     return (
         F.when(missing_as_null(text).isNull(), missing)
         .when(field.isin(*DATES) & parse_date(text).isNotNull(), valid)

@@ -10,6 +10,7 @@ from tillhouse.operators.ordered import look_back
 from tillhouse.operators.repeats import later_copies
 from tillhouse.plans.model.dimensions import descriptions
 from tillhouse.schemas import FACTS, PRODUCT, STAGING
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_table
 
 # Lines that agree in these are taken for the same booking.
@@ -62,7 +63,7 @@ def price_outliers(facts: DataFrame, factor: float = 3, least_lines: int = 5) ->
         .select("product_key", F.col("unit_price").alias("median_price"))
     )
     price, median = F.col("unit_price"), F.col("median_price")
-    compared = join_summary(priced, medians, ["product_key"], "inner")
+    compared = priced.join(materialize(medians, "median-prices"), "product_key")
     return compared.where(~price.between(median / factor, median * factor)).select(*priced.columns, median)
 
 

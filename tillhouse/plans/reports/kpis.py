@@ -51,19 +51,56 @@ class Kpi:
         return groups.orderBy(self.order).limit(self.top) if self.top else groups
 
 
-_SALES_FIRST = ("total_sales", "total_profit")
-_PROFIT_FIRST = ("total_profit", "total_sales")
-
-MONTHLY_TREND = Kpi("month", "kpi_monthly_trend", "month", ("month",), (*_SALES_FIRST, "profit_margin"))
-REGIONS = Kpi("region", "kpi_region", "geo_key", ("region",), _SALES_FIRST)
-TOP_PRODUCTS = Kpi("top_products", "kpi_top_products", "product_key", ("product_name",), _PROFIT_FIRST, top=10)
-CATEGORIES = Kpi("category", "kpi_category", "product_key", ("category", "sub_category"), _SALES_FIRST)
+MONTHLY_TREND = Kpi(
+    name="month",
+    table="kpi_monthly_trend",
+    grain="month",
+    labels=("month",),
+    measures=("total_sales", "total_profit", "profit_margin"),
+)
+REGIONS = Kpi(
+    name="region",
+    table="kpi_region",
+    grain="geo_key",
+    labels=("region",),
+    measures=("total_sales", "total_profit"),
+)
+TOP_PRODUCTS = Kpi(
+    name="top_products",
+    table="kpi_top_products",
+    grain="product_key",
+    labels=("product_name",),
+    measures=("total_profit", "total_sales"),
+    top=10,
+)
+CATEGORIES = Kpi(
+    name="category",
+    table="kpi_category",
+    grain="product_key",
+    labels=("category", "sub_category"),
+    measures=("total_sales", "total_profit"),
+)
 DISCOUNT_IMPACT = Kpi(
-    "discount", "kpi_discount_impact", "discount_bucket", ("discount_bucket",), (*TOTALS, "profit_margin")
+    name="discount",
+    table="kpi_discount_impact",
+    grain="discount_bucket",
+    labels=("discount_bucket",),
+    measures=("line_items", "total_sales", "total_profit", "profit_margin"),
+)
+SHIP_MODES = Kpi(
+    name="ship_mode",
+    table="kpi_ship_mode",
+    grain="ship_mode_key",
+    labels=("ship_mode",),
+    measures=("line_items", "total_sales", "total_profit"),
 )
-SHIP_MODES = Kpi("ship_mode", "kpi_ship_mode", "ship_mode_key", ("ship_mode",), TOTALS)
 TOP_CUSTOMERS = Kpi(
-    "top_customers", "kpi_top_customers", "customer_key", ("customer_name", "segment"), _PROFIT_FIRST, top=10
+    name="top_customers",
+    table="kpi_top_customers",
+    grain="customer_key",
+    labels=("customer_name", "segment"),
+    measures=("total_profit", "total_sales"),
+    top=10,
 )
 KPIS = (MONTHLY_TREND, REGIONS, TOP_PRODUCTS, CATEGORIES, DISCOUNT_IMPACT, SHIP_MODES, TOP_CUSTOMERS)
 

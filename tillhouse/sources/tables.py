@@ -36,6 +36,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if they come from fewer files than that."""
+    """Deal rows out anew ahead of costly per-row work, if they come from too few files to occupy all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *unique_key) if len(rows.inputFiles()) < cores else rows
+    return rows.hint("rebalance", *unique_key) if len(rows.inputFiles()) < cores else rows

@@ -45,7 +45,7 @@ def _stage_batch(transaction: Transaction, batch: DataFrame) -> None:
         arrivals = materialize(with_row_id(raw.records).select("id", "line_no"), "arrivals")
         holders = _holders(transaction).withColumn("id", F.col("row_id")).where(in_range_of(arrivals, "id"))
         claims = arrivals.union(holders.select(arrivals.columns))
-        repeated_ids = materialize(repeated_groups(claims, ["id"], raw.position, "original"), "repeated-ids")
+        repeated_ids = repeated_groups(claims, ["id"], raw.position, "original")
         _demote(transaction, holders.join(repeated_ids, "id").where("original < line_no"))
     judged = judge_for_staging(raw, repeated_ids=repeated_ids).withColumn("loaded_at", transaction.load_time)
     transaction.split(judged, F.when(F.isnull("reason"), LIVE_STAGING).otherwise(LIVE_QUARANTINE), outputs)
