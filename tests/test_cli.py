@@ -11,7 +11,7 @@ from tillhouse.queries import named_queries
 from tillhouse.schemas import FACTS
 from tillhouse.streaming.ingest import LOADED_LINES
 
-pytestmark = pytest.mark.usefixtures("spark")
+pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("spark")]
 
 
 def test_extract_load_star_report_and_query(spark, warehouse, tmp_path, capsys):
@@ -53,6 +53,7 @@ def test_refusals_end_with_a_message_and_status_1(warehouse, tmp_path, capsys):
         (["refresh", str(tmp_path / "nowhere"), warehouse.root, "--date-layout", "infer"], "input not found"),
         (["star", warehouse.root], "has no table stg_orders"),
         (["query", "best_guess", warehouse.root], "there is no query"),
+        (["query", "kpi_region", warehouse.root], "does not exist"),
     ):
         assert main(arguments) == 1
         assert message in capsys.readouterr().err

@@ -6,6 +6,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import fact, member, star, table
@@ -18,6 +19,8 @@ from tillhouse.plans.learning.subcategories import infer_product_subcategory, pr
 from tillhouse.schemas import FACTS, PRODUCT
 from tillhouse.sources.tables import open_tables
 
+pytestmark = pytest.mark.slow
+
 CUT_OFF = date(2021, 1, 1)
 
 

@@ -15,6 +15,8 @@ from tillhouse.schemas import MARGIN, PROCESSED_FILES, RAW_FILES, STAGING
 from tillhouse.sources.tables import read_table
 from tillhouse.sql_files import SQL_FILES, load_sql
 
+pytestmark = pytest.mark.slow
+
 QUERIES = named_queries()
 TABLES = ("sample", "odd", "empty")
 

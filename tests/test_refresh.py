@@ -13,6 +13,8 @@ from tillhouse.plans.refresh import STAGES, refresh
 from tillhouse.plans.reports.kpis import KPIS, REGIONS
 from tillhouse.schemas import FACTS, RAW_LINES, STAGING, STAR_TABLES, WAREHOUSE_SCHEMAS
 
+pytestmark = pytest.mark.slow
+
 
 def test_a_second_refresh_leaves_the_same_rows(spark, warehouse, tmp_path):
     files = {

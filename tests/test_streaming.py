@@ -1,19 +1,26 @@
 """Streams give the result of the batch, whatever the order of arrival and wherever they were stopped."""
 
+import shutil
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.builders import line, member, table, write_table, write_tables
 from tests.support.odd_tables import odd_tables
 from tests.support.plain_jobs import log_entry
 from tests.support.results import assert_same_rows, column, run_sql, tuples
 from tillhouse.schemas import FACTS, PROCESSED_FILES, PRODUCT, RAW_LINES, STAGING
+from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.tables import open_tables
-from tillhouse.sources.warehouse import Transaction
+from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.sql_files import load_sql
 from tillhouse.streaming import ingest, totals, upserts
 from tillhouse.streaming.sink import catch_up
 from tillhouse.streaming.sources import arriving_rows
 
+pytestmark = pytest.mark.slow
+
 ROWS = odd_tables(seed=1)
 
 
@@ -37,7 +44,7 @@ def deliver(spark, warehouse, tmp_path, monkeypatch, configure):
         write_table(inbox / f"{len(list(inbox.glob('*')))}.parquet", name, rows)
         writer = job(arriving_rows(spark, str(inbox), name, files_per_batch=1), warehouse=warehouse)
         if dies:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
                 patch.setattr(Transaction, "commit", die)
                 catch_up(writer)
         catch_up(writer)
@@ -97,6 +104,23 @@ def test_files_are_loaded_once_even_if_they_are_sent_again(deliver, deliver_with
     assert dict(tuples(line_counts)) == {entry["file_name"]: entry["records"] for entry in loaded}
 
 
+def test_a_stream_that_has_lost_its_checkpoint_is_refused_instead_of_skipping_rows(spark, deliver, warehouse, tmp_path):
+    deliver(totals.maintain_monthly_trend, STAGING, [line(1)])
+    without_checkpoints = shutil.ignore_patterns("_streams")
+    restored = shutil.copytree(warehouse.root.removeprefix("file:"), tmp_path / "restored", ignore=without_checkpoints)
+    lines = arriving_rows(spark, str(tmp_path / "inbox"), STAGING, files_per_batch=1)
+    with pytest.raises(StreamingQueryException, match="is not the checkpoint"):
+        catch_up(totals.maintain_monthly_trend(lines, Warehouse(spark, str(restored))))
+
+
+def test_a_batch_leaves_nothing_behind_in_scratch_space(spark, deliver, warehouse):
+    scratch = Path(shared_folder(spark))
+    files = set(scratch.rglob("*.parquet"))
+    deliver(ingest.load_archived_files, PROCESSED_FILES, ROWS[PROCESSED_FILES][:3])
+    assert set(scratch.rglob("*.parquet")) == files
+    assert warehouse[ingest.LOAD_LOG].count() == 3
+
+
 def test_a_product_keeps_the_key_it_was_first_given(spark, deliver, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace(PRODUCT.table, table(spark, PRODUCT.table, [member(5)]))

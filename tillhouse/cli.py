@@ -10,6 +10,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import JobRefused, require_none
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (JobRefused, FileNotFoundError) as error:
+    except (JobRefused, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

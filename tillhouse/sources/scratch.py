@@ -10,6 +10,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +22,7 @@ from tillhouse.sources.storage import FreshFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folders: dict[SparkSession, FreshFolder] = {}
 _lock = threading.Lock()
 
 
@@ -37,14 +40,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in this application's scratch folder."""
-    with _lock:
-        parent = shared_folder(spark)
-        owner = (spark.sparkContext.applicationId, parent)
-        if owner not in _application_folders:
-            folder = FreshFolder(spark, parent, "tillhouse")
-            folder.discard_on_exit()
-            _application_folders[owner] = str(folder)
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folders.get(spark) or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this session puts into scratch space during the ``with`` block as soon as the block ends."""
+    folder = _block_folders[spark] = FreshFolder(spark, _application_folder(spark), "block")
+    try:
+        yield
+    finally:
+        del _block_folders[spark]
+        folder.discard()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -68,3 +75,14 @@ def materialize_measuring(rows: DataFrame, label: str, aggregate: Column) -> tup
 def materialize_counting(rows: DataFrame, label: str, where: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, and the number of all rows or of those that meet a condition."""
     return materialize_measuring(rows, label, F.count("*") if where is None else F.count_if(where))
+
+
+def _application_folder(spark: SparkSession) -> str:
+    with _lock:
+        parent = shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, parent)
+        if owner not in _application_folders:
+            folder = FreshFolder(spark, parent, "tillhouse")
+            folder.discard_on_exit()
+            _application_folders[owner] = str(folder)
+        return _application_folders[owner]

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.errors import JobRefused
+from tillhouse.sources.scratch import short_lived_scratch
 from tillhouse.sources.warehouse import Transaction, Warehouse
 
 
@@ -17,20 +19,25 @@ def commit_batches(
 
     The batch's number is committed together with its effects. If the job stops between that commit and
     Spark's own, Spark offers the batch again after the restart, and it is recognised and passed over.
+    Batch numbers only mean something within one checkpoint, so a stream that has lost its own is refused.
     """
-    note = f"stream:{name}"
+    note, checkpoint = f"stream:{name}", f"{warehouse.root}/_streams/{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        # A stream runs in a session of its own, and the transaction's settings have to apply to that one.
-        with Warehouse(batch.sparkSession, warehouse.root).transaction() as transaction:
-            if batch_id > transaction.notes.get(note, -1):
+        # A stream runs in a session of its own, to which the settings and the scratch space have to apply.
+        spark = batch.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with short_lived_scratch(spark), Warehouse(spark, warehouse.root).transaction() as transaction:
+            progress = transaction.notes.get(note, {"query_id": query_id, "batch_id": -1})
+            if progress["query_id"] != query_id:
+                raise JobRefused(f"{checkpoint} is not the checkpoint that {name} was loaded with")
+            if batch_id > progress["batch_id"]:
                 apply(transaction, batch)
-                transaction.notes[note] = batch_id
+                transaction.notes[note] = {"query_id": query_id, "batch_id": batch_id}
             else:
                 # A stateful stream saves its state only if the batch is evaluated.
                 batch.write.format("noop").mode("append").save()
 
-    checkpoint = f"{warehouse.root}/_streams/{name}"
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
 
 
