@@ -50,6 +50,11 @@ def test_a_kpi_reads_three_fact_columns_once_and_sorts_no_more_than_its_top(spar
     assert ("TakeOrderedAndProject" in plan) == bool(kpi.top)
 
 
+def test_the_run_summary_reads_neither_descriptions_nor_measures(spark, data_dir, plan_of):
+    scanned = " ".join(re.findall("ReadSchema: (.*)", plan_of(extract_run_summary(spark, data_dir), "formatted")))
+    assert "customer_id" in scanned and "product_name" not in scanned and "sales" not in scanned
+
+
 def test_a_filter_on_months_reaches_the_files(spark, data_dir, plan_of):
     spring = read_table(spark, data_dir, FACTS).where(in_months("order_date", [date(2020, 5, 1), date(2020, 3, 1)]))
     (pushed,) = re.findall("PushedFilters: (.*)", plan_of(spring, "formatted"))
