@@ -8,7 +8,6 @@ from tests.support.builders import archive, write_files, write_table
 from tests.support.plain_jobs import csv_rows
 from tests.support.results import tuples
 from tillhouse.schemas import RAW_FILES
-from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import read_csv_files, with_fields
 
 
@@ -19,7 +18,7 @@ def read(request, spark, tmp_path, configure):
     def read_contents(contents):
         if request.param == "archive":
             return read_csv_files(spark, write_table(tmp_path / "files.parquet", RAW_FILES, archive(contents)))
-        split_bytes = str(max(2000, sum(map(len, contents.values())) // 8))
+        split_bytes = str(max(200, sum(map(len, contents.values())) // 60))
         configure({"spark.sql.files.maxPartitionBytes": split_bytes})
         return read_csv_files(spark, write_files(tmp_path / "in box", contents))
 
@@ -41,14 +40,18 @@ def test_random_files_read_as_the_csv_module_reads_them(read):
 
     def field():
         text = "".join(rng.choices(pieces, k=rng.randrange(4)))
-        needs_quotes = any(character in text for character in ',"\r\n') or rng.random() < 0.2
+        # Quotes within a field are mostly left bare, as inch marks are.
+        needs_quotes = any(character in text for character in ",\r\n") or text.startswith('"') or rng.random() < 0.2
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     def content(newline):
         return newline.join(["h", *(",".join(field() for _ in range(rng.randint(1, 5))) for _ in range(500))])
 
     contents = {"unix.csv": content("\n") + "\n", "a+b 100%.csv": content("\r\n"), "below/ü.csv": content("\r\n")}
-    assert fields_by_file(read(contents), 5) == {name: csv_rows(text)[1:] for name, text in contents.items()}
+    files, expected = read(contents), {name: csv_rows(text)[1:] for name, text in contents.items()}
+    assert fields_by_file(files, 5) == expected
+    numbers = [(name, number + 1) for name in sorted(expected) for number in range(len(expected[name]))]
+    assert tuples(files.records, "file_name", "line_no") == numbers
 
 
 def test_every_file_has_a_header_row_even_if_it_is_blank(read):
@@ -61,17 +64,19 @@ def test_every_file_has_a_header_row_even_if_it_is_blank(read):
             "only": "a,b",
         }
     )
-    assert dict(tuples(files.headers)) == dict(blank=None, empty=None, late="a,b", marked='"a\nb",c', only="a,b")
+    headers = dict(tuples(files.headers, "file_name", "text"))
+    assert headers == dict(blank=None, empty=None, late="a,b", marked='"a\nb",c', only="a,b")
     assert tuples(files.records, "file_name", "text") == [("late", "1,2"), ("marked", "3,4")]
 
 
 def test_a_quote_inside_a_field_is_text_and_swallows_no_lines(read):
-    files = read({"nails": 'h\n1,5" nail\n2,plain\n3,7" nail\n4,"a,b"\n'})
-    assert fields_by_file(files, 2) == {"nails": [["1", '5" nail'], ["2", "plain"], ["3", '7" nail'], ["4", "a,b"]]}
+    files = read({"nails": 'h\n1,5" nail\n2,plain\n3,7" nail\n4,"a,b"\n5,9"\n6,"two\nlines"\n'})
+    names = ['5" nail', "plain", '7" nail', "a,b", '9"', "two\nlines"]
+    assert fields_by_file(files, 2) == {"nails": [[str(number), name] for number, name in enumerate(names, 1)]}
 
 
-def test_a_very_long_field_is_read_whole(read):
-    name = 'long "name",\n' * 20_000
+def test_a_field_of_17_megabytes_is_read_whole(read):
+    name = ('long "name",' * 70 + "\n") * 21_000
     files = read({"long": 'h\n1,"' + name.replace('"', '""') + '"\n'})
     assert fields_by_file(files, 2) == {"long": [["1", name]]}
 
@@ -81,10 +86,20 @@ def test_a_record_with_too_many_fields_is_counted_but_not_parsed(read):
     assert tuples(records, "field_count", "fields") == [(3, [None, None]), (30_001, [None, None])]
 
 
-def test_an_unclosed_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "LONGEST_QUOTED_RECORD", 100)
-    folder = write_files(tmp_path, {"open.csv": 'h\n0,"never closed\n' + "1,fine\n" * 50})
-    assert read_csv_files(spark, folder).records.where("text = '1,fine'").count() == 50
+def test_an_unclosed_quote_refuses_its_file_and_no_other(read):
+    files = read({"open": 'h\n0,fine\n1,"never closed\n' + "2,5 nails\n" * 500, "sound": 'h\n3,"a"\n'})
+    assert tuples(files.headers) == [("open", None, "open_quote"), ("sound", "h", None)]
+    assert tuples(files.records, "file_name") == [("sound",)]
+
+
+def test_garbled_and_hidden_files_are_refused_and_markers_ignored(spark, tmp_path):
+    names = ["a.csv", "_b.csv", "deep/.c.csv", "_old/d.csv", "_SUCCESS", "deep/_SUCCESS"]
+    folder = write_files(tmp_path / "in", {"old.csv": "h\nCafé\n", **dict.fromkeys(names, "h\n1\n")}, "latin-1")
+    files = read_csv_files(spark, folder)
+    hidden = dict.fromkeys(["_b.csv", "_old", "deep/.c.csv"], "hidden_name")
+    assert dict(tuples(files.headers, "file_name", "fault")) == {"a.csv": None, "old.csv": "bad_encoding", **hidden}
+    assert tuples(files.records) == [("a.csv", 1, "1")]
+    assert tuples(read_csv_files(spark, f"{folder}/_b.csv").headers) == [("_b.csv", None, "hidden_name")]
 
 
 def test_a_single_file_in_another_encoding(spark, tmp_path):

@@ -6,15 +6,38 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.builders import HEADINGS, archive, csv_text, line, raw_record, stage, table, write_files, write_table
-from tests.support.results import column, tuples
-from tillhouse.errors import MissingColumns, RuleViolation
+from tests.support.builders import (
+    HEADINGS,
+    archive,
+    csv_text,
+    line,
+    raw_record,
+    stage,
+    table,
+    write_files,
+    write_table,
+    write_tables,
+)
+from tests.support.odd_tables import odd_tables
+from tests.support.results import assert_same_rows, column, run_sql, tuples
+from tillhouse.errors import MissingColumns, RefusedFile, RuleViolation
 from tillhouse.plans.ingest.cleaning import QUARANTINE, REFUSED_FILES
+from tillhouse.plans.ingest.deliveries import DELIVERY_RUNS, deliver
 from tillhouse.plans.ingest.extract import PROCESSED, extract_orders, extract_uploads
-from tillhouse.plans.ingest.load import LOAD_LOG, LOAD_VIOLATIONS, BatchReport, load_batch, load_files
-from tillhouse.plans.ingest.raw_input import ExportFormat, from_split_records
+from tillhouse.plans.ingest.load import (
+    LOAD_LOG,
+    LOAD_QUARANTINE,
+    LOAD_VIOLATIONS,
+    BatchReport,
+    load_batch,
+    load_delivery,
+    load_files,
+)
+from tillhouse.plans.ingest.raw_input import ExportFormat, from_split_records, read_raw
 from tillhouse.plans.ingest.staging import fill_lineage, quarantine_records, replace_staging, upsert_staging
 from tillhouse.schemas import FIELDS, RAW_FILES, RAW_LINES, STAGING
+from tillhouse.sources.tables import table_path
+from tillhouse.sql_files import load_sql
 
 
 def export(spark, *records):
@@ -41,9 +64,9 @@ def test_an_extract_accounts_for_every_record_and_replaces_its_output(spark, war
     assert {text for file in files for text in file.read_text().splitlines()} == {
         ",".join(FIELDS),
         '7,O-1,2024-03-05,2024-03-07,Post,C-1,"Ada, Jr.",Home,Norland,Ashford,Eastmark,,East,'
-        "P-1,Garden,Tools,Spade,1234.567,1,0.0,2.0",
+        "P-1,Garden,Tools,Spade,1234.567,1,0,2.00",
         "5,O-1,,2024-03-07,Post,,Ada Birch,Home,Norland,Ashford,Eastmark,01234,East,"
-        "P-1,Garden,Tools,Spade,10.0,1,0.0,2.0",
+        "P-1,Garden,Tools,Spade,10.00,1,0,2.00",
     }
     assert counts == {
         **dict(raw_rows=5, non_data_rows=1, duplicate_rows=1, rejected_rows=1, rows_kept=2),
@@ -168,3 +191,69 @@ def test_a_batch_replaces_staging_only_if_all_of_it_is_sound(warehouse, tmp_path
     assert load_batch(warehouse, write_archive(tmp_path / "sound", sound)) == BatchReport(2, 0, 0, committed=True)
     assert column(warehouse[STAGING], "row_id") == [1, 2]
     assert warehouse[LOAD_VIOLATIONS].isEmpty()
+
+
+def test_one_very_wide_upload_does_no_harm(spark, warehouse, tmp_path):
+    extra = [f"note {number}" for number in range(25_000)]
+    uploads = {"a.csv": csv_text([raw_record(1)]), "b.csv": csv_text([raw_record(2)], extra + HEADINGS, [*extra, *FIELDS])}
+    extract_uploads(spark, write_archive(tmp_path, uploads), warehouse.root)
+    assert tuples(warehouse[PROCESSED], "row_id", "profit") == [(1, "2.00"), (2, "2.00")]
+
+
+@pytest.mark.parametrize("layout", ["M/D/Y", None])
+def test_times_of_day_and_other_missing_markers_are_read_only_on_request(spark, warehouse, tmp_path, layout):
+    dates = ["3/5/2024 14:30", "3/5/2024 2:30:00 PM", "3/5/2024 25:00"]
+    records = [raw_record(number, order_date=text, city=" N/A") for number, text in enumerate(dates)]
+    raw_path, day = write_table(tmp_path / "raw.parquet", RAW_LINES, records), date(2024, 3, 5)
+    extract_orders(spark, raw_path, warehouse.root, ExportFormat(layout))
+    assert set(tuples(warehouse[PROCESSED], "order_date", "city")) == {(None, "N/A")}
+    extract_orders(spark, raw_path, warehouse.root, ExportFormat(layout, time_of_day=True, missing_markers=("N/A",)))
+    assert tuples(warehouse[PROCESSED], "order_date", "city") == [(None, None), (day, None), (day, None)]
+
+
+def test_extract_and_load_stage_the_same_lines_as_staging_directly(spark, warehouse, tmp_path, as_on_a_cluster):
+    exact = [raw_record(10**9, sales="1.00499999999999999999"), raw_record(10**9 + 1, profit="1e999")]
+    tables = write_tables(tmp_path / "tables", {RAW_LINES: odd_tables()[RAW_LINES] + exact})
+    extracted = extract_orders(spark, table_path(tables, RAW_LINES), str(tmp_path / "processed"))
+    loaded = load_files(warehouse, str(tmp_path / "processed"))
+    expected = run_sql(tables, f"SELECT * EXCLUDE (source_file) FROM ({load_sql('stage_raw_orders')})")
+    assert_same_rows(warehouse[STAGING].select(*FIELDS), expected)
+    assert warehouse[LOAD_QUARANTINE].where("text IS NOT NULL").count() == extracted.rows_kept - loaded > 0
+    assert spark.read.parquet(f"{tmp_path}/processed/{QUARANTINE}/*").count() == extracted.rejected_rows > 0
+
+
+def test_uploads_extracted_one_by_one_load_under_their_own_names(spark, warehouse, tmp_path):
+    uploads = {"b.csv": csv_text([raw_record(1), raw_record(2)]), "a.csv": csv_text([raw_record(2)])}
+    extract_uploads(spark, write_archive(tmp_path, uploads), str(tmp_path / "processed"))
+    load_files(warehouse, str(tmp_path / "processed"))
+    assert tuples(warehouse[STAGING], "row_id", "source_file") == [(1, "b.csv"), (2, "a.csv")]
+    assert tuples(warehouse[LOAD_QUARANTINE], "row_id", "source_file", "fault") == [(2, "b.csv", "repeated_row_id")]
+
+
+def test_a_load_that_refuses_every_file_fails_and_keeps_staging(spark, warehouse, tmp_path):
+    stage(warehouse, [line(99)])
+    folder = write_files(tmp_path / "in", {"old.csv": csv_text([line(1, city="Café")])}, "latin-1")
+    with pytest.raises(RuleViolation, match="bad_encoding"):
+        load_files(warehouse, folder)
+    with pytest.raises(RefusedFile, match="bad_encoding"), warehouse.transaction() as transaction:
+        replace_staging(transaction, read_raw(spark, folder))
+    assert not load_batch(warehouse, folder).committed
+    assert column(warehouse[STAGING], "row_id") == [99]
+    assert tuples(warehouse[LOAD_LOG], "file_name", "status") == [("old.csv", "bad_encoding")]
+
+    load_files(warehouse, folder, "ISO-8859-1")
+    assert column(warehouse[STAGING], "city") == ["Café"]
+
+
+def test_every_delivery_is_logged_and_a_damaged_one_changes_nothing(warehouse, tmp_path):
+    sound, processed = csv_text([raw_record(1), raw_record(2, order_id=None)]), str(tmp_path / "processed")
+    assert deliver(warehouse, write_files(tmp_path / "monday", {"a.csv": sound}), processed) == 1
+    with pytest.raises(RefusedFile, match="_b.csv"):
+        deliver(warehouse, write_files(tmp_path / "tuesday", {"a.csv": sound, "_b.csv": sound}), processed)
+    with pytest.raises(FileNotFoundError):
+        deliver(warehouse, str(tmp_path / "nowhere"), processed)
+    with pytest.raises(RefusedFile, match="cut.csv: field_count"):
+        load_delivery(warehouse, write_archive(tmp_path, {"cut.csv": csv_text([line(5)]) + "6,O-1"}))
+    runs = tuples(warehouse[DELIVERY_RUNS], "run_no", "outcome", "staged_rows", "staged_sales")
+    assert runs == [(1, "loaded", 1, 10), (2, "hidden_name", 1, 10), (3, "failed", 1, 10)]
+    assert column(warehouse[STAGING], "row_id") == [1]

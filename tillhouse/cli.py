@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import JobRefused, require_none
 from tillhouse.functions.dates import DATE_LAYOUTS
+from tillhouse.plans.ingest.deliveries import deliver
 from tillhouse.plans.ingest.extract import extract_orders, extract_uploads
-from tillhouse.plans.ingest.load import LOAD_VIOLATIONS, load_batch, load_files
+from tillhouse.plans.ingest.load import LOAD_VIOLATIONS, load_batch, load_delivery, load_files
 from tillhouse.plans.ingest.raw_input import USUAL_FORMAT, ExportFormat
 from tillhouse.plans.model.star import rebuild_star, update_star
 from tillhouse.plans.quality.checks import QUALITY_REPORT
@@ -72,10 +73,16 @@ def _load(args: Namespace) -> None:
     """Replace staging by processed CSV files, or by the output of an extract."""
     warehouse = _warehouse(args)
     if args.all_or_nothing:
-        print(json.dumps(asdict(load_batch(warehouse, args.processed))))
+        print(json.dumps(asdict(load_batch(warehouse, args.processed, args.encoding))))
         require_none(warehouse[LOAD_VIOLATIONS], "the batch was not loaded")
     else:
-        print(json.dumps({"loaded_rows": load_files(warehouse, args.processed)}))
+        load = load_delivery if args.quarantine else load_files
+        print(json.dumps({"loaded_rows": load(warehouse, args.processed, args.encoding)}))
+
+
+def _deliver(args: Namespace) -> None:
+    """Extract raw data and load the result, logging the run in the table delivery_runs."""
+    print(json.dumps({"loaded_rows": deliver(_warehouse(args), args.raw, args.processed, _export_format(args))}))
 
 
 def _star(args: Namespace) -> None:
@@ -116,7 +123,7 @@ def _sql(args: Namespace) -> None:
     """Run a SQL query on the warehouse, whose tables go by names like retail.fact_sales."""
     snapshot = _warehouse(args).snapshot()
     publish_views(snapshot, args.namespace)
-    _deliver(snapshot.spark.sql(args.statement), args.output)
+    _hand_over(snapshot.spark.sql(args.statement), args.output)
 
 
 def _query(args: Namespace) -> None:
@@ -124,7 +131,7 @@ def _query(args: Namespace) -> None:
     query = named_queries().get(args.name)
     if query is None:
         raise JobRefused(f"there is no query {args.name}; 'tillhouse queries' lists them")
-    _deliver(query(_spark(args), args.data_dir), args.output)
+    _hand_over(query(_spark(args), args.data_dir), args.output)
 
 
 def _queries(args: Namespace) -> None:
@@ -154,14 +161,15 @@ def _warehouse(args: Namespace) -> Warehouse:
 
 
 def _export_format(args: Namespace) -> ExportFormat:
-    return ExportFormat(None if args.date_layout == INFER else args.date_layout, args.encoding)
+    layout = None if args.date_layout == INFER else args.date_layout
+    return ExportFormat(layout, args.encoding, args.time_of_day, tuple(args.missing))
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=60)
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _hand_over(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
@@ -169,9 +177,11 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 
 def _parser() -> ArgumentParser:
-    raw, star, result = (ArgumentParser(add_help=False) for _ in range(3))
+    files, raw, star, result = (ArgumentParser(add_help=False) for _ in range(4))
+    files.add_argument("--encoding", choices=["UTF-8", "ISO-8859-1"], default=USUAL_FORMAT.encoding)
     raw.add_argument("--date-layout", choices=[*DATE_LAYOUTS, INFER], default=USUAL_FORMAT.date_layout)
-    raw.add_argument("--encoding", choices=["UTF-8", "ISO-8859-1"], default=USUAL_FORMAT.encoding)
+    raw.add_argument("--time-of-day", action="store_true", help="accept dates that are followed by a time")
+    raw.add_argument("--missing", action="append", default=[], metavar="TEXT", help="one more spelling of no value")
     star.add_argument("--incremental", action="store_true", help="merge into the existing tables, keeping their keys")
     star.add_argument("--strict", action="store_true", help="fail instead of setting doubtful rows aside")
     result.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
@@ -187,17 +197,19 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    whole_chain = command(_refresh, "raw warehouse", raw, star)
+    whole_chain = command(_refresh, "raw warehouse", files, raw, star)
     whole_chain.add_argument("--namespace", help="also publish the tables as views in this database")
     whole_chain.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
-    extract = command(_extract, "raw output", raw)
+    extract = command(_extract, "raw output", files, raw)
     extract.add_argument("--per-file", action="store_true", help="treat each file as an upload of its own")
-    load = command(_load, "processed warehouse")
+    load = command(_load, "processed warehouse", files).add_mutually_exclusive_group()
+    load.add_argument("--quarantine", action="store_true", help="set bad lines aside, as for an extract's output")
     load.add_argument("--all-or-nothing", action="store_true", help="let one bad record refuse all files")
+    command(_deliver, "raw processed warehouse", files, raw)
     command(_star, "warehouse", star)
     command(_report, "warehouse")
     command(_audit, "warehouse")
-    watch = command(_watch, "folder warehouse")
+    watch = command(_watch, "folder warehouse", files)
     watch.add_argument("--every", default="1 minute", help="how often to look for new files")
     watch.add_argument("--once", action="store_true", help="load what has arrived, then stop")
     command(_sql, "warehouse statement", result).add_argument("--namespace", default=DEFAULT_NAMESPACE)

@@ -7,21 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 
 EXAMPLES_SHOWN = 5
+BAD_HEADER = "bad_header"
 
 
 class JobRefused(Exception):
     """Base class of the errors that are down to the data or to how a job was called."""
 
 
-class MissingColumns(JobRefused):
+class RefusedFile(JobRefused):
+    """A file that the job cannot do without is damaged. ``fault`` names the kind of damage."""
+
+    def __init__(self, source: str, fault: str, details: str | None = None) -> None:
+        self.fault = fault
+        super().__init__(f"{source}: {details or fault}")
+
+
+class MissingColumns(RefusedFile):
     """An input does not have each required column exactly once."""
 
     def __init__(self, source: str, found: Sequence[str], missing: Sequence[str], repeated: Sequence[str]) -> None:
         self.missing = sorted(missing)
         self.repeated = sorted(repeated)
-        super().__init__(
-            f"{source}: missing columns {self.missing}, repeated columns {self.repeated}; found {list(found)}"
-        )
+        details = f"missing columns {self.missing}, repeated columns {self.repeated}; found {list(found)}"
+        super().__init__(source, BAD_HEADER, details)
 
 
 class RuleViolation(JobRefused):

@@ -17,6 +17,7 @@ DATE_LAYOUTS = {
 }
 EXPORT_LAYOUT = "M/D/Y"
 
+_TIME_OF_DAY = r"[ T](?:[01]?[0-9]|2[0-3])(?::[0-5][0-9]){1,2}(?:\.[0-9]+)? ?(?i:[AP]M|Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -29,6 +30,11 @@ def parse_date(text: Column, layout: str = EXPORT_LAYOUT) -> Column:
     return F.when(text.rlike(rf"\A{DATE_LAYOUTS[layout]}\z"), year_first.try_cast("date"))
 
 
+def without_time_of_day(text: Column) -> Column:
+    """The text without a time at its end, such as ``14:30`` or ``2:30:00 PM``. The day stays as it is written."""
+    return F.regexp_replace(text, _TIME_OF_DAY, "")
+
+
 def month_of(day: Column | str = "order_date") -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

@@ -26,9 +26,9 @@ def trim_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
-def missing_as_null(trimmed: Column) -> Column:
+def missing_as_null(trimmed: Column, *other_markers: str) -> Column:
     """Null for the spellings of a missing value. Pass a column rather than an expression: it is read twice."""
-    return F.when(~trimmed.isin(*MISSING_MARKERS), trimmed)
+    return F.when(~trimmed.isin(*MISSING_MARKERS, *other_markers), trimmed)
 
 
 def empty_as_null(text: Column | str) -> Column:

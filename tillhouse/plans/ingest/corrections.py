@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.differences import differing_fields
-from tillhouse.operators.repeats import repeated_groups
-from tillhouse.plans.ingest.cleaning import DUPLICATE, judge_for_extract, with_row_id
+from tillhouse.plans.ingest.cleaning import (
+    DUPLICATE,
+    find_repeated_ids,
+    judge_for_extract,
+    with_double_amounts,
+    with_row_id,
+)
 from tillhouse.plans.ingest.raw_input import LINEAGE, RawInput, from_split_records
 from tillhouse.schemas import FIELDS, RAW_LINES
 from tillhouse.sources.scratch import materialize
@@ -22,10 +27,9 @@ def discarded_corrections(raw: RawInput) -> DataFrame:
     Cleaned values are compared, so a line that was merely sent again in another spelling is not listed.
     Only the records of repeated row ids are cleaned.
     """
-    records = with_row_id(raw.records)
-    repeated_ids = repeated_groups(records, ["id"], raw.position, "original")
-    contested = replace(raw, records=records.join(repeated_ids, "id", "left_semi"))
-    judged = judge_for_extract(contested, repeated_ids=repeated_ids)
+    repeated_ids = find_repeated_ids(raw)
+    contested = replace(raw, records=with_row_id(raw.records).join(repeated_ids, "id", "left_semi"))
+    judged = with_double_amounts(judge_for_extract(contested, repeated_ids=repeated_ids))
     versions = materialize(judged.select(*LINEAGE, "row_id", "reason", F.struct(*FIELDS).alias("sent")), "versions")
 
     is_repeat = F.col("reason").eqNullSafe(DUPLICATE)

@@ -32,8 +32,14 @@ class StagingReport:
 
 
 def replace_staging(transaction: Transaction, raw: RawInput, *, strict: bool = False) -> StagingReport:
-    """Make the good lines of ``raw`` the whole staging table. With ``strict``, a lost line fails the load."""
+    """Make the good lines of ``raw`` the whole staging table.
+
+    A refused file or a lost line fails the load if ``strict``, or if it would leave a filled table empty.
+    """
     report = _write_clean_lines(transaction, raw, strict)
+    if not report.loaded_rows and not transaction[STAGING].isEmpty():
+        raw.require_all_files()
+        _require_no_lost_lines(transaction)
     transaction.truncate(STAGING)
     transaction.attach(STAGING, transaction.tables[CLEAN_LINES].paths)
     return report

@@ -2,43 +2,55 @@
 
 ``spark.read.csv`` does not fit uploads from many senders: it applies one header to all files, cannot tell an
 empty field from an absent one, and reads a file in a single task once quoted line breaks are allowed. So
-files are first cut into records, each with its file and position, and ``from_csv`` then parses those.
+files are first cut into records, each with its file and position, and each record then into its fields.
+
+Real files and archived contents follow one grammar: a quote opens a field only at the start of a line or
+after a comma; elsewhere it is text, as in 5" nail. A file that cannot be read that way is refused whole.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_summary
+from tillhouse.functions.text import empty_as_null
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location, path_of, require_input
 
 UTF_8 = "UTF-8"
 
-# A quote that stays open for more bytes than this is taken for a stray character, not for a quoted field.
-LONGEST_QUOTED_RECORD = 16 * 1024 * 1024
+# Why a file has no records: bytes that are not of its encoding, a quoted field that never ends, or a name
+# beginning with "_" or ".", which Spark's readers pass over.
+BAD_ENCODING, OPEN_QUOTE, HIDDEN_NAME = "bad_encoding", "open_quote", "hidden_name"
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+# What writers and file managers leave beside the data.
+_MARKER = re.compile(r"_(SUCCESS|temporary|spark_metadata|(started|committed)_\d+)|\.(.*\.crc|DS_Store|gitkeep)")
+
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'(?<![^,\n])"{_IN_QUOTES}"'
 _FIELD = rf"(?:{_QUOTED})?+[^,]*+"
-# A quote opens a field only at the start of the record or after a comma; elsewhere it is text, as in 5" nail.
-_RECORD = rf'(?![\r\n]|\z)(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n|\z))*+'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++'
+_ENDS_IN_QUOTES = rf'\A(?:[^"]++|{_QUOTED}|(?<=[^,\n])")*+"'
 _BLANK = r"[\ufeff\p{IsWhite_Space}&&[^\n]]*+"
-_BEFORE_HEADER = rf"\A(?:{_BLANK}(?:\n|\z))*+\ufeff?+"
+_BEFORE_HEADER = rf"\A\ufeff?+(?:{_BLANK}(?:\n|\z))*+"
+
+_SPLIT = ("file_name", "split")
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """``headers`` has (file_name, text) for every file, with null text for a blank file.
+    """``headers`` has (file_name, text, fault) for every file; the text is null if it is blank or has a fault.
 
-    ``records`` has (file_name, line_no, text) for every record after the header, empty lines left out.
-    ``line_no`` rises through a file.
+    ``records`` has (file_name, line_no, text) for every record after the header of a file without a fault,
+    empty lines left out. ``line_no`` counts a file's records from 1.
     """
 
     headers: DataFrame
@@ -56,10 +68,29 @@ def read_csv_files(spark: SparkSession, path: str, encoding: str = UTF_8) -> Csv
     text = spark.read.text(path, **TEXT_OPTIONS)
     files = from_lines(file_lines(text, path, encoding))
     # An empty file has no line to show for itself, so the names come from the listing.
+    listed = _file_names(spark, path, [path_of(file) for file in text.inputFiles()])
+    return with_hidden_files(CsvFiles(listed.join(files.headers, "file_name", "left"), files.records), path)
+
+
+def with_hidden_files(files: CsvFiles, path: str) -> CsvFiles:
+    """Add, as refused, the files and folders at ``path`` that Spark does not read because of their names."""
+    spark = files.headers.sparkSession
+    root = Location(spark, path)
+    entries = [str(root)]
+    if root.is_folder():
+        levels = takewhile(lambda level: any(root.matches(f"{level}*")), ("*/" * depth for depth in count()))
+        entries = [str(entry) for level in levels for entry in root.matches(f"{level}[_.]*")]
     prefix = _name_prefix(spark, path)
-    names = pa.array([path_of(file).removeprefix(prefix) for file in text.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    return CsvFiles(listed.join(files.headers, "file_name", "left"), files.records)
+
+    def is_lost(entry: str) -> bool:
+        *folders, name = entry.removeprefix(prefix).split("/")
+        return _is_hidden(name) and not _MARKER.fullmatch(name) and not any(map(_is_hidden, folders))
+
+    lost = list(filter(is_lost, entries))
+    if not lost:
+        return files
+    hidden = _file_names(spark, path, lost).withColumn("fault", F.lit(HIDDEN_NAME))
+    return CsvFiles(files.headers.unionByName(hidden, allowMissingColumns=True), files.records)
 
 
 def is_parquet(path: str) -> bool:
@@ -67,27 +98,28 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def headings(header: Column) -> Column:
-    """The fields of a header of any width as an array, still in their quotes."""
-    return F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def split_record(record: Column) -> Column:
+    """The fields of a record of any width as an array, still in their quotes."""
+    by_grammar = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), by_grammar).otherwise(F.split(record, ","))
 
 
-def with_fields(records: DataFrame, width: int) -> DataFrame:
-    """Add each record's ``field_count`` and its ``fields``, an array of ``width`` texts.
+def with_fields(records: DataFrame, width: Column | int, places: Column | None = None) -> DataFrame:
+    """Add each record's ``field_count``, and as ``fields`` the texts at ``places``, by default the first ``width``.
 
-    Empty and absent fields are null, and so are all fields of a record that has too many.
+    Empty and absent fields are null, and so are all fields of a record that has more than ``width``. A record
+    costs only its own length, however wide the others are.
     """
-    names = [f"field_{index}" for index in range(width)]
-    commas = F.octet_length("bare") - F.octet_length(F.replace("bare", F.lit(",")))
-    absent = width - F.col("field_count")
-    padded = F.when(absent >= 0, F.concat("text", F.repeat(F.lit(","), absent)))
-    return (
-        records.withColumn("bare", F.regexp_replace(F.concat(F.lit(","), "text"), f",{_QUOTED}", ","))
-        .withColumn("field_count", commas)
-        .withColumn("parsed", F.from_csv(padded, ", ".join(f"{name} string" for name in names), {"escape": '"'}))
-        .withColumn("fields", F.array("parsed.*"))
-        .drop("bare", "parsed")
-    )
+
+    def unquoted(field: Column) -> Column:
+        inner, rest = (F.regexp_extract(field, f'(?s)"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
+        text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        return empty_as_null(F.when(field.startswith('"'), text).otherwise(field))
+
+    places = F.sequence(F.lit(0), F.lit(width) - 1) if places is None else places
+    wanted = F.transform(places, lambda place: F.when(F.size("split") <= width, F.get("split", place)))
+    split = records.withColumn("split", split_record(F.col("text")))
+    return split.withColumns({"field_count": F.size("split"), "fields": F.transform(wanted, unquoted)}).drop("split")
 
 
 def from_archive(archive: DataFrame) -> CsvFiles:
@@ -95,19 +127,27 @@ def from_archive(archive: DataFrame) -> CsvFiles:
 
     The records are dealt out anew, so that the work on their fields does not follow the file sizes.
     """
-    header = F.nullif(F.regexp_extract("content", f"{_BEFORE_HEADER}({_RECORD})", 1), F.lit(""))
-    contents = archive.selectExpr("file_name", "0 AS line_no", "content AS piece")
-    records = _cut_into_records(contents, f"{_BEFORE_HEADER}(?:{_RECORD})?|{_RECORD}").where("line_no > 0")
-    headers = archive.select("file_name", header.alias("text"))
-    return CsvFiles(headers, records.hint("rebalance", "file_name", "line_no"))
+    content = F.regexp_replace("content", _BEFORE_HEADER, "")
+    fault = F.when(~F.is_valid_utf8("content"), BAD_ENCODING).when(content.rlike(_ENDS_IN_QUOTES), OPEN_QUOTE)
+    files = archive.withColumn("fault", fault).withColumn("content", F.when(F.isnull("fault"), content))
+    header = empty_as_null(F.regexp_extract("content", _RECORD, 0)).alias("text")
+    records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("line_no", "text")
+    return CsvFiles(
+        files.select("file_name", header, "fault"),
+        files.select("file_name", records).where("line_no > 0").hint("rebalance", "file_name", "line_no"),
+    )
 
 
 def file_lines(text: DataFrame, path: str, encoding: str = UTF_8) -> DataFrame:
-    """Label the lines of a batch or streaming text source with their file's name below ``path`` and split."""
+    """Label the lines of a batch or streaming text source with their file's name below ``path`` and split.
+
+    A line that is not of the encoding is null.
+    """
     # url_decode would read a plus sign as a space.
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     prefix = _name_prefix(text.sparkSession, path)
-    line = F.col("value") if encoding == UTF_8 else F.decode(F.col("value").cast("binary"), encoding)
+    value = F.col("value")
+    line = F.try_validate_utf8(value) if encoding.upper() == UTF_8 else F.decode(value.cast("binary"), encoding)
     return text.select(
         F.substr(F.replace(file_path, F.lit(":///"), F.lit(":/")), F.lit(len(prefix) + 1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -116,76 +156,91 @@ def file_lines(text: DataFrame, path: str, encoding: str = UTF_8) -> DataFrame:
 
 
 def from_lines(lines: DataFrame) -> CsvFiles:
-    """Assemble ``file_lines`` into headers and records, without bringing any file into one task."""
-    numbered = materialize(_number_lines(lines), "csv-lines")
-    joined = materialize(_join_spans(numbered.where("span IS NOT NULL")), "csv-spans")
-    pieces = numbered.where("span IS NULL").select(joined.columns).union(joined)
-    is_header = (F.col("line_no") == 0) & ~_is_blank(F.col("text"))
-    leading = _cut_into_records(pieces.where(F.col("line_no") == 0))
-    return CsvFiles(
-        leading.groupBy("file_name").agg(F.max(F.when(is_header, F.col("text"))).alias("text")),
-        _cut_into_records(pieces).where(F.col("line_no") > 0),
-    )
-
-
-def _name_prefix(spark: SparkSession, path: str) -> str:
-    location = Location(spark, path)
-    return f"{location}/" if location.is_folder() else str(location).rpartition("/")[0] + "/"
+    """Assemble ``file_lines`` into headers and records, without bringing any file into one task.
 
+    A task cannot know whether its split of a file begins inside a quoted field, so it follows the quotes for
+    both cases. One row per split then suffices to settle, from the file's start, which case holds for each.
+    """
+    followed = materialize(_follow_quotes(lines), "csv-lines")
+    splits = materialize(_settle_splits(followed), "csv-splits")
+    placed = followed.join(splits.where(F.isnull("fault")), list(_SPLIT)).selectExpr(
+        *_SPLIT,
+        "position",
+        "line AS text",
+        "if(begins_inside = 1, records_1, records_0) + shift AS line_no",
+        "if(begins_inside = 1, continued_1, continued_0) AS continued",
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "text")))
+    joined = placed.where("continued").groupBy("file_name", "line_no").agg(F.array_join(in_order["text"], "\n"))
+    records = placed.where("NOT continued").select("file_name", "line_no", "text").union(joined)
+    records = records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
+    headers = splits.select("file_name", "fault").distinct().join(records.where("line_no = 0"), "file_name", "left")
+    return CsvFiles(headers.select("file_name", "text", "fault"), records.where("line_no > 0"))
 
-def _is_blank(text: Column) -> Column:
-    return text.rlike(rf"\A{_BLANK}\z")
 
+def _follow_quotes(lines: DataFrame) -> DataFrame:
+    """Describe each line for a split that begins outside (0) and inside (1) a quoted field.
 
-def _cut_into_records(pieces: DataFrame, pattern: str = _RECORD) -> DataFrame:
-    """The records in each ``piece`` of a file, numbered on from the piece's ``line_no``."""
-    records = F.posexplode(F.regexp_extract_all("piece", F.lit(pattern), 0)).alias("index", "text")
-    line_no = F.col("line_no").cast("bigint") + F.col("index")
-    return pieces.select("file_name", "line_no", records).select("file_name", line_no.alias("line_no"), "text")
+    ``ends`` is 1 if the line ends inside one, ``continued`` tells whether its record has further lines, and
+    ``records`` counts those begun in the split so far.
+    """
+    line, in_order = F.coalesce("line", F.lit("")), Window.partitionBy(*_SPLIT).orderBy("position")
+    texts = {"own_0": line, "own_1": F.concat(F.lit('"'), line)}
+    outcomes = {name: text.rlike(_ENDS_IN_QUOTES).cast("int") for name, text in texts.items()}
+    followed = _chain_outcomes(lines.withColumns({"position": F.monotonically_increasing_id(), **outcomes}), in_order)
+
+    def case(start: int) -> list[Column]:
+        begins, ends = F.col(f"begins_{start}"), F.col(f"ends_{start}")
+        records = F.count_if((begins == 0) & ~line.isin("", "\r")).over(in_order)
+        return [ends, (begins + ends > 0).alias(f"continued_{start}"), records.alias(f"records_{start}")]
+
+    return followed.select(*_SPLIT, "position", "line", *case(0), *case(1))
+
+
+def _settle_splits(followed: DataFrame) -> DataFrame:
+    """Per split: whether it ``begins_inside`` quotes, the ``shift`` of its record numbers, and its file's ``fault``."""
+    summaries = followed.groupBy(*_SPLIT).agg(
+        *(F.max_by(f"ends_{start}", "position").alias(f"own_{start}") for start in (0, 1)),
+        *(F.max(f"records_{start}").alias(f"records_{start}") for start in (0, 1)),
+        F.min(F.when(~F.col("line").rlike(rf"\A{_BLANK}\z"), F.col("records_0"))).alias("first_filled"),
+        F.some(F.isnull("line")).alias("garbled"),
+    )
+    in_order = Window.partitionBy("file_name").orderBy("split")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chained = _chain_outcomes(summaries, in_order).withColumnRenamed("begins_0", "begins_inside")
+    records = F.expr("if(begins_inside = 1, records_1, records_0)")
+    counted = chained.withColumn("earlier", F.sum(records).over(in_order) - records)
+    header = F.first(F.col("earlier") + F.col("first_filled"), ignorenulls=True).over(whole_file)
+    # In a blank file, all lines come before the header.
+    shift = F.col("earlier") - F.coalesce(header, F.sum(records).over(whole_file) + 1)
+    fault = F.when(F.max("garbled").over(whole_file), BAD_ENCODING)
+    fault = fault.when(F.last("ends_0").over(whole_file) == 1, OPEN_QUOTE)
+    return counted.select(*_SPLIT, "begins_inside", shift.alias("shift"), fault.alias("fault"))
+
+
+def _chain_outcomes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Given each piece's ``own`` end state for either start, add its ``begins`` and ``ends`` for either first state.
+
+    A piece either fixes the state, if both its outcomes agree, or keeps it, or flips it. So the state is the
+    last fixed one, or else the first, flipped as often as has happened since.
+    """
+    flipped = pieces.withColumn("flips", F.count_if(F.col("own_0") > F.col("own_1")).over(in_order))
+    fixed = F.last(F.expr("if(own_0 = own_1, own_0 + flips, NULL)"), ignorenulls=True).over(in_order)
+    ends = {f"ends_{start}": F.expr(f"int((coalesce(fixed, {start}) + flips) % 2)") for start in (0, 1)}
+    begins = {f"begins_{start}": F.lag(f"ends_{start}", default=start).over(in_order) for start in (0, 1)}
+    return flipped.withColumn("fixed", fixed).withColumns(ends).withColumns(begins)
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Each line as a ``piece`` with its ``position`` in the file, and a ``line_no`` that skips blank lines.
+def _name_prefix(spark: SparkSession, path: str) -> str:
+    location = Location(spark, path)
+    return f"{location}/" if location.is_folder() else str(location).rpartition("/")[0] + "/"
 
-    A line with an odd number of quotes opens or closes a quoted line break. The lines from one such line
-    to the next share a ``span``, which is null for all others. Each split of a file is counted on its own
-    and then shifted by the totals of the splits before it.
-    """
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    marks = {"lines": F.lit(1), "filled": (~_is_blank(F.col("line"))).cast("int"), "toggles": quotes % 2}
-    marked = lines.withColumns(marks)
-
-    earlier_splits = Window.partitionBy("file_name").orderBy("split")
-    split_totals = marked.groupBy("file_name", "split").agg(*(F.sum(mark).alias(mark) for mark in marks))
-    shifts = split_totals.select(
-        "file_name", "split", *((F.sum(m).over(earlier_splits) - F.col(m)).alias(f"{m}_shift") for m in marks)
-    )
 
-    def before(mark: str) -> Column:
-        so_far = Window.partitionBy("file_name", "split").orderBy("read_order")
-        return F.col(f"{mark}_shift") + F.sum(mark).over(so_far) - F.col(mark)
-
-    in_quotes = (F.col("toggles") == 1) | (before("toggles") % 2 == 1)
-    shifted = marked.withColumn("read_order", F.monotonically_increasing_id()).join(shifts, ["file_name", "split"])
-    return shifted.select(
-        "file_name",
-        before("filled").alias("line_no"),
-        before("lines").alias("position"),
-        F.when(in_quotes, F.shiftright(before("toggles"), 1)).alias("span"),
-        F.col("line").alias("piece"),
-    )
+def _file_names(spark: SparkSession, path: str, files: list[str]) -> DataFrame:
+    prefix = _name_prefix(spark, path)
+    names = pa.array([file.removeprefix(prefix) for file in files], pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))
 
 
-def _join_spans(quoted: DataFrame) -> DataFrame:
-    """Join the lines of each span into one piece, unless they are too long to be a record."""
-    span = ["file_name", "span"]
-    is_record = (F.sum(F.octet_length("piece") + 1) <= LONGEST_QUOTED_RECORD).alias("is_record")
-    sized = join_summary(quoted, quoted.groupBy(span).agg(is_record), span)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "piece")))
-    joined = (
-        sized.where("is_record")
-        .groupBy(span)
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["piece"], "\n").alias("piece"))
-        .drop("span")
-    )
-    return joined.union(sized.where("NOT is_record").select(joined.columns))
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_") and "=" not in name

@@ -36,6 +36,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal rows out anew ahead of costly per-row work, if they come from too few files to occupy all cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance", *unique_key) if len(rows.inputFiles()) < cores else rows
+    """Deal rows out anew ahead of costly per-row work, if their scan has too few splits to occupy all cores."""
+    spark = rows.sparkSession
+    scanned_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()))
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = len(rows.inputFiles())
+    splits = max(files, scanned_bytes // split_bytes) if files else 0
+    return rows.hint("rebalance", *unique_key) if splits < spark.sparkContext.defaultParallelism else rows

@@ -17,7 +17,15 @@ from tillhouse.plans.ingest.load import judge_files, loadable_lines, type_record
 from tillhouse.plans.ingest.raw_input import LINEAGE, from_split_records
 from tillhouse.schemas import FIELDS, PROCESSED_FILES, RAW_FIELDS, RAW_LINES, STAGING, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
-from tillhouse.sources.csv_files import TEXT_OPTIONS, CsvFiles, file_lines, from_archive, from_lines
+from tillhouse.sources.csv_files import (
+    TEXT_OPTIONS,
+    UTF_8,
+    CsvFiles,
+    file_lines,
+    from_archive,
+    from_lines,
+    with_hidden_files,
+)
 from tillhouse.sources.scratch import materialize, materialize_counting
 from tillhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse
 from tillhouse.streaming.sink import catch_up, commit_batches
@@ -73,16 +81,22 @@ def load_archived_files(archive: DataFrame, warehouse: Warehouse) -> DataStreamW
     return _load_files(archive.select("file_name", "content"), from_archive, warehouse)
 
 
-def load_arriving_files(folder: str, warehouse: Warehouse, files_per_batch: int = 1000) -> DataStreamWriter:
-    """Load the processed CSV files that arrive in a folder: each file once, wholly or not at all."""
+def load_arriving_files(
+    folder: str, warehouse: Warehouse, files_per_batch: int = 1000, encoding: str = UTF_8
+) -> DataStreamWriter:
+    """Load the processed CSV files that arrive in a folder: each file once, wholly or not at all.
+
+    A file whose name hides it from Spark starts no batch, but is logged as refused with the next one.
+    """
     text = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, **TEXT_OPTIONS)
-    return _load_files(file_lines(text, folder), from_lines, warehouse)
+    lines = file_lines(text, folder, encoding)
+    return _load_files(lines, lambda batch: with_hidden_files(from_lines(batch), folder), warehouse)
 
 
 def _load_files(stream: DataFrame, to_files: Callable[[DataFrame], CsvFiles], warehouse: Warehouse) -> DataStreamWriter:
     def load_batch(transaction: Transaction, batch: DataFrame) -> None:
         files = to_files(batch)
-        names = files.headers.select("file_name")
+        names = files.headers.select("file_name", "fault")
         if LOAD_LOG in transaction:
             names = names.join(transaction[LOAD_LOG], "file_name", "left_anti")
         lines = materialize(type_records(files.records), "typed-records")
