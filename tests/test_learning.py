@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import fact, member, star, table
 from tests.support.results import assert_same_rows, column, run_sql, stored_rows, tuples
 from tillhouse.plans.learning.forecast import forecast_category_sales, forecast_sales
+from tillhouse.plans.learning.lapse import lapse_probabilities, predict_customer_lapse
 from tillhouse.plans.learning.losses import predict_loss_lines, score_lines, train_loss_model
 from tillhouse.plans.learning.offers import best_offers, recommend_products
 from tillhouse.plans.learning.segments import assign_clusters, cluster_customers
@@ -35,6 +36,7 @@ def test_the_loss_model_beats_the_discount_alone_and_the_base_rate(spark, large_
     scored = predict_loss_lines(spark, large_data_dir).toPandas().merge(facts, on="sales_key")
 
     assert sorted(scored.sales_key) == sorted(facts[facts.order_date >= CUT_OFF].sales_key)
+    assert (scored.is_loss == (scored.profit < 0)).all()
     assert scored.loss_probability.between(0, 1).all()
     by_discount = area_under_roc_curve(scored.discount.astype(float).fillna(0), scored.is_loss)
     assert area_under_roc_curve(scored.loss_probability, scored.is_loss) > by_discount
@@ -52,6 +54,38 @@ def test_the_loss_model_scores_lines_unlike_any_it_has_seen(spark):
     assert 0 <= full_price < 0.1 and 0.9 < half_price <= 1 and 0 <= unknown <= 1
 
 
+def test_the_loss_model_learns_a_rare_trait_among_thousands(spark):
+    products = [member(key, product_id=f"P-{key}", sub_category=f"kind {key}") for key in range(5200)]
+    history = [fact(0, product_key=key) for key in range(1, 5200) for _ in range(7)]
+    tables = star(spark, history + [fact(0, product_key=0, profit="-1")] * 6, dim_product=products)
+    lines = table(spark, FACTS, [fact(key, product_key=key) for key in (0, 1)])
+    scored = score_lines(train_loss_model(tables[FACTS], tables), lines, tables)
+    rare, usual = dict(tuples(scored, "sales_key", "loss_probability")).values()
+    assert rare > 0.2 and usual < 0.001
+
+
+def test_the_lapse_model_beats_recency_and_the_base_rate(spark, large_data_dir):
+    customers = run_sql(
+        large_data_dir,
+        """
+        SELECT customer_key, NOT bool_or(year(order_date) = 2021) AS stayed_away,
+               DATE '2021-01-01' - max(order_date) FILTER (year(order_date) < 2021) AS silence
+        FROM fact_sales WHERE customer_key IS NOT NULL AND quantity > 0 GROUP BY ALL HAVING silence IS NOT NULL
+        """,
+    )
+    scored = predict_customer_lapse(spark, large_data_dir).toPandas().merge(pd.DataFrame(customers), how="outer")
+    assert (scored.lapsed == scored.stayed_away).all() and scored.lapse_probability.between(0, 1).all()
+    assert ((scored.lapse_probability - scored.lapsed) ** 2).mean() <= 0.8 * scored.lapsed.var(ddof=0)
+    by_silence = area_under_roc_curve(scored.silence, scored.lapsed)
+    assert area_under_roc_curve(scored.lapse_probability, scored.lapsed) > by_silence
+
+
+def test_the_lapse_model_does_not_look_ahead(spark, data_dir):
+    facts = open_tables(spark, data_dir)[FACTS]
+    blind, informed = (lapse_probabilities(rows, CUT_OFF) for rows in (facts.where(facts.order_date < CUT_OFF), facts))
+    assert_same_rows(blind.drop("lapsed"), informed.drop("lapsed"))
+
+
 def test_the_forecast_beats_a_twelfth_of_last_year(spark, large_data_dir):
     last_year = run_sql(
         large_data_dir,
@@ -62,6 +96,15 @@ def test_the_forecast_beats_a_twelfth_of_last_year(spark, large_data_dir):
     )
     months = forecast_category_sales(spark, large_data_dir).toPandas().merge(pd.DataFrame(last_year), on="category")
     actual = months.actual_sales.astype(float)
+    sold = run_sql(
+        large_data_dir,
+        """
+        SELECT category, date_trunc('month', order_date)::DATE AS month, sum(sales) AS actual_sales
+        FROM fact_sales JOIN dim_product USING (product_key)
+        WHERE year(order_date) = 2021 AND category IS NOT NULL GROUP BY ALL
+        """,
+    )
+    assert_same_rows(months[["category", "month", "actual_sales"]].to_dict("records"), sold)
     assert set(months.groupby("category").size()) == {12}
     assert (months.forecast_sales - actual).abs().sum() <= 0.8 * (months.baseline - actual).abs().sum()
 

@@ -4,48 +4,52 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import with_attributes
+from tillhouse.plans.learning.fitting import fit_stages
 from tillhouse.schemas import FACTS
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_measuring
 from tillhouse.sources.tables import Tables, open_tables
 
 ATTRIBUTES = ("category", "sub_category", "region", "segment", "ship_mode")
 INPUTS = ("discount_step", *ATTRIBUTES)
 DISCOUNT_STEP = 0.05
-# The model keeps a weight for this many of the commonest traits, which bounds its size.
-MOST_WEIGHTS = 2048
+# The penalty on a squared weight, against the log loss of one line.
+SHRINKAGE = 0.5
+
+_EVERY_TRAIT = 2**31 - 1
 
 
 def train_loss_model(facts: DataFrame, star: Tables) -> PipelineModel:
     """Fit a logistic regression to the facts that have a profit. The model can be saved like any other.
 
     All inputs are coarse, so the facts collapse to counts per combination in one pass, and the solver's
-    iterations run over those counts instead of the facts.
+    iterations run over those counts instead of the facts. Every trait gets a weight, however rare it is.
     """
     combinations = (
         _with_inputs(facts.where(F.isnotnull("profit")), star)
-        .groupBy("kind", *INPUTS)
-        .agg(F.count("*").alias("lines"), F.count_if(F.col("profit") < 0).alias("losses"))
-        .select(_traits(), "lines", (F.col("losses") / F.col("lines")).alias("label"))
-    )
-    # One imagined line at even odds keeps the fit defined for a history without losses, gains or any facts.
-    prior = facts.sparkSession.sql("SELECT array('sale'), 1, 0.5")
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MOST_WEIGHTS)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="lines", predictionCol="loss_probability", regParam=1e-4, tol=1e-2
+        .groupBy("kind", *INPUTS, (F.col("profit") < 0).cast("int").alias("label"))
+        .agg(F.count("*").alias("lines"))
+        .select(_traits(), "label", "lines")
     )
-    return Pipeline(stages=[encoder, regression]).fit(materialize(combinations.union(prior), "loss-counts"))
+    # An imagined loss and gain keep the fit defined for a history without losses, gains or any facts.
+    prior = facts.sparkSession.sql("SELECT array('sale'), explode(array(0, 1)), 1")
+    counts, lines = materialize_measuring(combinations.union(prior), "loss-counts", F.sum("lines"))
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_TRAIT)
+    regression = LogisticRegression(weightCol="lines", regParam=SHRINKAGE / lines, standardization=False, tol=1e-4)
+    return fit_stages(counts, encoder, regression)
 
 
 def score_lines(model: PipelineModel, facts: DataFrame, star: Tables) -> DataFrame:
     """Add ``loss_probability`` to facts. Traits that training never saw weigh nothing."""
-    return model.transform(_with_inputs(facts, star).select("*", _traits())).select(*facts.columns, "loss_probability")
+    scored = model.transform(_with_inputs(facts, star).select("*", _traits()))
+    return scored.select(*facts.columns, vector_to_array("probability")[1].alias("loss_probability"))
 
 
 def _with_inputs(facts: DataFrame, star: Tables) -> DataFrame:

@@ -25,11 +25,11 @@ RULE_WEIGHT = 0.3
 _PLACES_PER_ROW = 1024
 
 
-def best_offers(facts: DataFrame, offers: int = 10) -> DataFrame:
+def best_offers(facts: DataFrame, offers: int = 10, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """The ``offers`` best-scoring products among those that others have bought and the customer has not.
 
     Every product a customer owns votes for each other product with that one's overall popularity, plus
-    the confidence of an association rule where there is one. The top scores are found exactly without
+    the confidence of an association rule of ``least_confidence`` or more. The top scores are found exactly without
     scoring every product: only those that a rule points to, or that lead in popularity, can win.
     """
     purchases = facts.where("customer_key IS NOT NULL AND product_key IS NOT NULL AND quantity > 0")
@@ -38,7 +38,8 @@ def best_offers(facts: DataFrame, offers: int = 10) -> DataFrame:
     shares = owned.groupBy("product_key").agg((F.count("*") / owned_count).alias("popularity"))
     charts = number_rows(shares, [F.desc("popularity"), "product_key"], "place")
 
-    by_rule = owned.withColumnRenamed("product_key", "premise").join(_rules(purchases), "premise").drop("premise")
+    rules = _rules(purchases).where(F.col("confidence") >= least_confidence)
+    by_rule = owned.withColumnRenamed("product_key", "premise").join(rules, "premise").drop("premise")
     by_popularity = _chart_places(customers, offers).join(charts, "place").select("customer_key", "product_key")
     candidates = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
@@ -60,8 +61,7 @@ def _rules(purchases: DataFrame) -> DataFrame:
         "pair_orders",
     )
     confidence = (F.col("pair_orders") / (F.col("orders") + CONFIDENCE_PRIOR_ORDERS)).cast("decimal(7,6)")
-    rules = directed.select("premise", "product_key", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= LEAST_CONFIDENCE)
+    return directed.select("premise", "product_key", confidence.alias("confidence"))
 
 
 def _chart_places(customers: DataFrame, offers: int) -> DataFrame:
