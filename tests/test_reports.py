@@ -92,3 +92,15 @@ def test_places_are_repaired_only_where_one_member_fits(spark):
     repaired = repair_places(lines, table(spark, GEO.table, places))
     found = tuples(repaired, "row_id", "repair", GEO.key, "city", "postal_code", "region")
     assert found == [(n, *outcome) for n, (_, outcome) in enumerate(cases)]
+
+
+def test_damaged_spellings_of_a_new_place_collapse_into_its_commonest(spark):
+    sound = {"city": "Yormertav", "postal_code": "02579"}
+    damages = [{}, {}, {"city": "YORMERTAV"}, {"postal_code": "2579"}, {"city": "Yormretav"}, {"region": None}]
+    lines = [line(n, **{**sound, **damage}) for n, damage in enumerate(damages)]
+    lines += [line(10, city="OAKLEY", postal_code="77"), line(11, city="Oakley", postal_code="077")]
+    repaired = repair_places(table(spark, STAGING, lines), table(spark, GEO.table, [member(1)]))
+    places = set(tuples(repaired, GEO.key, "city", "postal_code", "region"))
+    assert places == {(None, "Yormertav", "02579", "East"), (None, "Oakley", "077", "East")}
+    repairs = "new_place new_place respelled respelled typo_corrected completed respelled new_place".split()
+    assert [repair for _, repair in tuples(repaired, "row_id", "repair")] == repairs

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_nulls_equal, join_summary
+from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.repeats import keep_first
-from tillhouse.plans.model.dimensions import descriptions, members
+from tillhouse.plans.model.dimensions import descriptions
 from tillhouse.schemas import GEO, STAGING
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import open_tables
@@ -32,7 +33,7 @@ _ACCENTED = "".join(chr(code) for code in range(0xC0, 0x250) if unicodedata.norm
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
-def match_places(places: DataFrame, dim_geo: DataFrame) -> DataFrame:
+def match_places(places: DataFrame, dim_geo: DataFrame, shortest_corrected: int = SHORTEST_CORRECTED_NAME) -> DataFrame:
     """Add to each distinct place how it was matched (``repair``), its ``geo_key`` and its ``repaired`` fields.
 
     Only the best kind of match counts. If that fits several members, the place is ``ambiguous``: it gets
@@ -49,8 +50,7 @@ def match_places(places: DataFrame, dim_geo: DataFrame) -> DataFrame:
             *(F.max(high.format(name)).alias(f"high_{name}") for name in answers),
         ]
 
-    index = _signatures(known, _known_signatures()).groupBy("match", "signature").agg(*extremes("{}", "{}"))
-    hits = join_summary(_signatures(places, _own_signatures()), index, ["match", "signature"], "inner")
+    hits = _look_up(places, known, extremes("{}", "{}"), shortest_corrected)
     per_kind = hits.groupBy(*GEO.natural_key, "match").agg(*extremes("low_{}", "high_{}"))
     matched = join_nulls_equal(places, keep_first(per_kind, GEO.natural_key, ["match"]), GEO.natural_key)
 
@@ -74,15 +74,47 @@ def match_places(places: DataFrame, dim_geo: DataFrame) -> DataFrame:
     )
 
 
-def repair_places(staging: DataFrame, dim_geo: DataFrame) -> DataFrame:
-    """The lines with their places repaired, plus ``geo_key`` and ``repair``. Each place is matched once."""
-    matches = materialize(match_places(members(staging, GEO), dim_geo), "place-matches")
+def match_new_places(unmatched: DataFrame, shortest_corrected: int = SHORTEST_CORRECTED_NAME) -> DataFrame:
+    """``match_places`` for places, each with its number of ``lines``, that have only each other to go by.
+
+    A complete spelling is taken to be right unless it fits one that is commoner; of equally common ones, the
+    longer postal code and then the lower case win. Places that are repaired this way have no ``geo_key`` yet.
+    """
+    merit = F.struct("lines", F.length("postal_code"), *GEO.natural_key)
+    complete = unmatched.dropna(subset=NAMES)
+    rivals = _look_up(complete, complete, [F.max(merit).alias("best")], shortest_corrected)
+    right = rivals.groupBy(*GEO.natural_key).agg(F.every(merit >= F.col("best")).alias("is_best")).where("is_best")
+    matched = match_places(unmatched.drop("lines"), number_rows(right, GEO.natural_key, GEO.key), shortest_corrected)
+    return matched.withColumn(GEO.key, F.lit(None).cast("bigint")).replace("exact", "new_place", "repair")
+
+
+def repair_places(
+    staging: DataFrame, dim_geo: DataFrame, shortest_corrected: int = SHORTEST_CORRECTED_NAME
+) -> DataFrame:
+    """The lines with their places repaired, plus ``geo_key`` and ``repair``. Each place is matched once.
+
+    Places that the dimension lacks are matched with each other, so that the next merge adds each only once.
+    Typos are corrected in names of at least ``shortest_corrected`` letters.
+    """
+    places = descriptions(staging, GEO).groupBy(*GEO.natural_key).agg(F.count("*").alias("lines"))
+    places = materialize(places, "places")
+    by_dimension = match_places(places.drop("lines"), dim_geo, shortest_corrected)
+    matches = materialize(by_dimension.where(~F.col("repair").isin("new_place", "unresolved")), "place-matches")
+    unmatched = materialize(join_nulls_equal(places, matches, GEO.natural_key, "left_anti"), "unmatched-places")
+    matches = matches.union(materialize(match_new_places(unmatched, shortest_corrected), "new-place-matches"))
     others = [column for column in staging.columns if column not in GEO.natural_key]
     lines = join_nulls_equal(descriptions(staging, GEO, *others), matches, GEO.natural_key)
     repaired = lines.withColumns({name: F.col(f"repaired.{name}") for name in GEO.natural_key})
     return repaired.select(*staging.columns, GEO.key, "repair")
 
 
+def _look_up(places: DataFrame, known: DataFrame, aggregates: list[Column], shortest_corrected: int) -> DataFrame:
+    """A row for each signature of a place that known places answer to, with aggregates over these."""
+    index = _signatures(known, _known_signatures(shortest_corrected)).groupBy("match", "signature").agg(*aggregates)
+    asked = _signatures(places, _own_signatures(shortest_corrected))
+    return join_summary(asked, index, ["match", "signature"], "inner")
+
+
 def _signatures(places: DataFrame, by_match: dict[str, Column]) -> DataFrame:
     """One row per place and signature. Names lose case, accents and punctuation; codes also leading zeros."""
     folded = {
@@ -99,7 +131,7 @@ def _signature(**replaced: Column) -> Column:
     return F.array(*(replaced.get(name, f"folded_{name}") for name in GEO.natural_key))
 
 
-def _known_signatures() -> dict[str, Column]:
+def _known_signatures(shortest_corrected: int) -> dict[str, Column]:
     """A member answers to itself and to every way of leaving out names that keeps its city or postal code."""
 
     def without(*names: str) -> Column:
@@ -107,26 +139,26 @@ def _known_signatures() -> dict[str, Column]:
 
     gaps = [gap for size in range(len(NAMES) + 1) for gap in combinations(NAMES, size)]
     return {
-        **_shared_signatures(),
+        **_shared_signatures(shortest_corrected),
         "completed": F.array(*(without(*gap) for gap in gaps if gap)),
         "postal_code_added": F.array(*(without("postal_code", *gap) for gap in gaps if "city" not in gap)),
     }
 
 
-def _own_signatures() -> dict[str, Column]:
+def _own_signatures(shortest_corrected: int) -> dict[str, Column]:
     locatable = F.when(F.coalesce("folded_city", "folded_postal_code").isNotNull(), F.array(_signature()))
-    return {**_shared_signatures(), "completed": locatable, "postal_code_added": locatable}
+    return {**_shared_signatures(shortest_corrected), "completed": locatable, "postal_code_added": locatable}
 
 
-def _shared_signatures() -> dict[str, Column]:
+def _shared_signatures(shortest_corrected: int) -> dict[str, Column]:
     return {
         "exact": F.array(F.array(*GEO.natural_key)),
         "respelled": F.array(_signature()),
-        "typo_corrected": F.concat(*map(_typo_signatures, TYPO_FIELDS)),
+        "typo_corrected": F.concat(*(_typo_signatures(field, shortest_corrected) for field in TYPO_FIELDS)),
     }
 
 
-def _typo_signatures(field: str) -> Column:
+def _typo_signatures(field: str, shortest_corrected: int) -> Column:
     """Two names that differ by a wrong, extra, lost or swapped letter agree once each drops at most one."""
     name = F.col(f"folded_{field}")
 
@@ -135,7 +167,7 @@ def _typo_signatures(field: str) -> Column:
         return _signature(**{field: F.xxhash64(shortened).cast("string")})
 
     variants = F.transform(F.sequence(F.lit(1), F.length(name) + 1), dropping)
-    return F.when(F.length(name) >= SHORTEST_CORRECTED_NAME, variants).otherwise(F.array())
+    return F.when(F.length(name) >= shortest_corrected, variants).otherwise(F.array())
 
 
 def standardize_places(spark: SparkSession, data_dir: str) -> DataFrame:
