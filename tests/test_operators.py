@@ -75,6 +75,13 @@ def test_the_range_of_a_batch_keeps_everything_it_could_match(spark):
     assert history.where(in_range_of(batch.limit(0), "id")).isEmpty()
 
 
+@pytest.mark.parametrize("key", ["id", "format_string('CA-%07d', id)"])
+def test_one_old_key_does_not_widen_the_range_of_a_batch(spark, key):
+    history = spark.range(300_000).selectExpr("id", f"{key} AS key")
+    batch = history.where("id = 7 OR id >= 290000")
+    assert history.where(in_range_of(batch, "key")).count() == 10_001
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(0).sample(range(100_000), 1500)
     chain, hub, ring = nodes[:1000], nodes[1000:1490], nodes[1490:]
@@ -93,7 +100,7 @@ def test_frequent_sets_are_exact_whichever_way_a_basket_takes(spark, width_limit
         items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(set(basket)), size)
     )
     entries = frame(spark, "basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket])
-    gathered = gather_baskets(entries, width_limit)
+    gathered = gather_baskets(entries, width_limit, min_support=4)
 
     assert gathered.count() == len(baskets)
     expected = sorted((list(items), support) for items, support in supports.items() if support >= 4)

@@ -49,11 +49,13 @@ class Baskets:
         return items.groupBy("item").agg(F.count("*").alias("support"))
 
 
-def gather_baskets(entries: DataFrame, width_limit: int = WIDEST_NARROW_BASKET) -> Baskets:
+def gather_baskets(entries: DataFrame, width_limit: int = WIDEST_NARROW_BASKET, min_support: int = 1) -> Baskets:
     """Sort (basket, item) entries into narrow and wide baskets; repeated entries count once.
 
-    ``width_limit`` only chooses between two exact methods and never changes a result.
+    ``width_limit`` only chooses between two exact methods and never changes a result. Items with fewer than
+    ``min_support`` entries can be in no frequent set and are left out, though their baskets still count.
     """
+    common = materialize(entries.groupBy("item").count().where(F.col("count") >= min_support), "common-items")
     # Widths go by a hash of the basket; a collision merely sends a narrow basket the wide way.
     entries = entries.withColumn("fingerprint", F.xxhash64("basket"))
     widths = entries.groupBy("fingerprint").agg(F.count("*").alias("width"))
@@ -63,7 +65,8 @@ def gather_baskets(entries: DataFrame, width_limit: int = WIDEST_NARROW_BASKET)
         wide_entries = entries.join(too_wide, "fingerprint").select("basket", "width", "item")
         wide = materialize(wide_entries.distinct(), "wide-entries")
         entries = entries.join(too_wide, "fingerprint", "left_anti")
-    narrow = entries.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    items = F.sort_array(F.collect_set(F.when(F.isnotnull("count"), F.col("item"))))
+    narrow = entries.join(common, "item", "left").groupBy("basket").agg(items.alias("items"))
     return Baskets(materialize(narrow, "baskets"), wide, width_limit)
 
 

@@ -7,13 +7,18 @@ threshold; otherwise it shuffles, and adaptive execution splits the partition of
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.sources.tables import Tables
 
+# About this many ranges describe the keys of a batch. Fewer only make a filter let more rows through.
+_RANGES = 16
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to an aggregate that was grouped by the join keys.
@@ -32,12 +37,20 @@ def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how
 
 
 def in_range_of(batch: DataFrame, key: str) -> Column:
-    """A filter on ``key`` that keeps whatever could match a row of ``batch``, which is evaluated for it.
+    """A filter on an integer or text ``key`` that keeps whatever could match a row of ``batch``.
 
-    Ids rise over time, so Parquet statistics then spare a join with a recent batch most of a long history.
+    Ids rise over time, so Parquet statistics then spare a join with a recent batch most of a long history. The
+    batch is evaluated twice to cover its keys by a few tight ranges, so that a stray old id adds only itself.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)
+    if batch.schema[key].dataType == StringType():
+        coarsenings = [F.substring(key, 1, length) for length in (32, 24, 20, 16, 14, 12, 10, 8, 6, 4, 2, 0)]
+    else:
+        coarsenings = [F.shiftright(F.col(key).cast("bigint"), bits) for bits in (8, 12, 16, 20, 24, 28, 32, 40, 48, 63)]
+    keys = batch.select(key).dropna()
+    group_counts = keys.agg(*(F.approx_count_distinct(coarse, 0.2) for coarse in coarsenings)).first()
+    finest = next(coarse for coarse, groups in zip(coarsenings, group_counts, strict=True) if groups <= _RANGES)
+    ranges = keys.groupBy(finest.alias("_range")).agg(F.min(key), F.max(key)).collect()
+    return reduce(lambda wanted, bounds: wanted | F.col(key).between(*bounds[1:]), ranges, F.lit(False))
 
 
 def with_attributes(rows: DataFrame, star: Tables, *attributes: str, how: str = "left") -> DataFrame:

@@ -55,14 +55,17 @@ def later_copies(rows: DataFrame, keys: Sequence[str], position: str, original:
     return mark_repeats(rows, keys, F.col(position), original).where(F.col(original).isNotNull())
 
 
-def count_surplus(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row: the number of ``rows``, and the ``surplus`` over their exact number of distinct integer ids.
+def count_surplus(rows: DataFrame, id_column: str, by: Sequence[str] = (), **conditions: Column) -> DataFrame:
+    """The number of ``rows`` and the ``surplus`` over their exact number of distinct integer ids, overall or per group.
 
-    Each run of 64 ids is tallied in the bits of one word. Ids that count up thus shuffle a 64th of what a
-    distinct count would, and scattered ones no more rows than it.
+    The rows that meet each of ``conditions`` are counted in the same scan. Each run of 64 ids is tallied in the
+    bits of one word. Ids that count up thus shuffle a 64th of what a distinct count would, and scattered ones no
+    more rows than it.
     """
-    words = rows.groupBy(F.shiftright(id_column, 6)).agg(
-        F.count("*").alias("rows"), F.expr(f"bit_count(bit_or(shiftleft(1L, int({id_column} & 63))))").alias("ids")
+    words = rows.groupBy(*by, F.shiftright(id_column, 6)).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"count(*) - bit_count(bit_or(coalesce(shiftleft(1L, int({id_column} & 63)), 0)))").alias("surplus"),
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
     )
-    row_count, id_count = (F.coalesce(F.sum(name), F.lit(0)) for name in ("rows", "ids"))
-    return words.agg(row_count.alias("rows"), (row_count - id_count).alias("surplus"))
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows", "surplus", *conditions))
+    return words.groupBy(*by).agg(*totals)

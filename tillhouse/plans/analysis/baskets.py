@@ -11,15 +11,15 @@ from tillhouse.schemas import FACTS
 from tillhouse.sources.tables import read_table
 
 
-def order_baskets(facts: DataFrame) -> Baskets:
-    """The products bought under each order id; returns are no purchases."""
+def order_baskets(facts: DataFrame, least_orders: int = 1) -> Baskets:
+    """The products bought under each order id, less those too rare for ``least_orders``; returns are no purchases."""
     purchases = facts.where("order_id IS NOT NULL AND product_key IS NOT NULL AND quantity > 0")
-    return gather_baskets(purchases.selectExpr("order_id AS basket", "product_key AS item"))
+    return gather_baskets(purchases.selectExpr("order_id AS basket", "product_key AS item"), min_support=least_orders)
 
 
 def affinities(facts: DataFrame, least_orders: int = 3) -> DataFrame:
     """Two products that share ``least_orders`` or more orders, with the confidence and lift of a to b."""
-    baskets = order_baskets(facts)
+    baskets = order_baskets(facts, least_orders)
     together = frequent_sets(baskets, least_orders, max_size=2).selectExpr(
         "items[0] AS product_a", "items[1] AS product_b", "support AS pair_orders"
     )
@@ -33,7 +33,7 @@ def affinities(facts: DataFrame, least_orders: int = 3) -> DataFrame:
 
 def bundles(facts: DataFrame, least_orders: int = 5, max_size: int = 4) -> DataFrame:
     """Every set of two to ``max_size`` products that ``least_orders`` or more orders contain."""
-    frequent = frequent_sets(order_baskets(facts), least_orders, max_size)
+    frequent = frequent_sets(order_baskets(facts, least_orders), least_orders, max_size)
     return frequent.selectExpr("items AS product_keys", "size(items) AS set_size", "support AS order_count")
 
 
