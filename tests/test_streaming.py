@@ -91,6 +91,9 @@ def test_an_earlier_record_that_arrives_late_takes_over_its_row_id(deliver_with_
     assert_same_rows(staged, run_sql(all_rows_dir, load_sql("stage_raw_orders")))
     rejected = run_sql(all_rows_dir, f"SELECT line_no, reason FROM ({load_sql('quarantine_raw_records')})")
     assert_same_rows(warehouse[ingest.LIVE_QUARANTINE].select("line_no", "reason"), rejected)
+    sent = {record["line_no"]: record for record in ROWS[RAW_LINES]}
+    for line_no, reason, raw in warehouse[ingest.LIVE_QUARANTINE].select("line_no", "reason", "raw").collect():
+        assert raw is None if reason == "duplicate" else raw.asDict().items() <= sent[line_no].items()
 
 
 def test_files_are_loaded_once_even_if_they_are_sent_again(deliver, deliver_with_stops, warehouse):

@@ -15,7 +15,7 @@ from tillhouse.operators.repeats import repeated_groups
 from tillhouse.plans.ingest.cleaning import DUPLICATE, QUARANTINE_SCHEMA, judge_for_staging, lost_lines, with_row_id
 from tillhouse.plans.ingest.load import judge_files, loadable_lines, type_records
 from tillhouse.plans.ingest.raw_input import LINEAGE, from_split_records
-from tillhouse.schemas import FIELDS, PROCESSED_FILES, RAW_FIELDS, RAW_LINES, STAGING, WAREHOUSE_SCHEMAS
+from tillhouse.schemas import FIELDS, PROCESSED_FILES, RAW_LINES, STAGING, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import (
     TEXT_OPTIONS,
@@ -41,7 +41,11 @@ LIVE_STAGING_SCHEMA = StructType([*WAREHOUSE_SCHEMAS[STAGING], QUARANTINE_SCHEMA
 
 
 def maintain_staging(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Stage arriving raw records. Per row id the lowest ``line_no`` counts, even if it comes last."""
+    """Stage arriving raw records. Per row id the lowest ``line_no`` counts, even if it comes last.
+
+    A staged line may thus turn into a duplicate when its raw text is long gone. For the quarantine to be the
+    same in any order of arrival, it lists all duplicates by file, position and row id, without raw fields.
+    """
     return commit_batches(records, warehouse, LIVE_STAGING, _stage_batch)
 
 
@@ -56,12 +60,13 @@ def _stage_batch(transaction: Transaction, batch: DataFrame) -> None:
         repeated_ids = repeated_groups(claims, ["id"], raw.position, "original")
         _demote(transaction, holders.join(repeated_ids, "id").where("original < line_no"))
     judged = judge_for_staging(raw, repeated_ids=repeated_ids).withColumn("loaded_at", transaction.load_time)
+    judged = judged.withColumn("raw", F.when(F.col("reason") != DUPLICATE, F.col("raw")))
     transaction.split(judged, F.when(F.isnull("reason"), LIVE_STAGING).otherwise(LIVE_QUARANTINE), outputs)
 
 
 def _holders(transaction: Transaction) -> DataFrame:
-    """The first record so far of each row id, staged or rejected. Staged values stand in for raw fields."""
-    staged = transaction[LIVE_STAGING].select(*LINEAGE, "row_id", F.struct(*FIELDS).cast(RAW_FIELDS).alias("raw"))
+    """The first record so far of each row id, staged or rejected."""
+    staged = transaction[LIVE_STAGING].select(*LINEAGE, "row_id")
     return staged.union(lost_lines(transaction[LIVE_QUARANTINE]).select(staged.columns))
 
 

@@ -15,7 +15,7 @@ from tillhouse.operators.joins import in_range_of
 from tillhouse.operators.repeats import keep_first
 from tillhouse.plans.model.merges import upsert_products
 from tillhouse.schemas import FACTS, ORDER_FIELDS, PRODUCT, STAGING
-from tillhouse.sources.scratch import materialize_counting
+from tillhouse.sources.scratch import materialize, materialize_counting
 from tillhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse, working_copy
 from tillhouse.streaming.sink import catch_up, commit_batches
 from tillhouse.streaming.sources import replay_table
@@ -60,8 +60,9 @@ def _apply_order_lines(transaction: Transaction, batch: DataFrame) -> None:
     transaction.append(ORDER_LINES, winners)
 
     affected = winners.select(F.explode(F.array("order_id", "stored_order")).alias("order_id")).dropna().distinct()
-    lines = transaction[ORDER_LINES].where(in_range_of(affected, "order_id"))
-    transaction.merge(ORDER_TOTALS, outdated=affected, rows=order_totals(lines).join(affected, "order_id", "left_semi"))
+    affected = materialize(affected, "affected-orders")
+    lines = transaction[ORDER_LINES].where(in_range_of(affected, "order_id")).join(affected, "order_id", "left_semi")
+    transaction.merge(ORDER_TOTALS, outdated=affected, rows=order_totals(lines))
 
 
 def stream_merge_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
