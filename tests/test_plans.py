@@ -10,9 +10,12 @@ from tillhouse.functions.dates import in_months
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordered import number_stored_rows
 from tillhouse.operators.repeats import keep_first, mark_repeats
+from tillhouse.plans.analysis.returns import trace_returns
 from tillhouse.plans.ingest.date_formats import parse_dates_inferred_format
 from tillhouse.plans.ingest.extract import extract_run_summary
 from tillhouse.plans.ingest.value_audit import audit_raw_values
+from tillhouse.plans.model.dimensions import to_facts
+from tillhouse.plans.quality.checks import quality_report
 from tillhouse.plans.reports import kpis
 from tillhouse.schemas import FACTS, STAGING
 from tillhouse.sources.tables import open_tables, read_table
@@ -88,3 +91,31 @@ def test_a_hot_key_is_split_when_a_summary_is_joined_back(hot_rows, plan_of):
     counted = join_summary(hot_rows, hot_rows.groupBy("key").count(), ["key"])
     assert len(counted.collect()) == 60_000
     assert "skew=true" in plan_of(counted)
+
+
+def test_returns_are_traced_without_shuffling_the_facts_of_a_hot_customer_and_product(hot_rows, plan_of):
+    facts = hot_rows.selectExpr(
+        "id AS sales_key",
+        "key AS customer_key",
+        "key AS product_key",
+        "date_from_unix_date(int(id % 7)) AS order_date",
+        "if(id % 50 = 0, -1, 1) AS quantity",
+    )
+    traced = trace_returns(facts)
+    assert len(traced.collect()) == 1200
+    final_plan = plan_of(traced).split("== Initial Plan ==")[0]
+    shuffled = re.findall(r"Exchange hashpartitioning\(customer_key#\w+, product_key#\w+, \d+\).*\n(.*)", final_plan)
+    assert shuffled and all("HashAggregate" in source for source in shuffled)
+
+
+def test_a_hot_place_is_split_when_lines_look_up_their_keys(spark, data_dir, hot_rows, plan_of):
+    tables = open_tables(spark, data_dir)
+    one_line = tables[STAGING].dropna().first().asDict()
+    lines = hot_rows.select(*(F.lit(value).alias(name) for name, value in one_line.items()), "id", "key")
+    facts = to_facts(lines.withColumns({"row_id": F.col("id"), "city": F.col("key").cast("string")}), tables)
+    assert len(facts.collect()) == 60_000
+    assert re.search(r"skew=true.*city", plan_of(facts))
+
+
+def test_the_quality_report_scans_the_facts_once(spark, data_dir, plan_of):
+    assert plan_of(quality_report(open_tables(spark, data_dir))).count("FileScan") == 2

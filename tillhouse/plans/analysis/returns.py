@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_summary
 from tillhouse.schemas import FACTS
 from tillhouse.sources.tables import read_table
 
@@ -16,7 +15,8 @@ def trace_returns(facts: DataFrame) -> DataFrame:
     """Each return with its customer's latest purchase of that product on or before the day of the return.
 
     This as-of join never pairs returns with purchases. Each customer and product is reduced to one row per
-    day, so the calendar bounds the window that carries the latest purchase forward.
+    day before anything is shuffled by it, so the calendar bounds what one task gets, and the window that carries
+    the latest purchase forward.
     """
     day = [*_BUYER_AND_PRODUCT, "order_date"]
     quantity = F.col("quantity")
@@ -25,11 +25,12 @@ def trace_returns(facts: DataFrame) -> DataFrame:
     dated = facts.where((quantity != 0) & F.isnotnull("order_date"))
 
     purchase_key = F.when(quantity > 0, F.col("sales_key"))
-    days = join_summary(dated, returned, _BUYER_AND_PRODUCT, "left_semi").groupBy(day).agg(
+    days = dated.groupBy(day).agg(
         F.max(purchase_key).alias("sales_key"),
         F.max_by(quantity, purchase_key).alias("quantity"),
         F.some(quantity < 0).alias("has_return"),
     )
+    days = days.join(returned, list(_BUYER_AND_PRODUCT), "left_semi")
     purchase = F.when(F.isnotnull("sales_key"), F.struct("sales_key", "order_date", "quantity"))
     so_far = Window.partitionBy(*_BUYER_AND_PRODUCT).orderBy("order_date")
     matches = days.withColumn("purchase", F.last(purchase, ignorenulls=True).over(so_far)).where("has_return")

@@ -43,17 +43,18 @@ def row_counts(tables: Tables) -> DataFrame:
 
 def row_id_counts(tables: Tables) -> DataFrame:
     """One row with the sizes of staging and the fact table, and their rows beyond the first of each row id."""
-    counts = (
-        count_surplus(tables[name], "row_id").toDF(f"{prefix}_rows", f"{prefix}_duplicate_row_id_count")
-        for prefix, name in COUNTED.items()
-    )
-    return _side_by_side(*counts)
+    return _side_by_side(*(_count_rows(tables, prefix) for prefix in COUNTED))
 
 
 def quality_report(tables: Tables) -> DataFrame:
-    """(measure, value, passed) for all fourteen measures. The row counts pass if equal, the others if zero."""
+    """(measure, value, passed) for all fourteen measures, from one scan of each table.
+
+    The row counts pass if equal, the others if zero.
+    """
     rules = {**REQUIRED_NULLS, **MISSING_KEYS, **NUMERIC_SANITY}
-    measures = _side_by_side(row_id_counts(tables), tables[FACTS].agg(*count_offences(rules), count_early_shipments()))
+    facts = _count_rows(tables, "fact", **rules, ship_before_order_rows=SHIPPED_EARLY)
+    facts = facts.withColumns({name: F.when(F.col("fact_rows") > 0, F.col(name)) for name in rules})
+    measures = _side_by_side(_count_rows(tables, "stg"), facts)
     compared = measures.withColumn("same_size", F.col("stg_rows") == F.col("fact_rows"))
     is_size = F.col("measure").isin("stg_rows", "fact_rows")
     passed = F.when(is_size, F.col("same_size")).otherwise(F.coalesce("value", F.lit(0)) == 0)
@@ -66,6 +67,11 @@ def publish_quality_report(transaction: Transaction, tables: Tables) -> None:
     transaction.replace(QUALITY_REPORT, quality_report(tables))
 
 
+def _count_rows(tables: Tables, prefix: str, **rules: str) -> DataFrame:
+    counts = count_surplus(tables[COUNTED[prefix]], "row_id", **{name: F.expr(rule) for name, rule in rules.items()})
+    return counts.toDF(f"{prefix}_rows", f"{prefix}_duplicate_row_id_count", *rules)
+
+
 def _side_by_side(*summaries: DataFrame) -> DataFrame:
     """One-row tables with different columns as a single row."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
