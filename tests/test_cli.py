@@ -9,7 +9,7 @@ from tests.support.results import column, tuples
 from tillhouse.cli import main
 from tillhouse.queries import named_queries
 from tillhouse.schemas import FACTS
-from tillhouse.streaming.ingest import LOADED_LINES
+from tillhouse.streaming.ingest import LOAD_LOG, LOADED_LINES
 
 pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("spark")]
 
@@ -43,15 +43,21 @@ def test_extract_load_star_report_and_query(spark, warehouse, tmp_path, capsys):
 
 def test_watching_a_folder_loads_each_file_once(warehouse, tmp_path):
     for name, row_id in (("a.csv", 1), ("b.csv", 2)):
-        inbox = write_files(tmp_path / "inbox", {name: csv_text([line(row_id, product_name="two\nlines")])})
-        assert main(["watch", inbox, warehouse.root, "--once"]) == 0
+        content = csv_text([line(row_id, product_name="two\nlinés")])
+        inbox = write_files(tmp_path / "inbox", {name: content, "_c.csv": content}, "latin-1")
+        assert main(["watch", inbox, warehouse.root, "--once", "--encoding", "ISO-8859-1"]) == 0
     assert column(warehouse[LOADED_LINES], "source_file") == ["a.csv", "b.csv"]
+    assert column(warehouse[LOADED_LINES], "product_name") == ["two\nlinés"] * 2
+    assert tuples(warehouse[LOAD_LOG].where("status != 'loaded'"), "file_name", "status") == [("_c.csv", "hidden_name")]
 
 
 def test_refusals_end_with_a_message_and_status_1(warehouse, tmp_path, capsys):
+    cut_short = write_files(tmp_path / "cut", {"a.csv": csv_text([line(1)]) + '2,"O-'})
     for arguments, message in (
         (["refresh", str(tmp_path / "nowhere"), warehouse.root, "--date-layout", "infer"], "input not found"),
         (["star", warehouse.root], "has no table stg_orders"),
+        (["load", cut_short, str(tmp_path / "loads")], "no file could be loaded"),
+        (["deliver", cut_short, str(tmp_path / "processed"), str(tmp_path / "loads")], "open_quote"),
         (["query", "best_guess", warehouse.root], "there is no query"),
         (["query", "kpi_region", warehouse.root], "does not exist"),
     ):

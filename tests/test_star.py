@@ -1,5 +1,7 @@
 """Building the star, merging into it, and the constraints that guard it."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support.builders import LONG_AGO, fact, line, member, stage, star, table
@@ -9,9 +11,11 @@ from tillhouse.errors import RuleViolation
 from tillhouse.plans.model.copies import SALES_EXPORT, export_sales
 from tillhouse.plans.model.dimensions import CUSTOMER_CONFLICTS, members, to_facts
 from tillhouse.plans.model.merges import merge_into_star, upsert_customers
-from tillhouse.plans.model.star import rebuild_star
+from tillhouse.plans.model.repair import REMOVED_FACTS, repair_star
+from tillhouse.plans.model.star import rebuild_star, update_star
 from tillhouse.plans.quality.constraints import broken_unique_keys, dangling_keys, validate_star
 from tillhouse.schemas import CUSTOMER, FACTS, PRODUCT, STAGING, STAR_TABLES, WAREHOUSE_SCHEMAS
+from tillhouse.sources.storage import path_of
 
 
 def rebuild(warehouse, lines, **options):
@@ -20,6 +24,14 @@ def rebuild(warehouse, lines, **options):
         rebuild_star(transaction, **options)
 
 
+def update(warehouse, lines, **options):
+    with warehouse.transaction() as transaction:
+        staged = table(warehouse.spark, STAGING, lines).withColumn("loaded_at", transaction.load_time)
+        transaction.replace(STAGING, staged)
+    with warehouse.transaction() as transaction:
+        update_star(transaction, **options)
+
+
 def star_rows(warehouse):
     return {name: tuples(warehouse[name].drop("created_at", "loaded_at")) for name in STAR_TABLES}
 
@@ -114,6 +126,53 @@ def test_merging_the_same_lines_again_adds_no_row_and_changes_no_key(spark, ware
     ]
 
 
+def test_an_update_reports_conflicts_and_a_failed_one_changes_nothing(warehouse):
+    rebuild(warehouse, [line(1)])
+    built, renamed = star_rows(warehouse), [line(2, customer_name="Ada Oak"), line(3, customer_id="C-2")]
+    with pytest.raises(RuleViolation, match="conflicting"):
+        update(warehouse, renamed, strict=True)
+    with pytest.raises(RuleViolation, match="not unique"):
+        update(warehouse, [line(7, customer_id="C-7"), line(7)])
+    assert star_rows(warehouse) == built
+
+    update(warehouse, renamed)
+    assert tuples(warehouse[CUSTOMER_CONFLICTS]) == [("C-1", 2)]
+
+
+def test_an_update_reads_no_rows_of_the_fact_files_that_it_does_not_touch(warehouse):
+    rebuild(warehouse, [line(1)])
+    oldest = set(warehouse[FACTS].inputFiles())
+    update(warehouse, [line(1_000_000 + number) for number in range(50)])
+    files = [Path(path_of(file).removeprefix("file:")) for file in set(warehouse[FACTS].inputFiles()) - oldest]
+    contents = {file: file.read_bytes() for file in files}
+    # The rows are deliberately wiped, so that reading them would fail. The footer with the statistics stays.
+    for file, content in contents.items():
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        file.write_bytes(footer.rjust(len(content), b"\0"))
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+
+    update(warehouse, [line(1, quantity=9), line(2_000_000)])
+    for file, content in contents.items():
+        file.write_bytes(content)
+    changed = warehouse[FACTS].where("row_id NOT BETWEEN 1000000 AND 1000049")
+    assert tuples(changed, "sales_key", "row_id", "quantity") == [(1, 1, 9), (52, 2_000_000, 1)]
+    assert warehouse[FACTS].count() == 52
+
+
+@pytest.mark.parametrize("monthly_by", [None, "order_date"])
+def test_repairing_a_repaired_star_changes_nothing(spark, warehouse, monthly_by):
+    facts = [fact(1, order_id=None), fact(2, row_id=1, customer_key=2), fact(3, row_id=1), fact(4, geo_key=9)]
+    with warehouse.transaction() as transaction:
+        for name, rows in star(spark, facts, dim_customer=[member(1), member(2, segment="Trade")]).items():
+            transaction.replace(name, rows, monthly_by=monthly_by if name == FACTS else None)
+    for _ in range(2):
+        with warehouse.transaction() as transaction:
+            repair_star(transaction)
+        assert tuples(warehouse[FACTS], "sales_key", "customer_key", "geo_key") == [(2, 1, 1), (4, 1, None)]
+        assert tuples(warehouse[REMOVED_FACTS], "sales_key", "reason") == [(1, "missing_required"), (3, "duplicate")]
+        assert tuples(warehouse[CUSTOMER.table], CUSTOMER.key, "segment") == [(1, "Home")]
+
+
 def test_the_csv_export_returns_awkward_text_unchanged_and_replaces_the_last(spark, warehouse):
     names = [*NAMES, '"', "\\", '\\"', "a\rb", "a\r\nb\n", "\t padded ", "#1", "007", "null", "x" * 100_000]
     products = [member(key, product_name=name) for key, name in enumerate(names)]

@@ -88,10 +88,7 @@ def _deliver(args: Namespace) -> None:
 def _star(args: Namespace) -> None:
     """Bring the dimensions and the fact table in line with staging."""
     with _warehouse(args).transaction() as transaction:
-        if args.incremental:
-            update_star(transaction)
-        else:
-            rebuild_star(transaction, strict=args.strict)
+        (update_star if args.incremental else rebuild_star)(transaction, strict=args.strict)
 
 
 def _report(args: Namespace) -> None:
@@ -112,7 +109,7 @@ def _audit(args: Namespace) -> None:
 
 def _watch(args: Namespace) -> None:
     """Load processed CSV files as they arrive in a folder, each exactly once."""
-    writer = load_arriving_files(args.folder, _warehouse(args))
+    writer = load_arriving_files(args.folder, _warehouse(args), encoding=args.encoding)
     if args.once:
         catch_up(writer)
     else:

@@ -66,13 +66,18 @@ def rebuild_dimension(
     """
     keyed = number_rows(members(staging, dimension), dimension.natural_key, dimension.key)
     if dimension == CUSTOMER:
-        conflicts = keyed.where(F.col("variants") > 1).select("customer_id", "variants")
-        if strict:
-            require_none(conflicts, "customers have conflicting names or segments")
-        logger.info("%d customers have conflicting descriptions", transaction.replace(CUSTOMER_CONFLICTS, conflicts))
+        report_conflicts(transaction, keyed, strict=strict)
     transaction.replace(dimension.table, keyed.withColumn("created_at", transaction.load_time))
 
 
+def report_conflicts(transaction: Transaction, customers: DataFrame, *, strict: bool) -> None:
+    """Store those of the customer ``members`` that have several descriptions, or fail on them if ``strict``."""
+    conflicts = customers.where(F.col("variants") > 1).select("customer_id", "variants")
+    if strict:
+        require_none(conflicts, "customers have conflicting names or segments")
+    logger.info("%d customers have conflicting descriptions", transaction.replace(CUSTOMER_CONFLICTS, conflicts))
+
+
 def to_facts(staging: DataFrame, star: Tables, *extra: str) -> DataFrame:
     """Order lines with their text swapped for the dimensions' keys; null where a member is absent or unknown.
 

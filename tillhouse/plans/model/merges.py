@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tillhouse.operators.joins import in_range_of, join_nulls_equal, with_attrib
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.repeats import keep_first, later_copies
 from tillhouse.plans.model.dimensions import descriptions, members, to_facts
+from tillhouse.plans.quality.constraints import validate_facts
 from tillhouse.schemas import (
     CUSTOMER,
     DIMENSION_KEYS,
@@ -31,6 +33,9 @@ from tillhouse.sources.scratch import materialize, materialize_counting
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Transaction, working_copy
 
+# The note that vouches for the stored facts, and says how high their keys go.
+KEYS_IN_USE = "fact_keys_in_use"
+
 
 def highest_keys(rows: DataFrame, *keys: str) -> dict[str, int]:
     """The greatest value of each key column, or 0 if it has none."""
@@ -85,40 +90,53 @@ def _as_new_members(transaction: Transaction, new: DataFrame, dimension: Dimensi
     return keyed.withColumn("created_at", transaction.load_time)
 
 
-def merge_into_star(transaction: Transaction, staging: DataFrame, *, may_be_doubled: bool = True) -> int:
+def merge_into_star(transaction: Transaction, staging: DataFrame) -> int:
     """Extend the dimensions, then upsert the facts by row id. Returns the highest earlier ``sales_key``.
 
     A line takes the place and the key of the stored fact with its row id. New members get keys that no
-    fact uses either, since a dangling key would otherwise come to point at a stranger.
+    fact uses either, since a dangling key would otherwise come to point at a stranger. The new facts are
+    validated before the transaction can publish them.
 
-    If the stored facts ``may_be_doubled``, the whole history is reduced to the lowest key per row id.
-    Otherwise only the facts in the range of the new row ids are matched.
+    Facts that a rebuild or merge has left are read only near the new row ids. Any others are first searched
+    for their highest keys and reduced to the lowest key per row id.
     """
     transaction.create({name: WAREHOUSE_SCHEMAS[name] for name in STAR_TABLES})
-    stored = transaction[FACTS]
-    used = highest_keys(stored, "sales_key", *DIMENSION_KEYS)
+    stored, note = transaction[FACTS], transaction.notes.get(KEYS_IN_USE, {})
+    is_vouched_for = note.get("files") == _fact_files(transaction)
+    used = note["highest"] if is_vouched_for else highest_keys(stored, "sales_key", *DIMENSION_KEYS)
     run_together(
         transaction.spark,
-        (partial(extend_dimension, transaction, staging, dimension, used[dimension.key]) for dimension in DIMENSIONS),
+        (partial(extend_dimension, transaction, staging, each, used.get(each.key, 0)) for each in DIMENSIONS),
     )
 
-    stored_keys = stored.select("row_id", "sales_key")
-    if not may_be_doubled:
-        stored_keys = stored_keys.where(in_range_of(staging, "row_id"))
-    first_keys = stored_keys.groupBy("row_id").agg(F.min("sales_key").alias("sales_key"))
-    lines = to_facts(staging, transaction).join(first_keys, "row_id", "left")
-    # Lines without a stored key sort first, so they take the numbers right after the last key in use.
-    lines = number_rows(lines, ["sales_key", "row_id"], "new_key", after=used["sales_key"])
-    doubled = later_copies(stored_keys, ["row_id"], "sales_key", "first_key")
-    outdated = lines.select("sales_key").dropna().union(doubled.select("sales_key"))
-    transaction.merge(
-        FACTS,
-        outdated=materialize(outdated, "outdated-facts"),
-        rows=lines.withColumns({"sales_key": F.coalesce("sales_key", "new_key"), "loaded_at": transaction.load_time}),
-    )
+    nearby = stored.where(in_range_of(staging, "row_id")).groupBy("row_id").agg(F.min("sales_key").alias("sales_key"))
+    is_new = F.isnull("sales_key")
+    lines, added = materialize_counting(to_facts(staging, transaction).join(nearby, "row_id", "left"), "lines", is_new)
+    inserts = number_rows(lines.where(is_new).drop("sales_key"), ["row_id"], "sales_key", after=used["sales_key"])
+    facts = lines.where(~is_new).unionByName(inserts).withColumn("loaded_at", transaction.load_time)
+    outdated = lines.where(~is_new).select("sales_key")
+    if not is_vouched_for:
+        doubled = later_copies(stored.select("row_id", "sales_key"), ["row_id"], "sales_key", "first_key")
+        outdated = materialize(outdated.union(doubled.select("sales_key")), "outdated-facts")
+    steps = (partial(validate_facts, facts, transaction), partial(transaction.merge, FACTS, outdated, facts))
+    run_together(transaction.spark, steps)
+    vouch_for_facts(transaction, {**used, "sales_key": used["sales_key"] + added})
     return used["sales_key"]
 
 
+def vouch_for_facts(transaction: Transaction, highest: Mapping[str, int]) -> None:
+    """Note that each row id has one fact, and the ``highest`` sales key and keys that no dimension holds.
+
+    The note names the table's files, so it lapses as soon as another job changes them.
+    """
+    transaction.notes[KEYS_IN_USE] = {"files": _fact_files(transaction), "highest": dict(highest)}
+
+
+def _fact_files(transaction: Transaction) -> str:
+    paths = transaction.tables[FACTS].to_json(transaction.root)["paths"]
+    return hashlib.sha256("\n".join(paths).encode()).hexdigest()
+
+
 def merge_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the customer dimension after merging staging into it, with what happened to each row."""
     warehouse = working_copy(spark, data_dir, CUSTOMER.table)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import with_attributes
 from tillhouse.operators.ordered import number_stored_rows
-from tillhouse.plans.model.dimensions import rebuild_dimension, to_facts
-from tillhouse.plans.model.merges import merge_into_star
+from tillhouse.plans.model.dimensions import descriptions, members, rebuild_dimension, report_conflicts, to_facts
+from tillhouse.plans.model.merges import merge_into_star, vouch_for_facts
 from tillhouse.plans.quality.constraints import validate_star
-from tillhouse.schemas import DIMENSION_KEYS, DIMENSIONS, FACTS, FIELDS, STAGING, WAREHOUSE_SCHEMAS
+from tillhouse.schemas import CUSTOMER, DIMENSION_KEYS, DIMENSIONS, FACTS, FIELDS, STAGING, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Transaction, working_copy
 
@@ -32,17 +32,26 @@ def rebuild_star(transaction: Transaction, *, strict: bool = False) -> None:
     builds = [partial(rebuild_dimension, transaction, staging, dimension, strict=strict) for dimension in DIMENSIONS]
     lines, *_ = run_together(transaction.spark, [partial(number_stored_rows, staging, "sales_key"), *builds])
     facts = to_facts(lines, transaction, "sales_key")
-    transaction.replace(FACTS, facts.withColumn("loaded_at", transaction.load_time))
+    count = transaction.replace(FACTS, facts.withColumn("loaded_at", transaction.load_time))
     validate_star(transaction)
+    vouch_for_facts(transaction, {"sales_key": count})
     transaction.notes[STAR_AS_OF] = transaction.started_at.isoformat()
 
 
-def update_star(transaction: Transaction) -> None:
-    """Merge the staging lines loaded since the star was last built or updated; all of them the first time."""
+def update_star(transaction: Transaction, *, strict: bool = False) -> None:
+    """Merge the staging lines loaded since the star was last built or updated; all of them the first time.
+
+    Customers whom these lines describe in several ways, or otherwise than the dimension does, are listed in
+    ``customer_conflicts``, or fail the update if ``strict``.
+    """
     lines, as_of = transaction[STAGING], transaction.notes.get(STAR_AS_OF)
     if as_of:
         lines = lines.where(F.col("loaded_at") > datetime.fromisoformat(as_of))
-    merge_into_star(transaction, lines, may_be_doubled=not as_of)
+    transaction.create(WAREHOUSE_SCHEMAS)
+    arriving = descriptions(lines, CUSTOMER).distinct()
+    known = descriptions(transaction[CUSTOMER.table], CUSTOMER).join(arriving, "customer_id", "left_semi")
+    report_conflicts(transaction, members(arriving.unionByName(known), CUSTOMER), strict=strict)
+    merge_into_star(transaction, lines)
     transaction.notes[STAR_AS_OF] = transaction.started_at.isoformat()
 
 

@@ -11,13 +11,16 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import require_none
+from tillhouse.errors import EXAMPLES_SHOWN, RuleViolation, require_none
 from tillhouse.operators.repeats import count_surplus
 from tillhouse.plans.model.dimensions import descriptions
-from tillhouse.schemas import CUSTOMER, DIMENSION_KEYS, DIMENSIONS, FACTS, GEO, STAGING, STAR_TABLES, WAREHOUSE_SCHEMAS
+from tillhouse.schemas import CUSTOMER, DIMENSION_KEYS, DIMENSIONS, FACTS, GEO, STAGING, WAREHOUSE_SCHEMAS, Dimension
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Tables, open_tables
 
+_INCOMPLETE = "required fields are null"
+_DANGLING = "facts refer to members that do not exist"
+
 
 def required_field_counts(tables: Tables, names: Iterable[str] = WAREHOUSE_SCHEMAS) -> DataFrame:
     """(table_name, column_name, table_rows, null_rows) for every column that its table declares as required."""
@@ -76,30 +79,49 @@ def dangling_keys(star: Tables, *, strict: bool = False) -> DataFrame:
     usage = key_usage(star, F.count("*").alias("fact_rows"), F.min("sales_key").alias("first_sales_key"))
     offences = usage.where("key IS NOT NULL AND NOT known").drop("known").withColumnRenamed("key", "missing_key")
     if strict:
-        require_none(offences, "facts refer to members that do not exist")
+        require_none(offences, _DANGLING)
     return offences
 
 
 def validate_star(star: Tables) -> None:
     """Raise ``RuleViolation`` unless the five tables meet all their declared constraints."""
-    repeated_facts = (
-        count_surplus(star[FACTS], key).where("surplus > 0").selectExpr(f"'{key}' AS key", "surplus")
-        for key in ("sales_key", "row_id")
-    )
-    member_keys = (
-        star[dimension.table].selectExpr(f"'{', '.join(key)}' AS key", f"to_json(array({', '.join(key)})) AS value")
-        for dimension in DIMENSIONS
-        for key in ([dimension.key], dimension.natural_key)
-    )
-    member_counts = reduce(DataFrame.union, member_keys).groupBy("key", "value").count()
-    offences = {
-        "required fields are null": required_field_counts(star, STAR_TABLES).where("null_rows > 0"),
-        "fact keys are not unique": reduce(DataFrame.union, repeated_facts),
-        "dimension keys are not unique": member_counts.where("count > 1"),
-        "facts refer to members that do not exist": dangling_keys(star),
-    }
-    checks = (partial(require_none, rows, problem) for problem, rows in offences.items())
-    run_together(star[FACTS].sparkSession, checks)
+    _require_no_offences(*_fact_offences(star), _member_offences(star))
+
+
+def validate_facts(facts: DataFrame, star: Tables) -> None:
+    """Raise ``RuleViolation`` unless these facts are complete, unique among themselves and known to the dimensions."""
+    dimensions = {dimension.table: star[dimension.table] for dimension in DIMENSIONS}
+    _require_no_offences(*_fact_offences({**dimensions, FACTS: facts}))
+
+
+def _fact_offences(star: Tables) -> tuple[DataFrame, DataFrame]:
+    """What is wrong with the facts, each row with its ``problem``: one scan for nulls and keys, one for references."""
+    keys = star[FACTS].select(_lacks_required(FACTS).alias("lacks"), "sales_key", "row_id")
+    counts = count_surplus(keys.unpivot("lacks", None, "key", "id"), "id", ["key"], incomplete=F.col("lacks"))
+    problem = F.when(F.col("incomplete") > 0, _INCOMPLETE).when(F.col("surplus") > 0, "fact keys are not unique")
+    return counts.withColumn("problem", problem), dangling_keys(star).withColumn("problem", F.lit(_DANGLING))
+
+
+def _member_offences(star: Tables) -> DataFrame:
+    def keys(dimension: Dimension) -> DataFrame:
+        values = (F.to_json(F.struct(*key)) for key in ([dimension.key], dimension.natural_key))
+        lacks = _lacks_required(dimension.table).alias("lacks")
+        return star[dimension.table].select(F.lit(dimension.table), F.explode(F.array(*values)), lacks)
+
+    members = reduce(DataFrame.union, map(keys, DIMENSIONS)).toDF("table", "key", "lacks").groupBy("table", "key")
+    problem = F.when(F.some("lacks"), _INCOMPLETE).when(F.count("*") > 1, "dimension keys are not unique")
+    return members.agg(problem.alias("problem"))
+
+
+def _lacks_required(table: str) -> Column:
+    return F.expr(" OR ".join(f"{field.name} IS NULL" for field in WAREHOUSE_SCHEMAS[table] if not field.nullable))
+
+
+def _require_no_offences(*findings: DataFrame) -> None:
+    searches = (partial(rows.where(F.isnotnull("problem")).take, EXAMPLES_SHOWN) for rows in findings)
+    for examples in run_together(findings[0].sparkSession, searches):
+        if examples:
+            raise RuleViolation(examples[0].problem, examples)
 
 
 def audit_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def refresh(
 
     steps = {
         "staging": stage_lines,
-        "star": update_star if incremental else partial(rebuild_star, strict=strict),
+        "star": partial(update_star if incremental else rebuild_star, strict=strict),
         "reports": publish_reports,
     }
     progress = warehouse.snapshot().notes.get("refresh", {})
