@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,7 @@ pytestmark = pytest.mark.slow
 
 QUERIES = named_queries()
 TABLES = ("sample", "odd", "empty")
+COLUMNS = dict(entry.split(": ") for entry in Path(__file__).with_name("query_columns.txt").read_text().splitlines())
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +36,17 @@ def folders(data_dir, tmp_path_factory):
 def runs(request, spark, folders):
     """Start the queries of all selected tests, several at a time, since each leaves most cores idle.
 
-    The odd tables also get a session that is unlike the usual one.
+    Every result must have the columns and types of ``query_columns.txt``. The odd tables also get a session
+    that is unlike the usual one.
     """
     unusual = spark.newSession()
     for key, value in {**CLUSTER_LIKE, "spark.sql.session.timeZone": "Pacific/Auckland"}.items():
         unusual.conf.set(key, value)
 
     def run(name, tables):
-        return dicts(QUERIES[name](unusual if tables == "odd" else spark, folders[tables]))
+        result = QUERIES[name](unusual if tables == "odd" else spark, folders[tables])
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        return dicts(result)
 
     # PySpark sets up its callbacks with the first stream, and two threads must not do that at once.
     run("stream_region_sales", "empty")
