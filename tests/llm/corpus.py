@@ -44,7 +44,7 @@ ODD_ROWS = [
     (None, prose("no id")),
     (None, prose("twice")),
     (None, None),
-    (-(2**63), "Ünïcödé 😀 İ\x00ſ\r\n 日本語"),
+    (-(2**63), "Ünïcödé 😀 İ\x00ſ\r\n\N{LINE SEPARATOR}日本語"),
     (2**63 - 1, "x"),
 ]
 
