@@ -195,7 +195,8 @@ def test_a_batch_replaces_staging_only_if_all_of_it_is_sound(warehouse, tmp_path
 
 def test_one_very_wide_upload_does_no_harm(spark, warehouse, tmp_path):
     extra = [f"note {number}" for number in range(25_000)]
-    uploads = {"a.csv": csv_text([raw_record(1)]), "b.csv": csv_text([raw_record(2)], extra + HEADINGS, [*extra, *FIELDS])}
+    wide = csv_text([raw_record(2)], extra + HEADINGS, [*extra, *FIELDS])
+    uploads = {"a.csv": csv_text([raw_record(1)]), "b.csv": wide}
     extract_uploads(spark, write_archive(tmp_path, uploads), warehouse.root)
     assert tuples(warehouse[PROCESSED], "row_id", "profit") == [(1, "2.00"), (2, "2.00")]
 

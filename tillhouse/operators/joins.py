@@ -45,7 +45,7 @@ def in_range_of(batch: DataFrame, key: str) -> Column:
     if batch.schema[key].dataType == StringType():
         coarsenings = [F.substring(key, 1, length) for length in (32, 24, 20, 16, 14, 12, 10, 8, 6, 4, 2, 0)]
     else:
-        coarsenings = [F.shiftright(F.col(key).cast("bigint"), bits) for bits in (8, 12, 16, 20, 24, 28, 32, 40, 48, 63)]
+        coarsenings = [F.shiftright(F.col(key).cast("bigint"), bits) for bits in (*range(8, 33, 4), 40, 48, 63)]
     keys = batch.select(key).dropna()
     group_counts = keys.agg(*(F.approx_count_distinct(coarse, 0.2) for coarse in coarsenings)).first()
     finest = next(coarse for coarse, groups in zip(coarsenings, group_counts, strict=True) if groups <= _RANGES)
