@@ -122,7 +122,9 @@ class LineIndex:
         return long_lines.withColumn("key", digest(fold_ascii_case(F.col("line")))).drop("line")
 
     def _address(self) -> dict[str, Column]:
-        return {"shard": F.pmod(F.hash("key"), F.lit(self.rule.shards)), "hash": F.xxhash64("key")}
+        # Were the shard nullable, Spark would compute every key twice, the first time only to filter out nulls.
+        shard = F.coalesce(F.pmod(F.hash("key"), F.lit(self.rule.shards)), F.lit(0))
+        return {"shard": shard, "hash": F.xxhash64("key")}
 
     def _is_repeated(self, count: str) -> Column:
         return F.col(count) >= self.rule.min_documents
