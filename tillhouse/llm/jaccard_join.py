@@ -9,6 +9,9 @@
 Candidate pairs thus never exist as rows, each is verified once however many bands it shares, and a crowded
 bucket becomes many equal tasks instead of being cut short. No reported link is false.
 
+A huge group of near copies would still make tiles by the square of its size. So texts that fill several
+blocks are first examined in linear time for a crowd: a set whose links need not be looked at one by one.
+
 Words are what white space separates, in lower case. A text of fewer than n words is a single n-gram, so
 null, empty and blank texts are all alike and like nothing else. A similarity equal to the threshold links.
 """
@@ -25,14 +28,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrow_text import map_texts
 from tillhouse.llm.columns import GIVEN, digest, unwrap, whole_text, wrap
-from tillhouse.llm.minhash import Banding, jaccard_matrix
+from tillhouse.llm.minhash import Banding, closeness_to_consensus, jaccard_matrix
 from tillhouse.llm.selection import sift
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.repeats import keep_first
 from tillhouse.sources.scratch import materialize, materialize_counting
 
-_NO_CROWD = 0
+_NO_CROWD = b""
 
 
 @dataclass(frozen=True)
@@ -56,11 +59,18 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 
     ``n_links`` counts the other rows that are similar to it, identical ones included. ``text_id`` is the
     largest id among the rows with its very text, and ``class_id`` the largest among those that a chain of links
-    leads to; either is null if none of these rows has an id. Counting the links among many different but
-    similar texts takes work that grows with the square of their number, which ``drop_near_copies`` avoids.
+    leads to; either is null if none of these rows has an id.
+
+    A crowd here is a clique, whose links follow from its size. Texts that are only loosely alike are compared.
     """
     search = _Search(documents, similarity)
-    found = search.summaries(search.routes())
+    cliques = search.cliques()
+    found = search.summaries(search.routes(cliques))
+    if cliques is not None:
+        members = cliques.join(search.texts, "digest")
+        wholes = members.groupBy("crowd").agg(F.min("digest").alias("root"), F.sum("copies").alias("rows"))
+        members = join_summary(members, wholes, ["crowd"])
+        found = found.union(members.select("digest", "root", "text_id", F.col("rows") - F.col("copies")))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"), F.max("id").alias("id"))
     linked = materialize(totals.join(_components(found), "node"), "linked-texts")
     classes = linked.groupBy("component").agg(F.max("id").alias("class_id"))
@@ -79,16 +89,13 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, unchanged: that with the largest id, or any one of several that share it.
 
-    Texts that fill several blocks are first compared only with the blocks next to their own. Those that this
-    shows to be one class are not compared with each other again, so a huge class takes linear work.
+    Only classes matter, so a crowd here is any set of texts that is connected, however loosely.
     """
     search = _Search(documents.select("doc_id", "text"), similarity)
-    chain, crowded = materialize_counting(search.chain(), "chain")
-    if crowded:
-        known = materialize(_components(search.summaries(chain)), "known-classes")
-        found = search.summaries(search.routes(known)).select("node", "neighbour").union(known)
-    else:
-        found = search.summaries(search.routes())
+    crowds = search.connected_crowds()
+    found = search.summaries(search.routes(crowds)).select("node", "neighbour")
+    if crowds is not None:
+        found = found.union(crowds)
     linked = search.texts.join(_components(found).toDF("digest", "component"), "digest", "left")
     grouped = linked.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     groups = materialize(grouped.select("digest", F.coalesce("component", "digest").alias("group")), "text-groups")
@@ -131,17 +138,47 @@ class _Search:
             *(F.first(name).alias(name) for name in ("size", "bands")),
         )
         self.texts = materialize(texts, "distinct-texts")
-        self.homes = materialize(_homes(self.texts), "homes")
-
-    def routes(self, known: DataFrame | None = None) -> DataFrame:
-        """Routes to all blocks that share a bucket, except those within one large ``known`` (node, component)."""
-        homes = self.homes.withColumn("crowd", F.lit(_NO_CROWD).cast("bigint"))
-        if known is not None:
-            large = known.groupBy("component").count().where(F.col("count") > self.similarity.block_texts)
-            crowds = join_summary(known, large, ["component"], "left_semi").select("node", F.xxhash64("component"))
-            homes = self.homes.join(crowds.toDF("digest", "crowd"), "digest", "left")
-            homes = materialize(homes.withColumn("home", F.coalesce("crowd", "home")).fillna(_NO_CROWD), "homes")
-        members = self._in_blocks(homes).select("digest", "crowd", "block", F.explode("buckets").alias("bucket"))
+        homes = self._in_blocks(materialize(_homes(self.texts), "homes"))
+        self.homes, self.crowded = materialize_counting(homes, "blocks", F.col("blocks") > 1)
+
+    def cliques(self) -> DataFrame | None:
+        """Crowds in which every text is linked to every other.
+
+        The first block of a home votes on a consensus. One minus the Jaccard similarity is a metric, so texts
+        that are within half the linking distance of that consensus are all within the whole of each other.
+        """
+        if not self.crowded:
+            return None
+        n, least = self.similarity.n, (1 + self.similarity.threshold) / 2
+
+        def core(rows: pa.Table) -> pa.Table:
+            part = rows["part"].to_numpy()
+            closeness = closeness_to_consensus(rows["text"].combine_chunks(), n, part == 0)
+            return rows.select(["digest", "home"]).filter((part == rows["sent_to"].to_numpy()) & (closeness > least))
+
+        crowded = self._with_text(self.homes.where(F.col("blocks") > 1)).withColumn("part", _part(0))
+        sent_to = F.explode(F.expr("if(part = 0, sequence(0, blocks - 1), array(part))")).alias("sent_to")
+        blocks = crowded.select("digest", "text", "home", "part", sent_to).groupBy("home", "sent_to")
+        cores = blocks.applyInArrow(core, "digest binary, home bigint")
+        return self._large(cores.selectExpr("digest", "unhex(hex(home))"))
+
+    def connected_crowds(self) -> DataFrame | None:
+        """Crowds that are one class, named by one of their texts, from comparing each block with the next."""
+        if not self.crowded:
+            return None
+        partners = F.array_distinct(F.array(*map(_block, (-1, 0, 1)))).alias("partners")
+        chain = self.homes.where(F.col("blocks") > 1).select("digest", "block", partners)
+        return self._large(_components(self.summaries(chain)))
+
+    def routes(self, crowds: DataFrame | None = None) -> DataFrame:
+        """Routes to all blocks that share a bucket, except to those of a text's own crowd."""
+        homes = self.homes.withColumn("crowd", F.lit(_NO_CROWD))
+        if crowds is not None:
+            homes = self.homes.drop("blocks").join(crowds, "digest", "left")
+            home = F.when(F.col("crowd").isNull(), F.col("home")).otherwise(F.xxhash64("crowd"))
+            homes = homes.withColumns({"home": home, "crowd": F.coalesce("crowd", F.lit(_NO_CROWD))})
+            homes = self._in_blocks(materialize(homes, "homes"))
+        members = homes.select("digest", "crowd", "block", F.explode("buckets").alias("bucket"))
         sides = members.groupBy("bucket", "crowd").agg(F.collect_set("block").alias("blocks"))
         sides = sides.groupBy("bucket").agg(F.collect_list(F.struct("crowd", "blocks")).alias("sides"))
         others = F.filter("sides", lambda side: (side["crowd"] == _NO_CROWD) | (side["crowd"] != F.col("crowd")))
@@ -151,11 +188,6 @@ class _Search:
         routes = met.agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("partners"))
         return materialize(routes.where(F.size("partners") > 0), "routes")
 
-    def chain(self) -> DataFrame:
-        """Routes to a text's own block and the two next to it, for the homes that have several."""
-        crowded = self._in_blocks(self.homes).where(F.col("blocks") > 1)
-        return crowded.select("digest", "block", F.array_distinct(F.array(*map(_block, (-1, 0, 1)))).alias("partners"))
-
     def summaries(self, routes: DataFrame) -> DataFrame:
         """(node, neighbour, id, links) per tile and linked text; the neighbour is a text of the same class."""
         found = self.verify(routes, _summarise, "node binary, neighbour binary, id bigint, links bigint")
@@ -172,13 +204,23 @@ class _Search:
             rows, columns = np.nonzero(np.triu(is_link, 1) if key[0] == key[1] else is_link)
             return report(tile, left[rows], right[columns], jaccard[rows, columns])
 
-        possible, _ = sift(self.documents.select(digest(whole_text()).alias("digest"), "text"), routes, "digest")
-        candidates = keep_first(possible, ["digest"], ["digest"]).join(routes, "digest").join(self.texts, "digest")
-        candidates = candidates.withColumn("text", F.make_valid_utf8(whole_text()))
+        candidates = self._with_text(routes).join(self.texts, "digest")
         sent = candidates.select("digest", "text", "text_id", "copies", "block", F.explode("partners").alias("partner"))
         tiles = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         return tiles.drop("partner").groupBy("low", "high").applyInArrow(verify_tile, schema)
 
+    def _with_text(self, wanted: DataFrame) -> DataFrame:
+        possible, _ = sift(self.documents.select(digest(whole_text()).alias("digest"), "text"), wanted, "digest")
+        found = keep_first(possible, ["digest"], ["digest"]).join(wanted, "digest")
+        return found.withColumn("text", F.make_valid_utf8(whole_text()))
+
+    def _large(self, groups: DataFrame) -> DataFrame | None:
+        """The rows (digest, crowd) of the groups that fill more than a block, if there are any."""
+        groups = materialize(groups.toDF("digest", "crowd"), "groups")
+        large = groups.groupBy("crowd").count().where(F.col("count") > self.similarity.block_texts)
+        crowds, members = materialize_counting(join_summary(groups, large, ["crowd"], "left_semi"), "crowds")
+        return crowds.select("digest", "crowd") if members else None
+
     def _in_blocks(self, homes: DataFrame) -> DataFrame:
         needed = F.greatest(F.count("*") / self.similarity.block_texts, F.sum("size") / self.similarity.block_bytes)
         sizes = homes.groupBy("home").agg(F.ceil(needed).alias("blocks"))
@@ -199,9 +241,13 @@ def _homes(texts: DataFrame) -> DataFrame:
     return shared.agg(F.collect_list("bucket").alias("buckets"), home.alias("home"))
 
 
+def _part(shift: int) -> Column:
+    """The number of a text's block among those of its home, or of the one that many places on in a circle."""
+    return F.pmod(F.hash("digest").cast("bigint") + shift, F.col("blocks"))
+
+
 def _block(shift: int) -> Column:
-    """A text's block among those of its home, or the one that many places further round."""
-    return F.xxhash64("home", F.pmod(F.hash("digest").cast("bigint") + shift, F.col("blocks")))
+    return F.xxhash64("home", _part(shift))
 
 
 def _components(links: DataFrame) -> DataFrame:

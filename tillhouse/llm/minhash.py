@@ -51,11 +51,7 @@ class Banding:
 
 def jaccard_matrix(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of the full n-gram sets of the texts at ``left`` to those at ``right``."""
-    owners, grams = Pieces.words(texts).ngrams(n)
-    order = np.argsort(grams, kind="stable")
-    distinct = order[run_starts(grams[order], owners[order])]
-    owners, starts = owners[distinct], run_starts(grams[distinct])
-    holders = np.diff(starts, append=len(owners))
+    owners, starts, holders = _postings(texts, n)
 
     # N-grams with the same holders, such as all those of a shared passage, become one column with a weight.
     tags = np.random.default_rng(_SEED).integers(1 << 63, size=len(texts))
@@ -74,3 +70,20 @@ def jaccard_matrix(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray)
         common += (holds[left] * part) @ holds[right].T
     sizes = np.bincount(owners)
     return common / (sizes[left, None] + sizes[right] - common)
+
+
+def closeness_to_consensus(texts: pa.Array, n: int, is_voter: np.ndarray) -> np.ndarray:
+    """Each text's Jaccard similarity to the set of n-grams that most of the voters among them hold."""
+    owners, starts, holders = _postings(texts, n)
+    is_agreed = 2 * np.add.reduceat(is_voter[owners], starts, dtype=np.int64) > is_voter.sum()
+    common = np.bincount(owners, np.repeat(is_agreed, holders))
+    return common / (np.bincount(owners) + is_agreed.sum() - common)
+
+
+def _postings(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts that hold each distinct n-gram, end to end; where each n-gram's begin; and how many they are."""
+    owners, grams = Pieces.words(texts).ngrams(n)
+    order = np.argsort(grams, kind="stable")
+    distinct = order[run_starts(grams[order], owners[order])]
+    starts = run_starts(grams[distinct])
+    return owners[distinct], starts, np.diff(starts, append=len(distinct))
