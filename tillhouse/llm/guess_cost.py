@@ -2,20 +2,23 @@
 
 The value is cut into words, dates, repeats, keyboard walks and spans that only brute force finds. Costs are
 base-10 logarithms of guesses, so they add up, and dynamic programming finds the cheapest cut. The work is
-linear in the value's length.
+linear in the value's length, and it takes a few bytes of memory per character.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 import string
+from array import array
 from collections.abc import Iterator, Mapping
-from itertools import chain
 from typing import NamedTuple
 
 SHORTEST_WORD, LONGEST_WORD = 3, 24
 
+PATTERNS = ("brute", "word", "date", "repeat", "walk")
+
 _BRUTE_FORCE = 1.0
 _NEW_PATTERN = math.log10(4)
 _VARIANT = math.log10(2)
@@ -61,34 +64,38 @@ class Part(NamedTuple):
 
 def cheapest_parts(value: str, word_costs: Mapping[str, float]) -> list[Part]:
     """The parts, in order, that cover the value at the least total cost; ``word_costs`` is keyed in lower case."""
-    ending_at: dict[int, list[Part]] = {}
-    for part in pattern_parts(value, word_costs):
-        ending_at.setdefault(part.end, []).append(part)
-    costs: list[float] = [0.0]
-    last_parts: list[Part] = []
+    # For each length of prefix: its least cost, and the start and pattern of its last part then.
+    costs, starts, patterns = array("d", [0]), array("i", [0]), bytearray(1)
+    candidates = pattern_parts(value, word_costs)
+    part = next(candidates, None)
     for end in range(1, len(value) + 1):
-        start = last_parts[-1].start if last_parts and last_parts[-1].pattern == "brute" else end - 1
-        options = [Part("brute", start, end, (end - start) * _BRUTE_FORCE), *ending_at.get(end, ())]
-        last_parts.append(best := min(options, key=lambda part: costs[part.start] + part.cost))
-        costs.append(costs[best.start] + best.cost)
+        costs.append(costs[-1] + _BRUTE_FORCE)
+        starts.append(end - 1 if patterns[-1] else starts[-1])
+        patterns.append(0)
+        while part and part.end == end:
+            if (cost := costs[part.start] + part.cost) < costs[end]:
+                costs[end], starts[end], patterns[end] = cost, part.start, PATTERNS.index(part.pattern)
+            part = next(candidates, None)
     parts, end = [], len(value)
     while end:
-        parts.append(last_parts[end - 1])
-        end = parts[-1].start
+        parts.append(Part(PATTERNS[patterns[end]], starts[end], end, costs[end] - costs[starts[end]]))
+        end = starts[end]
     return parts[::-1]
 
 
 def pattern_parts(value: str, word_costs: Mapping[str, float]) -> Iterator[Part]:
-    """All spans that follow a pattern. Their costs include that of choosing among the patterns."""
-    for part in chain(_words(value, word_costs), _dates(value), _repeats(value), _walks(value)):
+    """All spans that follow a pattern, by their ends. Their costs include that of choosing among the patterns."""
+    dates = (_dates(value, form, choices) for form, choices in _DATES)
+    repeats = (_repeats(value, form) for form in _REPEATS)
+    for part in heapq.merge(_words(value, word_costs), *dates, *repeats, _walks(value), key=lambda part: part.end):
         yield part._replace(cost=part.cost + _NEW_PATTERN)
 
 
 def _words(value: str, word_costs: Mapping[str, float]) -> Iterator[Part]:
     lower = "".join(character.lower()[0] for character in value)
     plain = lower.translate(_LOOKALIKES)
-    for start in range(len(value)):
-        for end in range(start + SHORTEST_WORD, min(start + LONGEST_WORD, len(value)) + 1):
+    for end in range(SHORTEST_WORD, len(value) + 1):
+        for start in range(max(end - LONGEST_WORD, 0), end - SHORTEST_WORD + 1):
             if (word := plain[start:end]) in word_costs:
                 written = value[start:end]
                 capitals = 1 if written.isupper() else sum(map(str.isupper, written))
@@ -96,17 +103,13 @@ def _words(value: str, word_costs: Mapping[str, float]) -> Iterator[Part]:
                 yield Part("word", start, end, word_costs[word] + (capitals + disguises) * _VARIANT)
 
 
-def _dates(value: str) -> Iterator[Part]:
-    for form, choices in _DATES:
-        for match in form.finditer(value):
-            yield Part("date", *match.span(1), math.log10(choices))
+def _dates(value: str, form: re.Pattern, choices: int) -> Iterator[Part]:
+    return (Part("date", *match.span(1), math.log10(choices)) for match in form.finditer(value))
 
 
-def _repeats(value: str) -> Iterator[Part]:
+def _repeats(value: str, form: re.Pattern) -> Iterator[Part]:
     """The copies that follow a unit. The unit itself is paid for as whatever it is."""
-    for form in _REPEATS:
-        for match in form.finditer(value):
-            yield Part("repeat", match.end(1), match.end(), math.log10(len(match[0])))
+    return (Part("repeat", match.end(1), match.end(), math.log10(len(match[0]))) for match in form.finditer(value))
 
 
 def _walks(value: str) -> Iterator[Part]:
