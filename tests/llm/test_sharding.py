@@ -2,11 +2,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, with_columns_intact
 from tests.support.results import dicts, tuples
-from tillhouse.llm.sharding import Lot, assign_shards, grant
+from tillhouse.llm.sharding import Lot, assign_shards, grant, write_shards
 
 
 def link_table(spark, links):
@@ -55,6 +56,16 @@ def test_the_placement_does_not_depend_on_partitioning(spark):
     assert tuples(assign_shards(rows, links, 3)) == tuples(assign_shards(rows.repartition(5, "text"), links, 3))
 
 
+def test_a_written_shard_reads_back_in_the_order_of_its_slots(spark, tmp_path, as_on_a_cluster):
+    rows = documents(spark, [(at, f"text {at:03}") for at in range(200)])
+    write_shards(assign_shards(rows, link_table(spark, []), 2), str(tmp_path / "shards"))
+    for shard in range(2):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        written = [row for file in files for row in pq.read_table(file).to_pylist()]
+        assert len(files) > 1 and [row["slot"] for row in written] == list(range(100))
+        assert all(row["text"] == f"text {row['doc_id']:03}" for row in written)
+
+
 def test_full_shards_can_still_exchange_in_a_circle():
     circle = [Lot(5, 0, 1, 30), Lot(5, 1, 2, 30), Lot(5, 2, 0, 30)]
     assert grant([*circle, Lot(1, 0, 1, 10)], np.full(3, 100.0), 100, 0.01) == circle

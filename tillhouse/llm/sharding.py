@@ -59,16 +59,18 @@ def assign_shards(
     No move takes a shard more than ``slack`` away from the mean ``size``, so a group too large for one shard is
     split, and shards differ from the mean by at most that plus one document. ``size`` defaults to
     ``stored_size`` and counts as 1 if it is null or less. A row with a null id has no links, and of rows that
-    share an id only one has them. All columns are shuffled along, so leave out those that are not needed.
+    share an id only one has them. Only ids and sizes take part in the sweeps; the other columns are stored
+    once and joined back at the end.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     weight = F.greatest((stored_size() if size is None else size).cast("bigint"), F.lit(1))
     rows = documents.select(wrap(documents), "doc_id", weight.alias("size"))
     rows = rows.withColumn("serial", F.monotonically_increasing_id())
-    rows, (total, count) = materialize_measuring(rows, "sizes", F.array(F.sum("size"), F.count("*")))
+    stored, (total, count) = materialize_measuring(rows, "sizes", F.array(F.sum("size"), F.count("*")))
     if not count:
-        return unwrap(rows, {"shard": F.lit(0), "slot": F.lit(0).cast("bigint")})
+        return unwrap(stored, {"shard": F.lit(0), "slot": F.lit(0).cast("bigint")})
+    rows = stored.drop(GIVEN)
 
     both_ways = links.toDF("one", "other").selectExpr("stack(2, one, other, other, one) AS (doc_id, neighbour)")
     edges = materialize(both_ways.where(F.col("doc_id") != F.col("neighbour")).distinct(), "edges")
@@ -89,9 +91,18 @@ def assign_shards(
     placed = _propagate(pour(_LINKED, np.zeros(shards)), edges, shards, total / shards, slack, max_sweeps)
     for each in (_LARGE, _SMALL):
         placed = placed.unionByName(pour(each, _loads(placed, shards)))
-    placed = placed.select(GIVEN, "doc_id", "size", "serial", "shard")
+    placed = placed.select("doc_id", "size", "serial", "shard")
     numbered = look_back(placed, ["shard"], [F.hash("doc_id"), *shuffled], sums={"slot": F.lit(1)})
-    return unwrap(numbered, {"shard": F.col("shard"), "slot": F.col("slot")})
+    return unwrap(stored.join(numbered, "serial"), {"shard": F.col("shard"), "slot": F.col("slot")})
+
+
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write placed rows as Parquet to a new folder with one ``shard=N`` each, whose files by name follow the slots.
+
+    Many tasks write a shard, each a range of its slots.
+    """
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def grant(lots: Iterable[Lot], loads: np.ndarray, mean: float, slack: float) -> list[Lot]:
