@@ -22,6 +22,10 @@ PAGES = {
         f"<article>{BODY}<section id=userComments><article><p>{CHATTER}</article></section></article>",
         STORY,
     ),
+    "a long comment with a headline": (
+        f"<article>{BODY}<video>No player</video></article><div class=comments><article><h1>Me</h1>{CHATTER * 9}",
+        STORY,
+    ),
     "teasers": (f"<article><h2>Teaser</h2>Read on</article><article>{BODY}</article><article>More</article>", STORY),
     "nothing but boxes": (
         f"<div><div>Site name</div></div><div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>Imprint here</div>",
@@ -79,7 +83,8 @@ def test_the_first_of_equal_regions_counts():
 def test_labelled_pages_decide_whether_a_closing_list_belongs_to_the_text(spark):
     page = f"<div><p>{FIRST}</p><ul>{'<li>two words</li>' * 10}</ul></div>{'<div><div>x</div></div>' * 10}"
     for main_text in (FIRST, "\n\n".join([FIRST] + ["two words"] * 10)):
-        pages = spark.createDataFrame([(page, main_text), (None, "x"), ("x", None)], "html string, main_text string")
+        labelled = [(page, main_text)] * 500 + [(None, "x"), ("x", None)]
+        pages = spark.createDataFrame(labelled, "html string, main_text string")
         weights = learn_weights(pages)
         assert all((weight > 0) == kind.endswith("word") for (kind, _), weight in weights.items())
         assert extract_main_text(pages, weights).first()["text"] == main_text

@@ -31,7 +31,7 @@ Weights = Mapping[tuple[str, bool | None], float]
 BLOCK_SEPARATOR = "\n\n"
 
 # Rough shares of the tokens (in the main text, elsewhere) of ordinary pages, by kind and by place. What is
-# counted is blended with them, so that a few layouts do not rule out all that they happen to lack.
+# counted is blended with them, so that neither a few pages nor a few layouts rule out all that they lack.
 _USUAL_KINDS = {
     "word": (0.900, 0.45),
     "link_word": (0.030, 0.17),
@@ -43,7 +43,7 @@ _USUAL_KINDS = {
     "clutter": (0.001, 0.03),
 }
 _USUAL_PLACES = {"inside": (0.99, 0.05), "outside": (0.01, 0.95)}
-_USUAL_PART = 0.25
+_USUAL_TOKENS, _USUAL_PART = 5000, 0.25
 _PLACE = {True: "inside", False: "outside"}
 _LEAST_WEIGHT = 0.001
 
@@ -125,7 +125,7 @@ def _labelled_counts(page: str, main_text: str) -> list[tuple[str, bool, int]]:
 def _log_odds(counts: Counter, usual: Mapping[str, tuple[float, float]]) -> dict[str, float]:
     def share(feature: str, is_main: bool) -> float:
         expected, total = usual[feature][not is_main], sum(counts[each, is_main] for each in usual)
-        seen = counts[feature, is_main] / total if total else expected
+        seen = (counts[feature, is_main] + _USUAL_TOKENS * expected) / (total + _USUAL_TOKENS)
         return _USUAL_PART * expected + (1 - _USUAL_PART) * seen
 
     return {feature: math.log(share(feature, True) / share(feature, False)) for feature in usual}

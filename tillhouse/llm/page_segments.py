@@ -32,7 +32,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _ENDED_BY_SIBLING = frozenset("a li dt dd tr th td option".split())
 
 # Elements, and words in a class, id or role, that mark page furniture.
-_CLUTTER = frozenset("aside button dialog footer form header menu nav select svg template".split())
+_CLUTTER = frozenset("aside audio button canvas dialog footer form header menu nav select svg template video".split())
 _CLUTTER_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup promo "
@@ -110,7 +110,7 @@ class _PageReader:
             self.end("p")
         if name in _ENDED_BY_SIBLING and self._open[-1].name == name:
             self.end(name)
-        if name == "main" or name == "h1" and self._depth["article"]:
+        if not self._articles and (name == "main" or name == "h1" and self._depth["article"] == 1):
             # Whatever it is called, an element around the article is layout and not furniture.
             for element in reversed(self._open):
                 if not element.is_clutter or element.name == "aside":
