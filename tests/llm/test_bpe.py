@@ -3,19 +3,14 @@ import random
 import struct
 
 import pytest
-import tiktoken
 
 from tests.llm.corpus import documents, prose, with_columns_intact
+from tests.llm.plain_versions import tiktoken_ids
 from tests.support.results import dicts
 from tillhouse.llm import bpe
 from tillhouse.llm.bpe import Vocabulary, decode, encode, encode_and_decode
 
 
-def tiktoken_ids(vocabulary):
-    pattern, ranks = vocabulary.pattern, dict(vocabulary.ranks)
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-
 @pytest.fixture(scope="module")
 def vocabulary():
     return Vocabulary.load()

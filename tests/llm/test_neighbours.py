@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.plain_versions import true_neighbours
 from tests.support.results import tuples
 from tillhouse.llm import neighbours
 from tillhouse.llm.neighbours import VectorIndex, exact_neighbours
@@ -15,13 +16,6 @@ def vector_table(spark, rows):
     return table.withColumns({name: F.lit(name) for name in ("partition", "query_id", "rank", "score", "own")})
 
 
-def brute_force(points, query_ids, k=10):
-    """(query_id, rank, vec_id, score) for vectors whose ids are their positions."""
-    for query in query_ids:
-        nearest = sorted((math.dist(points[query], point), at) for at, point in enumerate(points) if at != query)
-        yield from ((query, rank, at, pytest.approx(distance)) for rank, (distance, at) in enumerate(nearest[:k], 1))
-
-
 def test_clustered_vectors_are_found_in_a_few_of_the_partitions(spark):
     random = np.random.default_rng(10)
     centres = random.normal(size=(40, 12)) * 3
@@ -29,7 +23,7 @@ def test_clustered_vectors_are_found_in_a_few_of_the_partitions(spark):
     rows = vector_table(spark, enumerate(points))
     index = VectorIndex.build(rows, sample_size=1500)
     found = {(query, at): score for query, _, at, score in tuples(index.search(rows.where("vec_id % 50 = 0")))}
-    truth = {(query, at) for query, _, at, _ in brute_force(points, range(0, 3000, 50))}
+    truth = {(query, at) for query, _, at, _ in true_neighbours(points, range(0, 3000, 50))}
     assert len(found) == 600 and len(truth & found.keys()) >= 0.9 * 600 and index.recall >= 0.97
     assert all(score == pytest.approx(math.dist(points[query], points[at])) for (query, at), score in found.items())
     assert index.sizes.sum() == 3000 and index.sizes.max() < 2 * index.sizes.mean()
@@ -53,7 +47,8 @@ def test_blocks_lose_no_neighbour_and_ties_go_to_the_smaller_id(spark, monkeypat
     # A third of the vectors are one and the same, and all lie so far out that squared norms lose their differences.
     points = (np.random.default_rng(12).integers(4, size=(300, 3)) * (np.arange(300) % 3 > 0)[:, None] + 1e9).tolist()
     rows = vector_table(spark, enumerate(points))
-    assert tuples(exact_neighbours(rows.where("vec_id % 10 = 0"), rows)) == list(brute_force(points, range(0, 300, 10)))
+    found = exact_neighbours(rows.where("vec_id % 10 = 0"), rows)
+    assert tuples(found) == list(true_neighbours(points, range(0, 300, 10)))
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):

@@ -12,11 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import run_sql
-from tests.llm.test_bpe import tiktoken_ids
-from tests.llm.test_jaccard_join import classes
-from tests.llm.test_neighbours import brute_force
+from tests.llm.plain_versions import classes, tiktoken_ids, true_neighbours
 from tests.support.results import assert_same_rows, dicts, stored_rows, tuples
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.bpe import Vocabulary
 from tillhouse.sources.tables import table_path
 from tillhouse.sql_files import load_sql
@@ -62,6 +61,12 @@ def test_query_equals_its_sql(spark, data_dir, name):
     assert_same_rows(getattr(queries, name)(spark, data_dir), expected)
 
 
+def test_the_command_line_writes_a_query_to_a_new_folder(spark, data_dir, texts, tmp_path):
+    main(["exact_copies", data_dir, str(tmp_path / "copies")])
+    assert spark.read.parquet(str(tmp_path / "copies")).count() == len(texts)
+    assert [query.__name__ for query in queries.QUERIES] == list(COLUMNS)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, data_dir, texts):
     rows = dicts(queries.balanced_shards(spark, data_dir))
     measures = sorted((at, len(text.encode()) + 1, zlib.crc32(text.encode())) for at, text in texts.items())
@@ -77,7 +82,7 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, data_dir, texts):
 def test_neighbours_have_a_recall_of_nine_tenths(spark, large_data_dir):
     rows = sorted(stored_rows(large_data_dir, "embeddings"), key=lambda row: row["vec_id"])
     points = [row["embedding"] for row in rows]
-    truth = {(query, at) for query, _, at, _ in brute_force(points, range(0, len(points), 100))}
+    truth = {(query, at) for query, _, at, _ in true_neighbours(points, range(0, len(points), 100))}
     found = tuples(queries.nearest_neighbours(spark, large_data_dir), "query_id", "vec_id")
     assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)
 

@@ -7,6 +7,9 @@ is shuffled, and a task works on a few megabytes at a time, or on one text if th
 
 The ids are those of tiktoken's ``encode_ordinary``: special tokens are ordinary text. Null and empty texts
 have no ids. Ids come as an array of integers or, ``packed``, as their little-endian unsigned 32-bit bytes.
+Each row is coded by itself, so repeated rows and null ids make no difference and no rows give no rows. Other
+columns pass through, but ``ids`` and ``decoded`` are replaced. Which characters are letters is up to the
+installed ``regex`` package, which may know a newer Unicode version than tiktoken does.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ group of copies does not matter.
 
 Texts are equal if they are identical after lower-casing A-Z, or as they are without ``fold_case``; null
 equals empty. Of equal texts exactly one row stays: the one with the largest ``doc_id``, a null id counting
-as least, and any one of several rows that share that id.
+as least, and any one of several rows that share that id. Texts of any length are compared whole, no rows
+give no rows, and other columns pass through unless a result column of their name replaces them.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ that in the same way. One linear scan then finds the contiguous region with the
 The text has its character references decoded, one space for any white space within a block, and two line
 feeds between blocks. Furniture within the region, such as an advert between two paragraphs, is left out. A
 page that is null or has no words outside its furniture has the empty text. Of equally good regions the
-first counts. Nothing is shuffled but the counts from which the weights are learned.
+first counts. Each page is read whole and by itself, so repeated rows make no difference, no rows give no rows
+and extraction needs no shuffle. Other columns pass through, even if null, but ``text`` is replaced.
 """
 
 from __future__ import annotations

@@ -14,6 +14,8 @@ blocks are first examined in linear time for a crowd: a set whose links need not
 
 Words are what white space separates, in lower case. A text of fewer than n words is a single n-gram, so
 null, empty and blank texts are all alike and like nothing else. A similarity equal to the threshold links.
+Long texts count with all their n-grams, repeated rows are copies of each other, and no rows give no rows.
+Other columns pass through unless a result column of their name replaces them.
 """
 
 from __future__ import annotations

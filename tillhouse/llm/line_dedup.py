@@ -8,6 +8,9 @@ out when the count falls below it, so a filter is never asked to delete what it
 Most lines are not repeated. The filters clear them as the texts are scanned, and only the hits are looked
 up in the exact counts. Texts are never stored or changed by the index, so deleting documents from it gives
 exactly the results of never having inserted them.
+
+Every row comes back, repeated ones too, with all its lines judged however many they are; no rows give no
+rows. Other columns pass through unless a result column of their name replaces them.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ Vectors are rows of ``vec_id`` and ``embedding``; other columns are ignored. A r
 null, or if its vector is null, zero, holds a null or non-finite component, or is not of the commonest length.
 A query never finds its own id. Rows that repeat an id are separate candidates, but as queries they are
 answered once, for the least of their vectors. Results are (query_id, rank, vec_id, score): nearest first, from
-rank 1, ties going to the smaller id, with the distance in double precision.
+rank 1, ties going to the smaller id, with the distance in double precision. No vectors give no results.
 """
 
 from __future__ import annotations

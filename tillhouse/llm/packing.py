@@ -4,6 +4,9 @@ A document longer than the context is cut into several sequences, so nothing is
 all lengths has at most ``max_length`` entries. Dynamic programming over it chooses the bucket boundaries.
 Within a bucket, sequences are put into a fixed pseudo-random order by a distributed sort and counted off
 into batches, so a bucket may hold any share of the corpus.
+
+Null and empty texts have no tokens, and no rows give no batches. Other columns, and null ids, pass through
+unless a result column of their name replaces them.
 """
 
 from __future__ import annotations

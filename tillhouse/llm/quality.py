@@ -5,7 +5,9 @@ partition of the labelled rows sums up its normal equations, and only the total
 The sums are kept per fold, which yields a score for every labelled row from a model that has not seen it.
 Those choose the ridge penalty, and isotonic regression on their histogram maps scores to probabilities.
 
-A score depends on the text alone. A text without a word, null or not, scores 0 and is not learned from.
+A score depends on the whole text and on nothing else, so equal texts tie and other columns are left alone.
+A text without a word, null or not, scores 0 and is not learned from. A repeated row is learned from as often
+as it occurs, and no rows give no scores.
 """
 
 from __future__ import annotations

@@ -129,5 +129,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+QUERIES = (
+    balanced_shards,
+    repeated_lines,
+    nearest_neighbours,
+    quality_scores,
+    length_bucket_batches,
+    similar_documents,
+    page_main_texts,
+    bpe_tokens,
+    secret_spans,
+    exact_copies,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir).select("doc_id", "text")

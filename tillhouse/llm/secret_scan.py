@@ -6,7 +6,8 @@ part) is judged by what guessing it would cost. Ordinary words and placeholders
 that is expensive to guess is a "password" span. What a word costs is learned from the whole corpus.
 
 Spans count code points, exclude their end, and are ordered by start and then by kind. Those of different
-kinds may overlap. A null or empty text has none.
+kinds may overlap. A null or empty text has none, and long texts and values are scanned whole. Every row comes
+back, repeated ones too, and no rows give no rows. Other columns pass through, but ``secrets`` is replaced.
 """
 
 from __future__ import annotations

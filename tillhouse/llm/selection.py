@@ -26,7 +26,8 @@ def mark_possible_matches(rows: DataFrame, wanted: DataFrame, *keys: str) -> Dat
     hashes = wanted.select(F.xxhash64(*keys).alias("_hash"))
     sieve = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(sieve), word == F.col("_word"), "left")
-    return probed.select(*rows.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias(MAY_MATCH))
+    has_bits = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.withColumn(MAY_MATCH, has_bits).drop("_hash", "_word", "_bits")
 
 
 def sift(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,9 @@ requests are granted (after Ugander and Backstrom, 2013). Documents without link
 lie, so they come last and fill the shards up to one level.
 
 Only byte totals per shard and per pair of shards are ever collected.
+
+Every row is placed, whole however long it is; a null or empty text has size 1, and no rows give no rows. Ties
+are broken by hashes of the ids. Other columns pass through, but ``shard`` and ``slot`` are replaced.
 """
 
 from __future__ import annotations
