@@ -7,7 +7,7 @@ from tests.support.results import tuples
 from tillhouse.plans.quality.places import repair_places
 from tillhouse.plans.reports import kpis
 from tillhouse.plans.reports.profit_change import explain_changes
-from tillhouse.schemas import GEO, STAGING
+from tillhouse.schemas import FACTS, GEO, STAGING
 from tillhouse.sources.tables import open_tables
 
 
@@ -42,6 +42,22 @@ def test_the_published_tables_equal_the_single_reports_and_replace_earlier_ones(
         assert (published.dtypes, tuples(published)) == (alone.dtypes, tuples(alone))
 
 
+def test_updated_kpis_follow_merges_down_to_emptied_groups_and_null_totals(spark, warehouse):
+    april, may = {"order_date": "2024-04-01"}, {"order_date": "2024-05-01", "discount": "0.5"}
+    batches = [[fact(2, **april), fact(3, **may)], [fact(2, **april, profit=None), fact(3, sales="7"), fact(4)]]
+    with warehouse.transaction() as transaction:
+        for name, rows in star(spark, [fact(1)]).items():
+            transaction.replace(name, rows)
+    for batch in batches:
+        with warehouse.transaction() as transaction:
+            rows = table(spark, FACTS, batch)
+            transaction.merge(FACTS, rows.select("sales_key"), rows)
+            kpis.update_kpis(transaction)
+    for kpi in kpis.KPIS:
+        updated, anew = warehouse[kpi.table], kpis.report(kpi, warehouse)
+        assert (updated.dtypes, tuples(updated)) == (anew.dtypes, tuples(anew))
+
+
 def test_planted_causes_of_a_fall_in_profit_are_found_in_order(spark):
     regions, categories = ["East", "West", "North"], ["Garden", "Kitchen", "Toys"]
     april_profits = {("West", "Toys"): "-90", ("North", "Garden"): "-30"}

@@ -13,7 +13,7 @@ from tillhouse.plans.ingest.raw_input import USUAL_FORMAT, ExportFormat, read_ra
 from tillhouse.plans.ingest.staging import replace_staging, upsert_staging
 from tillhouse.plans.model.star import rebuild_star, update_star
 from tillhouse.plans.quality.checks import publish_quality_report
-from tillhouse.plans.reports.kpis import MONTHLY_TREND, publish_kpis
+from tillhouse.plans.reports.kpis import MONTHLY_TREND, publish_kpis, update_kpis
 from tillhouse.plans.reports.trends import monthly_totals
 from tillhouse.schemas import FACTS, RAW_FILES, RAW_LINES, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
@@ -57,7 +57,7 @@ def refresh(
     steps = {
         "staging": stage_lines,
         "star": partial(update_star if incremental else rebuild_star, strict=strict),
-        "reports": publish_reports,
+        "reports": partial(publish_reports, incremental=incremental),
     }
     progress = warehouse.snapshot().notes.get("refresh", {})
     first = STAGES.index(progress["finished"]) + 1 if progress.get("run_id") == run_id else 0
@@ -72,10 +72,14 @@ def refresh(
     return pending
 
 
-def publish_reports(transaction: Transaction) -> None:
-    """Replace the seven KPI tables and the quality report by those of the warehouse's own star."""
-    reports = (publish_kpis, publish_quality_report)
-    run_together(transaction.spark, (partial(publish, transaction, transaction) for publish in reports))
+def publish_reports(transaction: Transaction, *, incremental: bool = False) -> None:
+    """Replace the seven KPI tables and the quality report by those of the warehouse's own star.
+
+    If ``incremental``, the KPIs are carried forward from the changed files. The checks always read the tables
+    themselves, since their purpose is to notice when these are not what the loads believe.
+    """
+    kpis = partial(update_kpis, transaction) if incremental else partial(publish_kpis, transaction, transaction)
+    run_together(transaction.spark, [kpis, partial(publish_quality_report, transaction, transaction)])
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

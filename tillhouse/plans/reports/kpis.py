@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.measures import TOTALS, combined_totals, discount_band, line_totals, profit_margin
+from tillhouse.functions.measures import TOTALS, combined_totals, discount_band, line_totals, profit_margin, total
 from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import DIMENSION_KEYS, FACTS
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.storage import path_of
 from tillhouse.sources.tables import Tables, open_tables
 from tillhouse.sources.warehouse import Transaction, scratch_warehouse
 
@@ -106,6 +107,11 @@ KPIS = (MONTHLY_TREND, REGIONS, TOP_PRODUCTS, CATEGORIES, DISCOUNT_IMPACT, SHIP_
 
 # The three coarse grains share a grouping set, as their combinations are still few.
 _GROUPING_SETS = (("month", "discount_bucket", "ship_mode_key"), ("geo_key",), ("product_key",), ("customer_key",))
+_GRAINS = [grain for grouping_set in _GROUPING_SETS for grain in grouping_set]
+_SUMMED = ("sales", "profit")
+
+# The totals behind the reports, and the state of the fact table that they describe.
+FACT_TOTALS, TOTALLED_FACTS = "fact_totals", "totalled_facts"
 
 
 def report(kpi: Kpi, star: Tables) -> DataFrame:
@@ -119,11 +125,44 @@ def publish_kpis(transaction: Transaction, star: Tables) -> DataFrame:
 
     Returns all their rows in one shape: ``report``, ``label``, ``sublabel`` and the three totals.
     """
-    grains = [grain for grouping_set in _GROUPING_SETS for grain in grouping_set]
-    grouped = _with_grains(star[FACTS]).groupingSets(_GROUPING_SETS, *grains)
-    flags = [(F.grouping(grain) == 0).alias(f"by_{grain}") for grain in grains]
-    totals = materialize(grouped.agg(*line_totals(), *flags), "fact-totals")
+    return _publish(transaction, materialize(_fact_totals(star[FACTS]), "fact-totals"), star)
+
+
+def update_kpis(transaction: Transaction) -> None:
+    """``publish_kpis`` for the warehouse's own star, reading only the fact files that changed since the last update.
+
+    Files are never altered, so the stored totals gain those of the new files and lose those of the replaced ones.
+    """
+    facts = transaction.tables[FACTS]
+    now, before = (
+        set(map(path_of, transaction[name].inputFiles())) if name in transaction else set()
+        for name in (FACTS, TOTALLED_FACTS)
+    )
+
+    def totals_of(files: set[str]) -> DataFrame:
+        filled = (F.count(name).alias(f"with_{name}") for name in _SUMMED)
+        return _fact_totals(facts.with_paths(sorted(files)).read(transaction.spark), *filled)
+
+    totals = totals_of(now - before)
+    if now & before:
+        counts = ["line_items", *(f"with_{name}" for name in _SUMMED)]
+        lost = totals_of(before - now).withColumns({name: -F.col(name) for name in (*counts, *TOTALS)})
+        groups = transaction[FACT_TOTALS].unionByName(totals).unionByName(lost)
+        totals = groups.groupBy(*_GRAINS, *(f"by_{grain}" for grain in _GRAINS)).agg(
+            *(F.sum(name).alias(name) for name in counts),
+            *(F.when(F.sum(f"with_{name}") > 0, total(f"total_{name}")).alias(f"total_{name}") for name in _SUMMED),
+        )
+    transaction.replace(FACT_TOTALS, totals.where("line_items > 0"))
+    transaction.tables[TOTALLED_FACTS] = facts
+    _publish(transaction, transaction[FACT_TOTALS], transaction)
+
+
+def _fact_totals(facts: DataFrame, *more: Column) -> DataFrame:
+    flags = [(F.grouping(grain) == 0).alias(f"by_{grain}") for grain in _GRAINS]
+    return _with_grains(facts).groupingSets(_GROUPING_SETS, *_GRAINS).agg(*line_totals(), *more, *flags)
+
 
+def _publish(transaction: Transaction, totals: DataFrame, star: Tables) -> DataFrame:
     parts = (kpi.groups(totals.where(f"by_{kpi.grain}"), star).withColumn("report", F.lit(kpi.name)) for kpi in KPIS)
     results = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), "kpi-results")
 
