@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import StringType
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.sources.tables import Tables
 
-# About this many ranges describe the keys of a batch. Fewer only make a filter let more rows through.
+# At most this many ranges describe the keys of a batch. Fewer only make a filter let more rows through.
 _RANGES = 16
 
 
@@ -40,17 +41,21 @@ def in_range_of(batch: DataFrame, key: str) -> Column:
     """A filter on an integer or text ``key`` that keeps whatever could match a row of ``batch``.
 
     Ids rise over time, so Parquet statistics then spare a join with a recent batch most of a long history. The
-    batch is evaluated twice to cover its keys by a few tight ranges, so that a stray old id adds only itself.
+    batch is evaluated to cover its keys by a few tight ranges, so that a stray old id adds only itself: keys are
+    grouped by ever more of their leading bits or letters, for as long as that gives few groups.
     """
     if batch.schema[key].dataType == StringType():
-        coarsenings = [F.substring(key, 1, length) for length in (32, 24, 20, 16, 14, 12, 10, 8, 6, 4, 2, 0)]
+        stems = [F.lit(""), *(F.left(key, F.length(key) - letters) for letters in (24, 16, 12, 8, 6, 4, 2))]
     else:
-        coarsenings = [F.shiftright(F.col(key).cast("bigint"), bits) for bits in (*range(8, 33, 4), 40, 48, 63)]
-    keys = batch.select(key).dropna()
-    group_counts = keys.agg(*(F.approx_count_distinct(coarse, 0.2) for coarse in coarsenings)).first()
-    finest = next(coarse for coarse, groups in zip(coarsenings, group_counts, strict=True) if groups <= _RANGES)
-    ranges = keys.groupBy(finest.alias("_range")).agg(F.min(key), F.max(key)).collect()
-    return reduce(lambda wanted, bounds: wanted | F.col(key).between(*bounds[1:]), ranges, F.lit(False))
+        stems = [F.shiftright(F.col(key).cast("bigint"), bits) for bits in (63, 48, 40, *range(32, 7, -4))]
+    groups = batch.select(key).dropna().select(key, F.posexplode(F.array(*stems)).alias("level", "stem"))
+    bounds = groups.groupBy("level", "stem").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    ranges = []
+    for _, level in groupby(bounds.orderBy("level").take(len(stems) * _RANGES + 1), lambda group: group.level):
+        if len(finer := list(level)) > _RANGES:
+            break
+        ranges = finer
+    return reduce(lambda wanted, group: wanted | F.col(key).between(group.low, group.high), ranges, F.lit(False))
 
 
 def with_attributes(rows: DataFrame, star: Tables, *attributes: str, how: str = "left") -> DataFrame:

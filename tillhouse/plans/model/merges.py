@@ -13,7 +13,7 @@ from tillhouse.operators.joins import in_range_of, join_nulls_equal, with_attrib
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.repeats import keep_first, later_copies
 from tillhouse.plans.model.dimensions import descriptions, members, to_facts
-from tillhouse.plans.quality.constraints import validate_facts
+from tillhouse.plans.quality.constraints import validate_new_facts
 from tillhouse.schemas import (
     CUSTOMER,
     DIMENSION_KEYS,
@@ -102,24 +102,29 @@ def merge_into_star(transaction: Transaction, staging: DataFrame) -> int:
     """
     transaction.create({name: WAREHOUSE_SCHEMAS[name] for name in STAR_TABLES})
     stored, note = transaction[FACTS], transaction.notes.get(KEYS_IN_USE, {})
-    is_vouched_for = note.get("files") == _fact_files(transaction)
-    used = note["highest"] if is_vouched_for else highest_keys(stored, "sales_key", *DIMENSION_KEYS)
+    if note.get("files") == _fact_files(transaction):
+        used, doubled, stored = note["highest"], None, stored.where(in_range_of(staging, "row_id"))
+    else:
+        used = highest_keys(stored, "sales_key", *DIMENSION_KEYS)
+        doubled = later_copies(stored.select("row_id", "sales_key"), ["row_id"], "sales_key", "first_key")
     run_together(
         transaction.spark,
         (partial(extend_dimension, transaction, staging, each, used.get(each.key, 0)) for each in DIMENSIONS),
     )
 
-    nearby = stored.where(in_range_of(staging, "row_id")).groupBy("row_id").agg(F.min("sales_key").alias("sales_key"))
+    holders = stored.groupBy("row_id").agg(F.min("sales_key").alias("sales_key"))
     is_new = F.isnull("sales_key")
-    lines, added = materialize_counting(to_facts(staging, transaction).join(nearby, "row_id", "left"), "lines", is_new)
-    inserts = number_rows(lines.where(is_new).drop("sales_key"), ["row_id"], "sales_key", after=used["sales_key"])
-    facts = lines.where(~is_new).unionByName(inserts).withColumn("loaded_at", transaction.load_time)
-    outdated = lines.where(~is_new).select("sales_key")
-    if not is_vouched_for:
-        doubled = later_copies(stored.select("row_id", "sales_key"), ["row_id"], "sales_key", "first_key")
+    lines, added = materialize_counting(to_facts(staging, transaction).join(holders, "row_id", "left"), "lines", is_new)
+    steps = (
+        partial(number_rows, lines.where(is_new).drop("sales_key"), ["row_id"], "sales_key", after=used["sales_key"]),
+        partial(materialize, lines.where(~is_new), "replacements"),
+        partial(validate_new_facts, lines),
+    )
+    inserts, replacements, _ = run_together(transaction.spark, steps)
+    outdated = replacements.select("sales_key")
+    if doubled is not None:
         outdated = materialize(outdated.union(doubled.select("sales_key")), "outdated-facts")
-    steps = (partial(validate_facts, facts, transaction), partial(transaction.merge, FACTS, outdated, facts))
-    run_together(transaction.spark, steps)
+    transaction.merge(FACTS, outdated, replacements.unionByName(inserts).withColumn("loaded_at", transaction.load_time))
     vouch_for_facts(transaction, {**used, "sales_key": used["sales_key"] + added})
     return used["sales_key"]
 

@@ -15,6 +15,7 @@ from tillhouse.plans.model.merges import merge_into_star, vouch_for_facts
 from tillhouse.plans.quality.constraints import validate_star
 from tillhouse.schemas import CUSTOMER, DIMENSION_KEYS, DIMENSIONS, FACTS, FIELDS, STAGING, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Transaction, working_copy
 
 # The note that tells up to which load time the star reflects staging.
@@ -48,7 +49,7 @@ def update_star(transaction: Transaction, *, strict: bool = False) -> None:
     if as_of:
         lines = lines.where(F.col("loaded_at") > datetime.fromisoformat(as_of))
     transaction.create(WAREHOUSE_SCHEMAS)
-    arriving = descriptions(lines, CUSTOMER).distinct()
+    arriving = materialize(descriptions(lines, CUSTOMER).distinct(), "customers")
     known = descriptions(transaction[CUSTOMER.table], CUSTOMER).join(arriving, "customer_id", "left_semi")
     report_conflicts(transaction, members(arriving.unionByName(known), CUSTOMER), strict=strict)
     merge_into_star(transaction, lines)

@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 from tillhouse.errors import EXAMPLES_SHOWN, RuleViolation, require_none
 from tillhouse.operators.repeats import count_surplus
 from tillhouse.plans.model.dimensions import descriptions
-from tillhouse.schemas import CUSTOMER, DIMENSION_KEYS, DIMENSIONS, FACTS, GEO, STAGING, WAREHOUSE_SCHEMAS, Dimension
+from tillhouse.schemas import (
+    CUSTOMER,
+    DIMENSION_KEYS,
+    DIMENSIONS,
+    FACTS,
+    GEO,
+    ORDER_FIELDS,
+    STAGING,
+    WAREHOUSE_SCHEMAS,
+    Dimension,
+)
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Tables, open_tables
 
@@ -84,28 +94,30 @@ def dangling_keys(star: Tables, *, strict: bool = False) -> DataFrame:
 
 
 def validate_star(star: Tables) -> None:
-    """Raise ``RuleViolation`` unless the five tables meet all their declared constraints."""
-    _require_no_offences(*_fact_offences(star), _member_offences(star))
+    """Raise ``RuleViolation`` unless the five tables meet all their declared constraints. Facts are scanned twice."""
+    dangling = dangling_keys(star).withColumn("problem", F.lit(_DANGLING))
+    _require_no_offences(_fact_offences(star[FACTS], "sales_key", "row_id"), dangling, _member_offences(star))
 
 
-def validate_facts(facts: DataFrame, star: Tables) -> None:
-    """Raise ``RuleViolation`` unless these facts are complete, unique among themselves and known to the dimensions."""
-    dimensions = {dimension.table: star[dimension.table] for dimension in DIMENSIONS}
-    _require_no_offences(*_fact_offences({**dimensions, FACTS: facts}))
+def validate_new_facts(lines: DataFrame) -> None:
+    """Raise ``RuleViolation`` unless the lines have their required fields and each its own row id.
+
+    That is all that can be wrong with lines whose keys have just been looked up or counted out.
+    """
+    _require_no_offences(_fact_offences(lines.select(*ORDER_FIELDS), "row_id"))
 
 
-def _fact_offences(star: Tables) -> tuple[DataFrame, DataFrame]:
-    """What is wrong with the facts, each row with its ``problem``: one scan for nulls and keys, one for references."""
-    keys = star[FACTS].select(_lacks_required(FACTS).alias("lacks"), "sales_key", "row_id")
+def _fact_offences(facts: DataFrame, *unique_keys: str) -> DataFrame:
+    keys = facts.select(_lacks_required(facts, FACTS).alias("lacks"), *unique_keys)
     counts = count_surplus(keys.unpivot("lacks", None, "key", "id"), "id", ["key"], incomplete=F.col("lacks"))
     problem = F.when(F.col("incomplete") > 0, _INCOMPLETE).when(F.col("surplus") > 0, "fact keys are not unique")
-    return counts.withColumn("problem", problem), dangling_keys(star).withColumn("problem", F.lit(_DANGLING))
+    return counts.withColumn("problem", problem)
 
 
 def _member_offences(star: Tables) -> DataFrame:
     def keys(dimension: Dimension) -> DataFrame:
         values = (F.to_json(F.struct(*key)) for key in ([dimension.key], dimension.natural_key))
-        lacks = _lacks_required(dimension.table).alias("lacks")
+        lacks = _lacks_required(star[dimension.table], dimension.table).alias("lacks")
         return star[dimension.table].select(F.lit(dimension.table), F.explode(F.array(*values)), lacks)
 
     members = reduce(DataFrame.union, map(keys, DIMENSIONS)).toDF("table", "key", "lacks").groupBy("table", "key")
@@ -113,8 +125,9 @@ def _member_offences(star: Tables) -> DataFrame:
     return members.agg(problem.alias("problem"))
 
 
-def _lacks_required(table: str) -> Column:
-    return F.expr(" OR ".join(f"{field.name} IS NULL" for field in WAREHOUSE_SCHEMAS[table] if not field.nullable))
+def _lacks_required(rows: DataFrame, table: str) -> Column:
+    required = (field.name for field in WAREHOUSE_SCHEMAS[table] if not field.nullable)
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in required if name in rows.columns))
 
 
 def _require_no_offences(*findings: DataFrame) -> None:
