@@ -42,6 +42,7 @@ _CONTRACT_ALL_OCCURRENCES = load_sql("bpe_contract_all_occurrences")
 _DECODE = load_sql("bpe_decode")
 
 _SLICE_BYTES = 4 << 20
+_DECODED_AT_ONCE = 1 << 18
 _LONG_WORD_BYTES = 64
 _REMEMBERED_BYTES = 32 << 20
 _IDS = pa.list_(pa.int32())
@@ -116,15 +117,14 @@ class _Coder:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         self._open()
-        texts, tokens = np.arange(len(ids), dtype=np.int32), ids.flatten()
-        rows = {
-            "text": np.repeat(texts, ids.value_lengths()),
-            "position": np.arange(len(tokens), dtype=np.int32),
-            "token": tokens,
-        }
-        decoded = self._database.register("text_tokens", pa.table(rows)).sql(_DECODE).to_arrow_table()
-        in_order = decoded["bytes"].take(pc.index_in(texts, decoded["text"]))
-        return in_order.combine_chunks().cast(pa.binary()).fill_null(b"")
+        texts, tokens = np.repeat(np.arange(len(ids), dtype=np.int32), ids.value_lengths()), ids.flatten()
+        rows = pa.table({"text": texts, "position": np.arange(len(tokens), dtype=np.int32), "token": tokens})
+        decoded = [bytearray() for _ in range(len(ids))]
+        for start in range(0, len(rows), _DECODED_AT_ONCE):
+            self._database.register("text_tokens", rows.slice(start, _DECODED_AT_ONCE))
+            for text, data in self._database.execute(_DECODE).fetchall():
+                decoded[text] += data
+        return pa.array(decoded, pa.binary())
 
     def _open(self) -> None:
         if self._database is not None:
