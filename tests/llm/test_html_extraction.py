@@ -26,6 +26,10 @@ PAGES = {
         f"<article>{BODY}<video>No player</video></article><div class=comments><article><h1>Me</h1>{CHATTER * 9}",
         STORY,
     ),
+    "unnamed menus inside the main element": (
+        f"<main>{MENU}{BODY.replace('Title', '<a href=/>Title</a>')}<ul><li>One<li>Two</ul>{MENU}</main>",
+        f"{STORY}\n\nOne\n\nTwo",
+    ),
     "teasers": (f"<article><h2>Teaser</h2>Read on</article><article>{BODY}</article><article>More</article>", STORY),
     "nothing but boxes": (
         f"<div><div>Site name</div></div><div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>Imprint here</div>",

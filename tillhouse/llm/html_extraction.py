@@ -76,7 +76,9 @@ def learn_weights(labelled: DataFrame) -> Weights:
     for kind, odds in _log_odds(counts, _USUAL_KINDS).items():
         sign = 1 if kind.endswith("word") else -1
         for in_article in (None, True, False):
-            weight = odds if in_article is None else odds + places[_PLACE[in_article]]
+            # Being inside speaks for everything but links, as many articles begin or end with a list of them.
+            is_neutral = in_article is None or in_article and kind.startswith("link")
+            weight = odds if is_neutral else odds + places[_PLACE[in_article]]
             weights[kind, in_article] = sign * max(sign * weight, _LEAST_WEIGHT)
     return weights
 

@@ -28,6 +28,8 @@ _ELEMENTS = {
 }
 _KIND = {name: kind for kind, names in _ELEMENTS.items() for name in names.split()}
 _WITHIN_BLOCK = ("link", "inline")
+# A headline that links to its own page is no menu entry.
+_IN_HEADLINE = {"link": "inline", "link_word": "word"}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("a li dt dd tr th td option".split())
 
@@ -178,6 +180,8 @@ class _PageReader:
             self._segments.append(Segment({"clutter" if is_clutter else kind: 1}, ""))
 
     def _count(self, kind: str, tokens: int) -> None:
+        if self._depth["h1"]:
+            kind = _IN_HEADLINE.get(kind, kind)
         if tokens:
             self._tokens[kind] = self._tokens.get(kind, 0) + tokens
 
