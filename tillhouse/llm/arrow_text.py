@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import whole_text
 
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 # 2^64 divided by the golden ratio, the usual multiplier for spreading the bits of a hash.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -23,6 +24,15 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has chosen a size itself.
+
+    By default a batch has 10,000 rows, and a task holds it several times over outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(values: pa.Array, length: int) -> Iterator[pa.Array]:
     """Strings, bytes or lists, none of them null, in runs of whole values of about that total length."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
@@ -36,6 +46,8 @@ def map_slices(values: Column, function: ArrayFunction, result_type: str, slice_
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, slice_bytes))
+        # The worker process outlives the task.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
 

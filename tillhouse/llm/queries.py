@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrow_text import prefer_small_batches
 from tillhouse.llm.bpe import Vocabulary, encode_and_decode
 from tillhouse.llm.columns import digest, fold_ascii_case, whole_text
 from tillhouse.llm.exact_dedup import find_copies
@@ -30,7 +31,8 @@ QUERY_EVERY = 100
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table of the folder, with all its columns."""
+    """One table of the folder, with all its columns. The session is made to ``prefer_small_batches``."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
