@@ -37,6 +37,20 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, awkward_texts
     assert all(row["decoded"] == row["text"].encode() for row in rows)
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(spark):
+    # These merges join a letter, a digit or a sign to the next character only if both are in one word.
+    single = [bytes([byte]) for byte in range(256)]
+    tokens = [*single, *(first + second for first in (b"a", b"1", b"!") for second in single)]
+    vocabulary = Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    runs = (characters[at : at + 256] for at in range(0, len(characters), 256))
+    texts = ["".join(f"a{each}\n1{each}\n!{each}\n" for each in run) for run in runs]
+    expected = tiktoken_ids(vocabulary)
+    rows = encode(documents(spark, enumerate(texts)), vocabulary).toArrow().to_pylist()
+    assert len(rows) == len(texts)
+    assert not [hex(ord(row["text"][1])) for row in rows if row["ids"] != expected(row["text"])]
+
+
 def test_ids_stay_right_when_a_task_has_to_forget_the_words_it_met(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "_SLICE_BYTES", 2000)
     monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 0)

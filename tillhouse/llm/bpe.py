@@ -8,8 +8,10 @@ is shuffled, and a task works on a few megabytes at a time, or on one text if th
 The ids are those of tiktoken's ``encode_ordinary``: special tokens are ordinary text. Null and empty texts
 have no ids. Ids come as an array of integers or, ``packed``, as their little-endian unsigned 32-bit bytes.
 Each row is coded by itself, so repeated rows and null ids make no difference and no rows give no rows. Other
-columns pass through, but ``ids`` and ``decoded`` are replaced. Which characters are letters is up to the
-installed ``regex`` package, which may know a newer Unicode version than tiktoken does.
+columns pass through, but ``ids`` and ``decoded`` are replaced.
+
+Letters and digits are those of Arrow's Unicode tables, at present the same version as tiktoken's. The ``regex``
+package follows Unicode sooner, and upgrading it must not change the ids of a stored corpus.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import base64
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -29,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tillhouse.llm.arrow_text import map_slices, map_texts, raw_bytes
+from tillhouse.llm.arrow_text import map_slices, map_texts, raw_bytes, run_starts
 from tillhouse.sql_files import load_sql
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -47,6 +50,9 @@ _LONG_WORD_BYTES = 64
 _REMEMBERED_BYTES = 32 << 20
 _IDS = pa.list_(pa.int32())
 
+# The end of the Unicode planes that are set aside for scripts, and a code point that will never be assigned.
+_SCRIPTS_END, _UNASSIGNED = 0x40000, "\uffff"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -105,12 +111,12 @@ class _Coder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
+        self._recent = _recent_characters()
         self._database: duckdb.DuckDBPyConnection | None = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         self._open()
-        split = regex.compile(self._vocabulary.pattern).findall
-        words = pa.array(map(split, texts.to_pylist()), pa.list_(pa.binary()), size=len(texts))
+        words = self._split(texts)
         coded = words.flatten().dictionary_encode()
         tokens = self._tokens_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(tokens.offsets.take(words.offsets), tokens.values)
@@ -138,6 +144,19 @@ class _Coder:
         alone = pa.ListArray.from_arrays(np.arange(len(ranks) + 1), entries["token"].combine_chunks())
         self._known = pa.table({"word": entries["word"], "tokens": alone})
 
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text. The pattern sees an unassigned code point in place of a recent character."""
+        pattern = regex.compile(self._vocabulary.pattern)
+
+        def words(text: str, has_recent: bool) -> list[str]:
+            if not has_recent:
+                return pattern.findall(text)
+            masked = regex.sub(self._recent, _UNASSIGNED, text)
+            return [text[word.start() : word.end()] for word in pattern.finditer(masked)]
+
+        have_recent = pc.match_substring_regex(texts, self._recent).to_pylist()
+        return pa.array(map(words, texts.to_pylist(), have_recent), pa.list_(pa.binary()), size=len(texts))
+
     def _tokens_of(self, words: pa.Array) -> pa.ListArray:
         """The tokens of distinct words. The known words begin with those that are tokens themselves."""
         if self._known.nbytes > _REMEMBERED_BYTES:
@@ -165,6 +184,15 @@ class _Coder:
         return pa.table({"word": words, "tokens": pa.ListArray.from_arrays(starts, merged["token"], _IDS)})
 
 
+def _recent_characters() -> str:
+    """A character class of the letters and digits that ``regex`` knows and Arrow does not."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(_SCRIPTS_END)))))
+    recent = known.filter(pc.invert(pc.or_(pc.utf8_is_alpha(known), pc.utf8_is_numeric(known)))).to_pylist()
+    starts = run_starts(np.fromiter(map(ord, recent), np.int64) - np.arange(len(recent)))
+    ranges = (f"{recent[start]}-{recent[stop - 1]}" for start, stop in pairwise([*starts, len(recent)]))
+    return f"[{_UNASSIGNED}{''.join(ranges)}]"
+
+
 def _pack(ids: pa.ListArray) -> pa.Array:
     buffers = [ids.offsets.to_numpy().astype(np.int64) * 4, ids.values.to_numpy().astype("<u4")]
     return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, *map(pa.py_buffer, buffers)]).cast(pa.binary())
