@@ -122,7 +122,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 
 
 class _Search:
-    """The candidates of a corpus. Routes are tables of (digest, block, partners): the blocks a text is to meet."""
+    """The candidates of a corpus. Routes are rows of (digest, block, partner), one per block that a text is to meet."""
 
     def __init__(self, documents: DataFrame, similarity: Similarity) -> None:
         self.documents, self.similarity = documents, similarity
@@ -168,12 +168,15 @@ class _Search:
         """Crowds that are one class, named by one of their texts, from comparing each block with the next."""
         if not self.crowded:
             return None
-        partners = F.array_distinct(F.array(*map(_block, (-1, 0, 1)))).alias("partners")
-        chain = self.homes.where(F.col("blocks") > 1).select("digest", "block", partners)
+        partner = F.explode(F.array_distinct(F.array(*map(_block, (-1, 0, 1))))).alias("partner")
+        chain = self.homes.where(F.col("blocks") > 1).select("digest", "block", partner)
         return self._large(_components(self.summaries(chain)))
 
     def routes(self, crowds: DataFrame | None = None) -> DataFrame:
-        """Routes to all blocks that share a bucket, except to those of a text's own crowd."""
+        """Routes to all blocks that share a bucket, except to those of a text's own crowd.
+
+        A bucket may have any number of blocks, so they are joined as rows and never gathered in a list.
+        """
         homes = self.homes.withColumn("crowd", F.lit(_NO_CROWD))
         if crowds is not None:
             homes = self.homes.drop("blocks").join(crowds, "digest", "left")
@@ -181,14 +184,11 @@ class _Search:
             homes = homes.withColumns({"home": home, "crowd": F.coalesce("crowd", F.lit(_NO_CROWD))})
             homes = self._in_blocks(materialize(homes, "homes"))
         members = homes.select("digest", "crowd", "block", F.explode("buckets").alias("bucket"))
-        sides = members.groupBy("bucket", "crowd").agg(F.collect_set("block").alias("blocks"))
-        sides = sides.groupBy("bucket").agg(F.collect_list(F.struct("crowd", "blocks")).alias("sides"))
-        others = F.filter("sides", lambda side: (side["crowd"] == _NO_CROWD) | (side["crowd"] != F.col("crowd")))
-        meetings = sides.withColumn("crowd", F.explode("sides.crowd"))
-        meetings = meetings.select("bucket", "crowd", F.flatten(others["blocks"]).alias("met"))
-        met = join_summary(members, meetings, ["bucket", "crowd"], "inner").groupBy("digest", "block")
-        routes = met.agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("partners"))
-        return materialize(routes.where(F.size("partners") > 0), "routes")
+        meetings = members.select("bucket", "crowd", F.col("block").alias("partner")).distinct()
+        if crowds is not None:
+            meetings = _between_crowds(materialize(meetings, "bucket-blocks"))
+        met = join_summary(members, meetings, ["bucket", "crowd"], "inner")
+        return materialize(met.select("digest", "block", "partner").distinct(), "routes")
 
     def summaries(self, routes: DataFrame) -> DataFrame:
         """(node, neighbour, id, links) per tile and linked text; the neighbour is a text of the same class."""
@@ -207,7 +207,7 @@ class _Search:
             return report(tile, left[rows], right[columns], jaccard[rows, columns])
 
         candidates = self._with_text(routes).join(self.texts, "digest")
-        sent = candidates.select("digest", "text", "text_id", "copies", "block", F.explode("partners").alias("partner"))
+        sent = candidates.select("digest", "text", "text_id", "copies", "block", "partner")
         tiles = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         return tiles.drop("partner").groupBy("low", "high").applyInArrow(verify_tile, schema)
 
@@ -243,6 +243,13 @@ def _homes(texts: DataFrame) -> DataFrame:
     return shared.agg(F.collect_list("bucket").alias("buckets"), home.alias("home"))
 
 
+def _between_crowds(blocks: DataFrame) -> DataFrame:
+    """From the (bucket, crowd, partner) of each crowd's own blocks, those of the blocks that it has to meet."""
+    present = blocks.select("bucket", "crowd").distinct()
+    offered = join_summary(blocks.withColumnRenamed("crowd", "owner"), present, ["bucket"], "inner")
+    return offered.where((F.col("owner") == _NO_CROWD) | (F.col("owner") != F.col("crowd"))).drop("owner")
+
+
 def _part(shift: int) -> Column:
     """The number of a text's block among those of its home, or of the one that many places on in a circle."""
     return F.pmod(F.hash("digest").cast("bigint") + shift, F.col("blocks"))
