@@ -69,7 +69,7 @@ def test_the_index_follows_insertions_and_deletions_exactly(spark, warehouse, as
         reopened = LineIndex(warehouse, rule)
         assert_same_rows(outcomes(dicts(reopened.deduplicate(current, broadcast_bytes=0))), expected(current))
         fingerprints = sum(slot != 0 for shard in warehouse[FILTERS].collect() for slot in shard["slots"])
-        assert fingerprints == warehouse[COUNTS].where("documents >= 5").count() > 0
+        assert fingerprints == reopened.repeated_lines().count() > 0
 
     rule = LineRule(shards=2)
     index, first, second = LineIndex(warehouse, rule), batch(range(10), 12), batch(range(10, 160), 150)
@@ -81,6 +81,22 @@ def test_the_index_follows_insertions_and_deletions_exactly(spark, warehouse, as
     check(first)
 
 
+def test_a_change_writes_the_counts_of_its_own_lines_only(spark, warehouse):
+    def state():
+        return tuples(index.repeated_lines(), "documents", "keeper"), warehouse[COUNTS].count()
+
+    index = LineIndex(warehouse, LineRule(shards=2))
+    history = [*((at, NOTICE) for at in range(5)), *((at, f"{NOTICE} {at}") for at in range(100, 1100))]
+    index.insert(documents(spark, history))
+    files = set(warehouse[COUNTS].inputFiles())
+    assert state() == ([(5, 4)], 1001)
+    index.delete(spark.range(4, 5).toDF("doc_id"))
+    assert state() == ([], 1002)
+    index.insert(documents(spark, [(-1, NOTICE), (-2, NOTICE)]))
+    assert state() == ([(6, 3)], 1003)
+    assert files <= set(warehouse[COUNTS].inputFiles())
+
+
 def test_an_index_refuses_another_rule(warehouse):
     LineIndex(warehouse)
     with pytest.raises(ValueError, match="was built with"):

@@ -5,6 +5,9 @@ The index is three tables that change together. ``line_references`` says which d
 sharded cuckoo filters of the repeated lines: a line goes in when its count reaches the threshold and comes
 out when the count falls below it, so a filter is never asked to delete what it does not hold.
 
+A change appends new counts for its own lines, and a line's latest row is the one that holds. The counts of all
+other lines are scanned past, but neither shuffled nor written again.
+
 Most lines are not repeated. The filters clear them as the texts are scanned, and only the hits are looked
 up in the exact counts. Texts are never stored or changed by the index, so deleting documents from it gives
 exactly the results of never having inserted them.
@@ -24,14 +27,24 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.columns import GIVEN, digest, fold_ascii_case, unwrap, whole_text, wrap
 from tillhouse.llm.cuckoo import FILTER_SCHEMA, change_filters, may_contain
 from tillhouse.llm.selection import join_few, sift
+from tillhouse.operators.joins import join_summary
+from tillhouse.operators.repeats import keep_first
 from tillhouse.sources.scratch import materialize, materialize_counting
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse
 
 REFERENCES, COUNTS, FILTERS = "line_references", "line_counts", "line_filters"
 
 _SCHEMAS = {
     REFERENCES: StructType().add("key", "binary").add("doc_id", "long"),
-    COUNTS: StructType().add("key", "binary").add("before", "long").add("documents", "long").add("keeper", "long"),
+    COUNTS: (
+        StructType()
+        .add("key", "binary")
+        .add("change", "long")
+        .add("before", "long")
+        .add("documents", "long")
+        .add("keeper", "long")
+    ),
     FILTERS: FILTER_SCHEMA,
 }
 _PADDING = " \t\n\x0b\x0c\r"
@@ -70,11 +83,13 @@ class LineIndex:
         lines = self._lines(documents.where(F.col("doc_id").isNotNull()))
         added = materialize(lines.select("key", F.col("doc_id").cast("bigint")).distinct(), "new-references")
         with self.warehouse.transaction() as index:
+            counts = index[COUNTS]
             if index.tables[REFERENCES].paths:
                 known, _ = sift(index[REFERENCES], added, "doc_id")
                 added = materialize(added.join(known, ["key", "doc_id"], "left_anti"), "unknown-references")
+                counts = _previous_counts(index, materialize(added.select("key").distinct(), "keys"))
             index.append(REFERENCES, added)
-            self._recount(index, _previous_counts(index), added)
+            self._recount(index, counts, added)
 
     def delete(self, doc_ids: DataFrame) -> None:
         """Forget the documents with these values of ``doc_id``; ids that the index lacks are ignored."""
@@ -83,10 +98,12 @@ class LineIndex:
             released = materialize(_matching(index[REFERENCES], doc_ids, "doc_id").select("key").distinct(), "keys")
             index.merge(REFERENCES, doc_ids)
             # A keeper may have gone, so the released lines are counted anew from the references that remain.
-            counts = _previous_counts(index).join(released.withColumn("released", F.lit(True)), "key", "left")
-            stays = F.col("released").isNull()
-            counts = counts.withColumns({name: F.when(stays, F.col(name)) for name in ("documents", "keeper")})
-            self._recount(index, counts.drop("released"), _matching(index[REFERENCES], released, "key"))
+            counts = _previous_counts(index, released).select("key", "before")
+            self._recount(index, counts, _matching(index[REFERENCES], released, "key"))
+
+    def repeated_lines(self) -> DataFrame:
+        """The hashed ``key`` of each line that is repeated now, its number of ``documents`` and their ``keeper``."""
+        return self._repeated(self.warehouse.snapshot())
 
     def deduplicate(self, documents: DataFrame, *, broadcast_bytes: int = 64 << 20) -> DataFrame:
         """Every row with its ``text`` cleared of repeated lines, ``n_lines`` before that, and ``n_dropped``.
@@ -99,7 +116,7 @@ class LineIndex:
         filters = F.broadcast(index[FILTERS]) if index.notes["filter_bytes"] <= broadcast_bytes else index[FILTERS]
         probes = self._lines(documents).withColumns(self._address()).join(filters, "shard")
         hits = probes.where(may_contain(F.col("slots"), F.col("hash")))
-        repeated = hits.join(index[COUNTS].where(self._is_repeated("documents")), "key")
+        repeated = join_summary(hits, self._repeated(index), ["key"], "inner")
         surplus = repeated.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         drops = materialize(surplus.groupBy("version").agg(F.collect_set("position").alias("dropped")), "drops")
 
@@ -132,19 +149,27 @@ class LineIndex:
     def _is_repeated(self, count: str) -> Column:
         return F.col(count) >= self.rule.min_documents
 
+    def _repeated(self, index: Snapshot) -> DataFrame:
+        # Of the rows below the threshold, only those with which a line fell below it can overrule an earlier one.
+        decisive = index[COUNTS].where(self._is_repeated("documents") | self._is_repeated("before"))
+        return _latest(decisive).where(self._is_repeated("documents")).select("key", "documents", "keeper")
+
     def _recount(self, index: Transaction, counts: DataFrame, references: DataFrame) -> None:
         """Store ``counts`` plus ``references``, and pass the lines that crossed the threshold on to the filters."""
         ones = references.select("key", F.lit(1).alias("documents"), F.col("doc_id").alias("keeper"))
         totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("before", "documents"))
         tallies = counts.unionByName(ones, allowMissingColumns=True).groupBy("key")
-        index.replace(COUNTS, tallies.agg(*totals, F.max("keeper").alias("keeper")))
+        change = F.lit(index.version)
+        index.append(COUNTS, tallies.agg(*totals, F.max("keeper").alias("keeper")).withColumn("change", change))
 
-        lines = index[COUNTS].withColumns({**self._address(), "inserted": self._is_repeated("documents")})
+        lines = index[COUNTS].where(F.col("change") == change)
+        lines = lines.withColumns({**self._address(), "inserted": self._is_repeated("documents")})
         crossed = lines.where(F.col("inserted") != self._is_repeated("before")).select("shard", "hash", "inserted")
         is_full = F.col("slots").isNull()
         filters, overflows = materialize_counting(change_filters(index[FILTERS], crossed), "filters", is_full)
         if overflows:
-            contents = lines.where("inserted").join(filters.where(is_full), "shard", "left_semi")
+            repeated = self._repeated(index).withColumns({**self._address(), "inserted": F.lit(True)})
+            contents = repeated.join(filters.where(is_full), "shard", "left_semi")
             rebuilt = change_filters(index[FILTERS].limit(0), contents.select(crossed.columns))
             filters = filters.where(~is_full).union(rebuilt)
         index.replace(FILTERS, filters.hint("rebalance"))
@@ -163,8 +188,12 @@ def _version() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("version")
 
 
-def _previous_counts(index: Transaction) -> DataFrame:
-    return index[COUNTS].where(F.col("documents") > 0).withColumn("before", F.col("documents"))
+def _latest(counts: DataFrame) -> DataFrame:
+    return keep_first(counts, ["key"], [F.desc("change")])
+
+
+def _previous_counts(index: Transaction, keys: DataFrame) -> DataFrame:
+    return _latest(_matching(index[COUNTS], keys, "key")).withColumn("before", F.col("documents"))
 
 
 def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
