@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.plain_versions import true_neighbours
@@ -30,6 +31,36 @@ def test_clustered_vectors_are_found_in_a_few_of_the_partitions(spark):
     assert index.probes <= len(index.sizes) / 4
 
 
+def test_a_saved_index_answers_alike_and_reads_only_what_it_probes(spark, tmp_path):
+    random = np.random.default_rng(13)
+    points = random.normal(size=(8, 6))[np.arange(800) % 8] * 20 + random.normal(size=(800, 6))
+    rows = vector_table(spark, enumerate(points.tolist()))
+    query, index = rows.where("vec_id = 0"), VectorIndex.build(rows, partitions=8)
+    index.save(str(tmp_path))
+    unprobed = index.router.likeliest(points[:1], 8)[0, index.probes :]
+    files = [file for each in unprobed for file in tmp_path.glob(f"vectors/partition={each}/*.parquet")]
+    for file in files:
+        # The damage is made up for the test: reading any of these files would fail the search.
+        file.write_bytes(b"not Parquet")
+
+    loaded = VectorIndex.load(spark, str(tmp_path))
+    found = tuples(loaded.search(query))
+    assert files and len(found) == 10 and found == tuples(index.search(query))
+    assert (loaded.probes, loaded.recall) == (index.probes, index.recall)
+    assert loaded.search(query.limit(0)).collect() == []
+
+
+def test_an_empty_index_can_be_saved_but_not_over_another(spark, tmp_path):
+    table = vector_table(spark, [])
+    with pytest.raises(FileNotFoundError):
+        VectorIndex.load(spark, str(tmp_path))
+    VectorIndex.build(table).save(str(tmp_path))
+    loaded = VectorIndex.load(spark, str(tmp_path))
+    assert loaded.search(table).collect() == []
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        loaded.save(str(tmp_path))
+
+
 def test_partitioning_cuts_fewer_edges_than_its_start_and_stays_balanced():
     random = np.random.default_rng(11)
     points = random.normal(size=(600, 10))

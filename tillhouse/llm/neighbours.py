@@ -14,19 +14,22 @@ rank 1, ties going to the smaller id, with the distance in double precision. No
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrow_text import as_lists, as_matrix
 from tillhouse.llm.routing import Router, partition_graph, train_router
 from tillhouse.llm.selection import bounded_sample
 from tillhouse.operators.repeats import top_per_group
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.storage import Location, require_input
 
 # A task compares about this many queries with about this many stored vectors at a time.
 BLOCK_QUERIES, BLOCK_VECTORS = 1024, 4096
@@ -35,6 +38,7 @@ _GRAPH_DEGREE = 10
 _SAMPLE_PER_PARTITION = 48
 _MOST_TRIAL_QUERIES = 256
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
+_VECTORS_FOLDER, _INDEX_FILE = "vectors", "index.json"
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ class VectorIndex:
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         if commonest is None:
-            return cls(usable, np.zeros(0, np.int64), None)
+            return cls(usable.withColumn("partition", F.lit(0)), np.zeros(0, np.int64), None)
         usable = usable.where(F.size("embedding") == commonest["length"])
 
         random = np.random.default_rng(seed)
@@ -86,10 +90,34 @@ class VectorIndex:
         router = train_router(points, edges, partition_graph(points, edges, partitions, random), partitions, random)
 
         vectors = materialize(usable.withColumn("partition", _likeliest(router, 1)[0]), "vectors")
-        counts = dict(vectors.groupBy("partition").count().collect())
+        counts = _partition_sizes(vectors)
         index = cls(vectors, np.array([counts.get(each, 0) for each in range(partitions)]), router)
         return index._tuned(spark.createDataFrame(sample[:trials]), k, target_recall) if partitions > 1 else index
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """The index that ``save`` wrote to this folder."""
+        require_input(spark, f"{path}/{_INDEX_FILE}")
+        saved = json.loads(Location(spark, f"{path}/{_INDEX_FILE}").read_text())
+        vectors = spark.read.schema(StructType.fromJson(saved["schema"])).parquet(f"{path}/{_VECTORS_FOLDER}")
+        router = saved["router"] and Router(**{name: np.array(values) for name, values in saved["router"].items()})
+        return cls(vectors, np.array(saved["sizes"], np.int64), router, saved["probes"], saved["recall"])
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Once loaded from there, it reads only the partitions that it probes."""
+        index_file = Location(self.vectors.sparkSession, f"{path}/{_INDEX_FILE}")
+        self.vectors.hint("rebalance", "partition").write.partitionBy("partition").parquet(f"{path}/{_VECTORS_FOLDER}")
+        saved = {
+            "schema": self.vectors.schema.jsonValue(),
+            "sizes": self.sizes.tolist(),
+            "router": self.router and {name: values.tolist() for name, values in vars(self.router).items()},
+            "probes": self.probes,
+            "recall": self.recall,
+        }
+        # This file comes last, so that an index whose writing was cut short cannot be loaded.
+        if not index_file.publish_text(json.dumps(saved)):
+            raise FileExistsError(f"{index_file} exists already")
+
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """The ``k`` nearest vectors found for each query; all others if there are fewer."""
         if self.router is None:
@@ -136,6 +164,10 @@ def _one_per_id(queries: DataFrame) -> DataFrame:
     return queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _partition_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("partition").count().collect())
+
+
 def _likeliest(router: Router, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def likeliest(embeddings: pa.Array) -> pa.Array:
@@ -145,10 +177,12 @@ def _likeliest(router: Router, count: int) -> Column:
 
 
 def _rerank(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """The nearest vectors in the partitions to which each query is sent. Large partitions are cut into blocks."""
+    """The nearest vectors in the partitions to which each query is sent.
+
+    Large partitions are cut into blocks, and those without a query are not shuffled.
+    """
 
-    def blocks(rows: DataFrame, size: int) -> Column:
-        counts = dict(rows.groupBy("partition").count().collect())
+    def blocks(counts: dict[int, int], size: int) -> Column:
         needed = [math.ceil(counts.get(each, 1) / size) for each in range(max(counts, default=0) + 1)]
         return F.coalesce(F.get(F.lit(needed), F.col("partition")), F.lit(1))
 
@@ -157,7 +191,9 @@ def _rerank(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         columns = (F.col(name).alias(name) for name in ("partition", "vec_id", "embedding"))
         return rows.select(*columns, block.alias("own"), F.explode(F.sequence(F.lit(0), other - 1)).alias("other"))
 
-    query_blocks, vector_blocks = blocks(queries, BLOCK_QUERIES), blocks(vectors, BLOCK_VECTORS)
+    probed = _partition_sizes(queries)
+    vectors = vectors.where(F.col("partition").isin(list(probed)))
+    query_blocks, vector_blocks = blocks(probed, BLOCK_QUERIES), blocks(_partition_sizes(vectors), BLOCK_VECTORS)
     asked = cells(queries, query_blocks, vector_blocks).groupBy("partition", "own", "other")
     stored = cells(vectors, vector_blocks, query_blocks).groupBy("partition", "other", "own")
     nearest = asked.cogroup(stored).applyInArrow(
