@@ -10,11 +10,15 @@ from tillhouse.functions.dates import in_months
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordered import number_stored_rows
 from tillhouse.operators.repeats import keep_first, mark_repeats
+from tillhouse.plans.analysis.customers import buyers
+from tillhouse.plans.analysis.products import families
 from tillhouse.plans.analysis.returns import trace_returns
 from tillhouse.plans.ingest.date_formats import parse_dates_inferred_format
 from tillhouse.plans.ingest.extract import extract_run_summary
 from tillhouse.plans.ingest.value_audit import audit_raw_values
+from tillhouse.plans.learning.subcategories import predict_subcategories
 from tillhouse.plans.model.dimensions import to_facts
+from tillhouse.plans.quality.anomalies import price_outliers
 from tillhouse.plans.quality.checks import quality_report
 from tillhouse.plans.reports import kpis
 from tillhouse.schemas import FACTS, STAGING
@@ -117,5 +121,35 @@ def test_a_hot_place_is_split_when_lines_look_up_their_keys(spark, data_dir, hot
     assert re.search(r"skew=true.*city", plan_of(facts))
 
 
+def test_a_hot_product_is_split_when_prices_meet_their_median(hot_rows, plan_of):
+    facts = hot_rows.selectExpr(
+        "id AS sales_key", "key AS product_key", "if(id = 300, 99, 10) AS sales", "1 AS quantity", "0 AS discount"
+    )
+    outliers = price_outliers(facts)
+    assert [row.sales_key for row in outliers.collect()] == [300]
+    assert "skew=true" in plan_of(outliers)
+
+
+def test_a_hot_word_is_split_when_names_vote_for_their_subcategory(hot_rows, plan_of):
+    products = hot_rows.selectExpr("id AS product_key", "string(key) AS product_name", "'Chairs' AS sub_category")
+    predicted = predict_subcategories(products, products.where("product_key < 30"))
+    assert len(predicted.collect()) == 60_000
+    assert re.search(r"skew=true.*word", plan_of(predicted))
+
+
+@pytest.mark.parametrize(("grouping", "size"), [(families, "family_size"), (buyers, "accounts")])
+def test_a_huge_group_is_split_when_its_members_learn_its_size(hot_rows, plan_of, configure, grouping, size):
+    # A partition is split between the tasks that wrote it, so the stage before must not shrink to one task.
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    staging = hot_rows.selectExpr(
+        *(f"string(id) AS {member}_id" for member in ("product", "customer")),
+        *(f"concat('name ', key) AS {label}" for label in ("product_name", "customer_name", "postal_code")),
+        "1.00 AS profit",
+    )
+    grouped = grouping(staging)
+    assert max(row[size] for row in grouped.collect()) == 20_000
+    assert re.search(r"skew=true\) \[component#\w+\], \[component", plan_of(grouped).split("Exchange")[0])
+
+
 def test_the_quality_report_scans_the_facts_once(spark, data_dir, plan_of):
     assert plan_of(quality_report(open_tables(spark, data_dir))).count("FileScan") == 2
