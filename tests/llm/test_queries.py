@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -139,7 +140,7 @@ def test_secret_spans_include_those_of_the_plain_patterns(spark, data_dir, texts
     assert len(rows) == len(texts) and any(row["spans"] for row in rows)
     for row in rows:
         found = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, least) in enumerate(patterns)
             for match in re.finditer(pattern, texts[row["doc_id"]])
             if len(match[1]) >= least
@@ -148,3 +149,18 @@ def test_secret_spans_include_those_of_the_plain_patterns(spark, data_dir, texts
         assert row["base_sha256"] == sha256(",".join(spans).encode())
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind, _, _ in patterns)
         assert set(spans) <= set(row["spans"].split(","))
+
+
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        '😀 Token = "' + "0a" * 12 + '"': "assign:2:35,hex:11:35",
+        "passwd=short api_key:AKIA" + "MADEUP42" * 2: "assign:13:41,access:21:41",
+        "AKIA" + "MADEUP42" * 2 + "SECRET=made-up": "access:0:26,assign:20:34",
+        None: "",
+    }
+    rows = pa.table({"doc_id": range(len(expected)), "text": list(expected)})
+    pq.write_table(rows, table_path(str(tmp_path), "documents"))
+    assert tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (at, spans, sha256(spans.encode())) for at, spans in enumerate(expected.values())
+    ]

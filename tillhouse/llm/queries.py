@@ -20,7 +20,7 @@ from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.neighbours import VectorIndex
 from tillhouse.llm.packing import plan_batches
 from tillhouse.llm.quality import ACCEPTED_FROM, QualityModel, fit_quality_model, quality_score
-from tillhouse.llm.secret_scan import FIXED_PATTERNS, find_secrets, learn_scanner
+from tillhouse.llm.secret_scan import FIXED_PATTERNS, KINDS, find_secrets, learn_scanner
 from tillhouse.llm.sharding import assign_shards, stored_size
 from tillhouse.operators.repeats import later_copies
 from tillhouse.sources.scratch import materialize
@@ -107,13 +107,20 @@ def bpe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as kind:start:end, with counts and a hash of those of the fixed patterns."""
+    """List each document's secrets as kind:start:end, with counts and a hash of those of the fixed patterns.
+
+    An assignment is listed as its whole match, from the name to the end of the value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def in_order(span: Column) -> Column:
+        entry = F.concat_ws(":", span["kind"], span["match_start"], span["end"])
+        return F.struct(span["match_start"], F.array_position(F.lit(list(KINDS)), span["kind"]), entry.alias("entry"))
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(spans, in_order))["entry"], ",")
 
     documents = _texts(spark, data_dir)
     return find_secrets(documents, learn_scanner(documents)).select(

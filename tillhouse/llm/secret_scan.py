@@ -8,6 +8,8 @@ that is expensive to guess is a "password" span. What a word costs is learned fr
 Spans count code points, exclude their end, and are ordered by start and then by kind. Those of different
 kinds may overlap. A null or empty text has none, and long texts and values are scanned whole. Every row comes
 back, repeated ones too, and no rows give no rows. Other columns pass through, but ``secrets`` is replaced.
+
+From ``start`` on, a span is the secret alone. From ``match_start`` on, an assignment also includes its name.
 """
 
 from __future__ import annotations
@@ -64,12 +66,15 @@ _PLACEHOLDER_WORDS = (
 ).split()
 _PLACEHOLDER_COST = 1.0
 
-_SPANS = "array<struct<kind: string, start: int, end: int, guess_cost: double, patterns: array<string>>>"
+_SPANS = (
+    "array<struct<kind: string, start: int, end: int, match_start: int, guess_cost: double, patterns: array<string>>>"
+)
 _SPAN = pa.struct(
     {
         "kind": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
+        "match_start": pa.int32(),
         "guess_cost": pa.float64(),
         "patterns": pa.list_(pa.string()),
     }
@@ -82,6 +87,7 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    match_start: int
     guess_cost: float | None = None
     patterns: list[str] | None = None
 
@@ -95,7 +101,7 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         found = [
-            self._rated(kind, text, *span) if kind == "assign" else Span(kind, *span)
+            self._rated(kind, text, *span, match.start()) if kind == "assign" else Span(kind, *span, match.start())
             for kind, (pattern, least) in FIXED_PATTERNS.items()
             for match in pattern.finditer(text)
             if (span := match.span(pattern.groups))[1] - span[0] >= least
@@ -106,13 +112,13 @@ class Scanner:
         for match in _CONTEXTS.finditer(text):
             start, end = match.span(match.lastindex)
             if 0 in covered[start:end] and not _STAND_IN.match(text[start:end]):
-                if (span := self._rated("password", text, start, end)).guess_cost >= self.min_cost:
+                if (span := self._rated("password", text, start, end, start)).guess_cost >= self.min_cost:
                     found.append(span)
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
-    def _rated(self, kind: str, text: str, start: int, end: int) -> Span:
+    def _rated(self, kind: str, text: str, start: int, end: int, match_start: int) -> Span:
         parts = cheapest_parts(text[start:end], self.word_costs)
-        return Span(kind, start, end, sum(part.cost for part in parts), [part.pattern for part in parts])
+        return Span(kind, start, end, match_start, sum(part.cost for part in parts), [part.pattern for part in parts])
 
 
 def learn_scanner(documents: DataFrame, min_guesses: int = 1_000_000) -> Scanner:
@@ -131,7 +137,7 @@ def learn_scanner(documents: DataFrame, min_guesses: int = 1_000_000) -> Scanner
 
 
 def find_secrets(documents: DataFrame, scanner: Scanner) -> DataFrame:
-    """Every row with ``secrets``, an array of (kind, start, end, guess_cost, patterns)."""
+    """Every row with ``secrets``, an array of (kind, start, end, match_start, guess_cost, patterns)."""
 
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([scanner.spans(text) if text else [] for text in _suspects(texts)], pa.list_(_SPAN))
