@@ -12,7 +12,7 @@ from tests.support.results import column, tuples
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets, gather_baskets
 from tillhouse.operators.joins import in_range_of, join_nulls_equal
-from tillhouse.operators.ordered import look_back, number_rows, number_stored_rows
+from tillhouse.operators.ordered import look_back, number_new_ids, number_rows, number_stored_rows
 from tillhouse.operators.repeats import count_surplus, mark_repeats
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -105,3 +105,12 @@ def test_frequent_sets_are_exact_whichever_way_a_basket_takes(spark, width_limit
     assert gathered.count() == len(baskets)
     expected = sorted((list(items), support) for items, support in supports.items() if support >= 4)
     assert tuples(frequent_sets(gathered, min_support=4, max_size=4)) == expected
+
+
+def test_new_ids_are_counted_in_order_whether_dense_or_scattered(spark, as_on_a_cluster):
+    ids = sorted({-(2**63), 2**63 - 1, *range(-130, 200), *(7**power for power in range(22))})
+    known, new = [*ids[1::5], 250], sorted(set(ids) - set(ids[1::5]))
+    rows, taken = (spark.createDataFrame([(at,) for at in each], "id bigint") for each in (ids * 2, known))
+    numbers = {at: number for number, at in enumerate(new, 11)}
+    numbered = number_new_ids(rows, rows, taken, "number", after=10)
+    assert [tuple(row) for row in numbered.orderBy("id").collect()] == [(at, numbers.get(at)) for at in sorted(ids * 2)]

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tillhouse.plans.ingest.extract import extract_run_summary
 from tillhouse.plans.ingest.value_audit import audit_raw_values
 from tillhouse.plans.learning.subcategories import predict_subcategories
 from tillhouse.plans.model.dimensions import to_facts
+from tillhouse.plans.model.merges import merge_fact_sales
 from tillhouse.plans.quality.anomalies import price_outliers
 from tillhouse.plans.quality.checks import quality_report
 from tillhouse.plans.reports import kpis
@@ -153,3 +155,10 @@ def test_a_huge_group_is_split_when_its_members_learn_its_size(hot_rows, plan_of
 
 def test_the_quality_report_scans_the_facts_once(spark, data_dir, plan_of):
     assert plan_of(quality_report(open_tables(spark, data_dir))).count("FileScan") == 2
+
+
+def test_a_merge_writes_its_facts_nowhere_but_into_the_fact_table(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    merge_fact_sales(spark, data_dir)
+    with_measures = [file for file in tmp_path.rglob("*.parquet") if "profit" in pq.read_schema(file).names]
+    assert with_measures and all(FACTS in file.parts for file in with_measures)

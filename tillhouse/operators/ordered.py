@@ -40,6 +40,24 @@ def number_stored_rows(table: DataFrame, name: str) -> DataFrame:
     return located.join(shifts, _SLICE).select(*table.columns, (F.col(_POSITION) + F.col("_shift")).alias(name))
 
 
+def number_new_ids(rows: DataFrame, ids: DataFrame, known: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Add a bigint column that counts the distinct ``ids`` in rising order from ``after + 1``; null if ``known``.
+
+    ``ids`` is the integer id column of ``rows`` alone. Each run of 64 ids is tallied in the bits of one word and only
+    the words are sorted, so the rows are evaluated once and neither sorted nor stored. Scattered ids take a word each.
+    """
+    (key,) = ids.columns
+    word, place = F.shiftright(key, 6).alias("_word"), f"int({key} & 63)"
+    bit, no_bit = F.expr(f"shiftleft(1L, {place})"), F.lit(0).cast("bigint")
+    marks = ids.select(word, bit.alias("given"), no_bit.alias("known")).union(known.select(word, no_bit, bit))
+    new_bits = F.bit_or("given").bitwiseAND(F.bitwise_not(F.bit_or("known")))
+    words = materialize(marks.groupBy("_word").agg(new_bits.alias("_bits")), "id-words")
+    counted = materialize(look_back(words, [], ["_word"], sums={"_earlier": F.bit_count("_bits")}), "id-counts")
+    in_word = F.bit_count(F.expr(f"shiftleft(_bits, 63 - {place})"))
+    number = F.when(F.col("_bits").bitwiseAND(bit) != 0, F.col("_earlier") + in_word + after)
+    return rows.select("*", word).join(counted, "_word", "left").select(*rows.columns, number.alias(name))
+
+
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import in_range_of, join_nulls_equal, with_attributes
-from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.ordered import number_new_ids, number_rows
 from tillhouse.operators.repeats import keep_first, later_copies
 from tillhouse.plans.model.dimensions import descriptions, members, to_facts
 from tillhouse.plans.quality.constraints import validate_new_facts
@@ -107,25 +107,25 @@ def merge_into_star(transaction: Transaction, staging: DataFrame) -> int:
     else:
         used = highest_keys(stored, "sales_key", *DIMENSION_KEYS)
         doubled = later_copies(stored.select("row_id", "sales_key"), ["row_id"], "sales_key", "first_key")
-    run_together(
-        transaction.spark,
-        (partial(extend_dimension, transaction, staging, each, used.get(each.key, 0)) for each in DIMENSIONS),
-    )
-
-    holders = stored.groupBy("row_id").agg(F.min("sales_key").alias("sales_key"))
-    is_new = F.isnull("sales_key")
-    lines, added = materialize_counting(to_facts(staging, transaction).join(holders, "row_id", "left"), "lines", is_new)
-    steps = (
-        partial(number_rows, lines.where(is_new).drop("sales_key"), ["row_id"], "sales_key", after=used["sales_key"]),
-        partial(materialize, lines.where(~is_new), "replacements"),
-        partial(validate_new_facts, lines),
-    )
-    inserts, replacements, _ = run_together(transaction.spark, steps)
-    outdated = replacements.select("sales_key")
+    row_ids = staging.select("row_id")
+    holders = stored.join(row_ids, "row_id", "left_semi").groupBy("row_id").agg(F.min("sales_key").alias("sales_key"))
+    extensions = (partial(extend_dimension, transaction, staging, each, used.get(each.key, 0)) for each in DIMENSIONS)
+    holders, *_ = run_together(transaction.spark, [partial(materialize, holders, "replaced-facts"), *extensions])
+
+    lines = to_facts(staging, transaction).join(holders, "row_id", "left")
+    lines = number_new_ids(lines, row_ids, holders, "new_key", after=used["sales_key"])
+    facts = lines.withColumns({"sales_key": F.coalesce("sales_key", "new_key"), "loaded_at": transaction.load_time})
+    outdated = holders.select("sales_key")
     if doubled is not None:
         outdated = materialize(outdated.union(doubled.select("sales_key")), "outdated-facts")
-    transaction.merge(FACTS, outdated, replacements.unionByName(inserts).withColumn("loaded_at", transaction.load_time))
-    vouch_for_facts(transaction, {**used, "sales_key": used["sales_key"] + added})
+    transaction.merge(FACTS, outdated)
+    kept_paths = len(transaction.tables[FACTS].paths)
+    transaction.append(FACTS, facts)
+    table = transaction.tables[FACTS]
+    written = table.with_paths(table.paths[kept_paths:]).read(transaction.spark)
+    checks = [partial(highest_keys, written, "sales_key"), partial(validate_new_facts, written)]
+    highest, _ = run_together(transaction.spark, checks)
+    vouch_for_facts(transaction, {**used, "sales_key": max(used["sales_key"], highest["sales_key"])})
     return used["sales_key"]
 
 
