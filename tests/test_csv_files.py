@@ -7,8 +7,11 @@ import pytest
 from tests.support.builders import archive, write_files, write_table
 from tests.support.plain_jobs import csv_rows
 from tests.support.results import tuples
+from tillhouse.errors import RefusedFile
+from tillhouse.plans.ingest.extract import extract_orders
 from tillhouse.schemas import RAW_FILES
 from tillhouse.sources.csv_files import read_csv_files, with_fields
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture(params=["archive", "folder"])
@@ -105,3 +108,29 @@ def test_garbled_and_hidden_files_are_refused_and_markers_ignored(spark, tmp_pat
 def test_a_single_file_in_another_encoding(spark, tmp_path):
     folder = write_files(tmp_path, {"old.csv": "h\nZoë,Öl\n"}, "latin-1")
     assert fields_by_file(read_csv_files(spark, f"{folder}/old.csv", "ISO-8859-1"), 2) == {"old.csv": [["Zoë", "Öl"]]}
+
+
+def test_quotes_are_followed_across_the_batches_of_a_split(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.files.minPartitionNum": "1"})
+    content = "h\n" + '1,"a,""\n\n"",b\n"c,5"\n\n",",""\n' * 7
+    files = read_csv_files(spark, write_files(tmp_path, {"a": content, "b": content}))
+    assert fields_by_file(files, 3) == dict.fromkeys("ab", [["1", 'a,"\n\n",b\nc', '5"'], [",", ""]] * 7)
+
+
+def test_lines_are_stored_without_being_shuffled_or_sorted(spark, tmp_path, monkeypatch, capsys):
+    def store(rows, label):
+        if "line" in rows.columns:
+            rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr("tillhouse.sources.csv_files.materialize", store)
+    read_csv_files(spark, write_files(tmp_path, {"a": "h\n1\n"}))
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Exchange" not in plan and "Sort" not in plan
+
+
+def test_a_damaged_export_is_refused_before_any_record_is_cut_into_fields(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.plans.ingest.raw_input.with_fields", lambda *_: pytest.fail("records were cut"))
+    folder = write_files(tmp_path / "in", {"a.csv": 'h\n1,"never closed'})
+    with pytest.raises(RefusedFile, match="open_quote"):
+        extract_orders(spark, folder, str(tmp_path / "out"))

@@ -94,8 +94,8 @@ def load_arriving_files(
     A file whose name hides it from Spark starts no batch, but is logged as refused with the next one.
     """
     text = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, **TEXT_OPTIONS)
-    lines = file_lines(text, folder, encoding)
-    return _load_files(lines, lambda batch: with_hidden_files(from_lines(batch), folder), warehouse)
+    lines = file_lines(text, encoding)
+    return _load_files(lines, lambda batch: with_hidden_files(from_lines(batch, folder), folder), warehouse)
 
 
 def _load_files(stream: DataFrame, to_files: Callable[[DataFrame], CsvFiles], warehouse: Warehouse) -> DataStreamWriter:
