@@ -76,6 +76,31 @@ def test_an_extract_accounts_for_every_record_and_replaces_its_output(spark, war
     assert tuples(warehouse[QUARANTINE], "line_no", "reason", "raw.quantity") == [(4, "fractional_quantity", "2.5")]
 
 
+def test_an_extract_quarantines_a_doubtful_record_only_if_its_line_is_lost(spark, warehouse, tmp_path, as_on_a_cluster):
+    # The faults are made up for the test.
+    records = [
+        raw_record(1, quantity=" 2.5", city=None, state=""),
+        raw_record(2, row_id="1"),
+        raw_record(3, quantity=None),
+        raw_record(4, row_id="3", quantity="2.5"),
+        raw_record(5, row_id=None, quantity="2.5"),
+        raw_record(6, row_id=None),
+        raw_record(7, quantity="1e1"),
+        *[raw_record(8, quantity="1e30")] * 2,
+    ]
+    report = extract_orders(spark, write_table(tmp_path / "raw.parquet", RAW_LINES, records), warehouse.root)
+
+    assert (report.non_data_rows, report.duplicate_rows, report.rejected_rows) == (2, 2, 3)
+    assert tuples(warehouse[PROCESSED], "row_id", "quantity") == [(3, None), (7, 10)]
+    assert tuples(warehouse[QUARANTINE], "line_no", "reason", "raw.quantity", "raw.city", "raw.state") == [
+        (1, "fractional_quantity", " 2.5", None, ""),
+        *[(8, "overflow", "1e30", "Ashford", "Eastmark")] * 2,
+    ]
+
+    report = extract_orders(spark, write_table(tmp_path / "empty.parquet", RAW_LINES, []), warehouse.root)
+    assert (report.raw_rows, warehouse[PROCESSED].count(), warehouse[QUARANTINE].count()) == (0, 0, 0)
+
+
 def test_absent_input_is_an_error(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         extract_orders(spark, str(tmp_path / "nowhere"), warehouse.root)

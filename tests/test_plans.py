@@ -5,17 +5,18 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_months
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordered import number_stored_rows
-from tillhouse.operators.repeats import keep_first, mark_repeats
+from tillhouse.operators.repeats import keep_first, mark_repeats, repeated_groups, split_aside
 from tillhouse.plans.analysis.customers import buyers
 from tillhouse.plans.analysis.products import families
 from tillhouse.plans.analysis.returns import trace_returns
 from tillhouse.plans.ingest.date_formats import parse_dates_inferred_format
-from tillhouse.plans.ingest.extract import extract_run_summary
+from tillhouse.plans.ingest.extract import extract_clean_orders, extract_run_summary
 from tillhouse.plans.ingest.value_audit import audit_raw_values
 from tillhouse.plans.learning.subcategories import predict_subcategories
 from tillhouse.plans.model.dimensions import to_facts
@@ -23,7 +24,7 @@ from tillhouse.plans.model.merges import merge_fact_sales
 from tillhouse.plans.quality.anomalies import price_outliers
 from tillhouse.plans.quality.checks import quality_report
 from tillhouse.plans.reports import kpis
-from tillhouse.schemas import FACTS, STAGING
+from tillhouse.schemas import FACTS, RAW_LINES, STAGING
 from tillhouse.sources.tables import open_tables, read_table
 
 
@@ -64,6 +65,27 @@ def test_the_run_summary_reads_neither_descriptions_nor_measures(spark, data_dir
     assert "customer_id" in scanned and "product_name" not in scanned and "sales" not in scanned
 
 
+def test_an_extract_scans_the_export_once_for_repeats_and_doubts_and_once_to_clean_it(spark, data_dir, monkeypatch):
+    scanned = []
+
+    def writer(rows):
+        scanned.append(" ".join(rows.inputFiles()))
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(writer))
+    extract_clean_orders(spark, data_dir)
+    assert sum(RAW_LINES in files for files in scanned) == 2
+
+
+def test_rows_set_aside_do_not_make_the_repeated_groups_seem_fit_for_a_broadcast(spark, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    rows = spark.range(60_000).selectExpr("id", "id DIV 2 AS key", *(f"'text' AS field_{n}" for n in range(20)))
+    aside = F.when(F.col("id") == 7, F.struct(*rows.columns))
+    groups, picked = split_aside(repeated_groups(rows, ["key"], F.col("id"), "original", aside))
+    assert (groups.count(), picked.collect()) == (30_000, rows.where("id = 7").collect())
+    assert "Broadcast" not in plan_of(mark_repeats(rows, ["key"], F.col("id"), "original", groups))
+
+
 def test_a_filter_on_months_reaches_the_files(spark, data_dir, plan_of):
     spring = read_table(spark, data_dir, FACTS).where(in_months("order_date", [date(2020, 5, 1), date(2020, 3, 1)]))
     (pushed,) = re.findall("PushedFilters: (.*)", plan_of(spring, "formatted"))
