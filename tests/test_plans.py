@@ -2,12 +2,14 @@
 
 import re
 from datetime import date
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.support.builders import fact, member, star
 from tillhouse.functions.dates import in_months
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordered import number_stored_rows
@@ -24,6 +26,7 @@ from tillhouse.plans.model.merges import merge_fact_sales
 from tillhouse.plans.quality.anomalies import price_outliers
 from tillhouse.plans.quality.checks import quality_report
 from tillhouse.plans.reports import kpis
+from tillhouse.plans.reports.cube import cube
 from tillhouse.schemas import FACTS, RAW_LINES, STAGING
 from tillhouse.sources.tables import open_tables, read_table
 
@@ -37,6 +40,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffled_rows(configure):
+    """Run a query and give the number of rows that each of its shuffles wrote."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def counts(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for index in range(node.children().size()):
+            yield from counts(node.children().apply(index))
+
+    def run(rows):
+        rows.collect()
+        return list(counts(rows._jdf.queryExecution().executedPlan()))
+
+    return run
+
+
 @pytest.fixture
 def hot_rows(spark, configure):
     """Rows of which a third share one key, in a session for which they count as large."""
@@ -175,6 +196,13 @@ def test_a_huge_group_is_split_when_its_members_learn_its_size(hot_rows, plan_of
     assert re.search(r"skew=true\) \[component#\w+\], \[component", plan_of(grouped).split("Exchange")[0])
 
 
+def test_the_cube_does_not_shuffle_a_footprint_once_per_subtotal(spark, shuffled_rows):
+    products = [member(key, category=f"Category {key}") for key in range(16)]
+    bought = [(f"O-{n}", key) for n, keys in enumerate(combinations(range(16), 3)) for key in keys]
+    facts = [fact(n, order_id=order_id, product_key=key) for n, (order_id, key) in enumerate(bought)]
+    assert max(shuffled_rows(cube(star(spark, facts, dim_product=products)))) < 1.5 * len(facts)
+
+
 def test_the_quality_report_scans_the_facts_once(spark, data_dir, plan_of):
     assert plan_of(quality_report(open_tables(spark, data_dir))).count("FileScan") == 2
 

@@ -1,14 +1,16 @@
-"""Row order of the KPIs, explanations of profit changes, and repairs of places."""
+"""Row order of the KPIs, exact order counts, explanations of profit changes, and repairs of places."""
 
 from datetime import date
 
-from tests.support.builders import fact, line, member, star, table
-from tests.support.results import tuples
+from tests.support.builders import fact, line, member, star, table, write_tables
+from tests.support.results import assert_same_rows, run_sql, tuples
 from tillhouse.plans.quality.places import repair_places
 from tillhouse.plans.reports import kpis
+from tillhouse.plans.reports.cube import LARGEST_SHARED_FOOTPRINT, sales_cube
 from tillhouse.plans.reports.profit_change import explain_changes
 from tillhouse.schemas import FACTS, GEO, STAGING
 from tillhouse.sources.tables import open_tables
+from tillhouse.sql_files import load_sql
 
 
 def labels(kpi, tables):
@@ -42,6 +44,24 @@ def test_the_published_tables_equal_the_single_reports_and_replace_earlier_ones(
         assert (published.dtypes, tuples(published)) == (alone.dtypes, tuples(alone))
 
 
+def test_the_cube_counts_each_order_once_per_subtotal_however_many_cells_it_has(spark, tmp_path, as_on_a_cluster):
+    most = LARGEST_SHARED_FOOTPRINT
+    sizes = {None: most + 2, "": 1, "O-1": 2, "O-2": 2, "O-3": most, "O-4": most + 1, "O-5": most + 1}
+    lines = [
+        *[dict(order_id=order_id, product_key=key) for order_id, size in sizes.items() for key in range(size)] * 2,
+        dict(order_id="O-6", order_date="2023-12-31", sales=None, profit=None),
+        dict(order_id="O-6", order_date=None, customer_key=None, product_key=None, geo_key=99, sales="0"),
+    ]
+    tables = {
+        FACTS: [fact(n, row_id=1, **changes) for n, changes in enumerate(lines)],
+        "dim_product": [member(key, category=f"Category {key}" if key else None) for key in range(most + 2)],
+        "dim_customer": [member(1)],
+        "dim_geo": [member(1)],
+    }
+    folder = write_tables(tmp_path, tables)
+    assert_same_rows(sales_cube(spark, folder), run_sql(folder, load_sql("sales_cube")))
+
+
 def test_updated_kpis_follow_merges_down_to_emptied_groups_and_null_totals(spark, warehouse):
     april, may = {"order_date": "2024-04-01"}, {"order_date": "2024-05-01", "discount": "0.5"}
     batches = [[fact(2, **april), fact(3, **may)], [fact(2, **april, profit=None), fact(3, sales="7"), fact(4)]]

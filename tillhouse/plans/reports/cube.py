@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import combined_totals, line_totals, profit_margin
@@ -14,7 +12,7 @@ from tillhouse.sources.tables import Tables, open_tables
 
 AXES = ("order_year", "region", "category", "segment")
 
-# Orders that touch more cells than this hardly ever share a footprint, so each is given its own.
+# Orders that touch more cells than this hardly ever share a footprint, so each is counted on its own.
 LARGEST_SHARED_FOOTPRINT = 8
 
 
@@ -22,31 +20,61 @@ def cube(star: Tables) -> DataFrame:
     """All 16 levels of subtotals. ``rolled_up`` has one bit per axis that is summed over, 8 for the first.
 
     A distinct count inside a cube would shuffle every order 16 times. But orders that touch the same set
-    of cells count alike in every subtotal, so they are first reduced to one row per such footprint and
-    cell, and only these few rows are expanded. The windows see an order's cells, never its lines.
+    of cells count alike in every subtotal, so they are first reduced to one row per such footprint. Only
+    these few rows are expanded, and what they add to a subtotal is summed before it is shuffled.
     """
     lines = with_attributes(star[FACTS].withColumn("order_year", F.year("order_date")), star, *AXES)
-    order_cells = lines.groupBy("order_id", *AXES).agg(*line_totals())
-    whole_order, is_shared = Window.partitionBy("order_id"), F.col("cells") <= LARGEST_SHARED_FOOTPRINT
-    shared_cells = F.sort_array(F.collect_list(F.when(is_shared, F.struct(*AXES))).over(whole_order))
-    footprint_cells = (
-        order_cells.withColumn("cells", F.count("*").over(whole_order))
-        .withColumn("footprint", F.struct(shared_cells, F.when(~is_shared, F.col("order_id"))))
-        .groupBy("footprint", *AXES)
-        .agg(*combined_totals(), F.count("order_id").alias("orders"))
-    )
-    levels = [["footprint", *kept] for size in range(len(AXES) + 1) for kept in combinations(AXES, size)]
-    per_footprint = footprint_cells.groupingSets(levels, "footprint", *AXES).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *combined_totals(), F.max("orders").alias("orders")
+    levels = _footprints(_order_cells(lines)).withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(AXES))))))
+    subtotals = (
+        levels.select("*", F.inline(F.array_distinct(F.transform("footprint", _subtotal_of))))
+        .groupBy("rolled_up", *AXES, "large_order")
+        .agg(*combined_totals(), F.when(F.isnull("large_order"), F.sum("orders")).otherwise(1).alias("orders"))
     )
     line_items, *amounts = combined_totals()
     return (
-        per_footprint.groupBy("rolled_up", *AXES)
+        subtotals.groupBy("rolled_up", *AXES)
         .agg(line_items, F.sum("orders").alias("order_count"), *amounts)
         .withColumn("profit_margin", profit_margin())
     )
 
 
+def _order_cells(lines: DataFrame) -> DataFrame:
+    """The cells that each order touches and, under a null order id, the totals of all lines in each cell.
+
+    Totals add up across orders, so the many rows of the orders are shuffled without them.
+    """
+    entries = lines.selectExpr(
+        *AXES, "stack(2, true, NULL, sales, profit, false, order_id, NULL, NULL) AS (is_total, order_id, sales, profit)"
+    )
+    cells = entries.where("is_total OR order_id IS NOT NULL").groupBy("order_id", *AXES).agg(*line_totals())
+    return cells.withColumn("line_items", F.when(F.isnull("order_id"), F.col("line_items")))
+
+
+def _footprints(order_cells: DataFrame) -> DataFrame:
+    """The number of ``orders`` per ``footprint``. The windows see an order's cells, never its lines.
+
+    An order is counted by the row of its first cell. The totals keep one row per cell, and so does each
+    ``large_order``, so that no footprint grows long.
+    """
+    cell, whole_order = F.struct(*AXES), Window.partitionBy("order_id")
+    is_shared = F.isnotnull("order_id") & (F.col("cells") <= LARGEST_SHARED_FOOTPRINT)
+    shared_cells = F.collect_list(F.when(is_shared, cell)).over(whole_order)
+    return (
+        order_cells.withColumn("cells", F.count("*").over(whole_order))
+        .withColumn("footprint", F.when(is_shared, shared_cells).otherwise(F.array(cell)))
+        .where(cell == F.col("footprint")[0])
+        .withColumns({"footprint": F.sort_array("footprint"), "large_order": F.when(~is_shared, F.col("order_id"))})
+        .groupBy("footprint", "large_order")
+        .agg(*combined_totals(), F.count("order_id").alias("orders"))
+    )
+
+
+def _subtotal_of(cell: Column) -> Column:
+    """The cell with null for each axis that ``rolled_up`` sums over."""
+    is_kept = {axis: F.getbit("rolled_up", F.lit(bit)) == 0 for bit, axis in enumerate(reversed(AXES))}
+    return F.struct(*(F.when(is_kept[axis], cell[axis]).alias(axis) for axis in AXES))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders, sales, profit and margin with all subtotals."""
     return cube(open_tables(spark, data_dir))
