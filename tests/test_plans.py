@@ -26,6 +26,7 @@ from tillhouse.plans.model.merges import merge_fact_sales
 from tillhouse.plans.quality.anomalies import price_outliers
 from tillhouse.plans.quality.checks import quality_report
 from tillhouse.plans.reports import kpis
+from tillhouse.plans.reports.backlog import backlog_by_region
 from tillhouse.plans.reports.cube import cube
 from tillhouse.schemas import FACTS, RAW_LINES, STAGING
 from tillhouse.sources.tables import open_tables, read_table
@@ -203,6 +204,12 @@ def test_the_cube_does_not_shuffle_a_footprint_once_per_subtotal(spark, shuffled
     assert max(shuffled_rows(cube(star(spark, facts, dim_product=products)))) < 1.5 * len(facts)
 
 
+def test_the_backlog_shuffles_one_row_per_order_however_many_lines_and_shipments_it_has(spark, shuffled_rows):
+    orders = 1000
+    facts = [fact(n, order_id=f"O-{n // 5}", ship_date=f"2024-03-1{n % 5}") for n in range(5 * orders)]
+    assert max(shuffled_rows(backlog_by_region(star(spark, facts)))) < 2 * orders
+
+
 def test_the_quality_report_scans_the_facts_once(spark, data_dir, plan_of):
     assert plan_of(quality_report(open_tables(spark, data_dir))).count("FileScan") == 2
 

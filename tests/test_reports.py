@@ -1,11 +1,13 @@
 """Row order of the KPIs, exact order counts, explanations of profit changes, and repairs of places."""
 
 from datetime import date
+from itertools import combinations_with_replacement, product
 
 from tests.support.builders import fact, line, member, star, table, write_tables
 from tests.support.results import assert_same_rows, run_sql, tuples
 from tillhouse.plans.quality.places import repair_places
 from tillhouse.plans.reports import kpis
+from tillhouse.plans.reports.backlog import open_order_backlog
 from tillhouse.plans.reports.cube import LARGEST_SHARED_FOOTPRINT, sales_cube
 from tillhouse.plans.reports.profit_change import explain_changes
 from tillhouse.schemas import FACTS, GEO, STAGING
@@ -62,6 +64,20 @@ def test_the_cube_counts_each_order_once_per_subtotal_however_many_cells_it_has(
     assert_same_rows(sales_cube(spark, folder), run_sql(folder, load_sql("sales_cube")))
 
 
+def test_the_backlog_counts_an_order_once_however_its_lines_overlap(spark, tmp_path, as_on_a_cluster):
+    days = [None, "1969-12-31", "2024-03-01", "2024-03-02", "9999-12-31"]
+    spans = [dict(order_date=ordered, ship_date=shipped) for ordered, shipped in product(days, days)]
+    orders = enumerate(combinations_with_replacement(spans, 3))
+    lines = [
+        *(dict(span, order_id=f"O-{n}") for n, order in orders for span in order),
+        *(dict(span, order_id=None) for span in spans),
+        *(dict(span, order_id="", geo_key=key, sales=None) for span in spans for key in (1, 2, 99, None)),
+    ]
+    facts = [fact(n, row_id=1, **changes) for n, changes in enumerate(lines)]
+    folder = write_tables(tmp_path, {FACTS: facts, GEO.table: [member(1), member(2, region=None)]})
+    assert_same_rows(open_order_backlog(spark, folder), run_sql(folder, load_sql("open_order_backlog")))
+
+
 def test_updated_kpis_follow_merges_down_to_emptied_groups_and_null_totals(spark, warehouse):
     april, may = {"order_date": "2024-04-01"}, {"order_date": "2024-05-01", "discount": "0.5"}
     batches = [[fact(2, **april), fact(3, **may)], [fact(2, **april, profit=None), fact(3, sales="7"), fact(4)]]

open_order_backlog: shuffle one span per order and order date

Symptom: The backlog shuffled 54 MB for about 20 MB of input.
Evidence: Line counts and sales were kept per order and day, so about 830,000 rows went through each of two shuffles (24 and 28 MB).
Fix: Lines and sales are summed per region and day before the first shuffle. An order sends only how long each of its order dates keeps it open. No broadcast is forced, and the rows stay the same.
Effect: at 1 GB of input CPU 194 -> 160 s, shuffle 0.59 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 152 -> 110 MB; at 6 GB of input CPU 676 -> 406 s, shuffle 3.52 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 209 -> 164 s, shuffle 0.59 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 152 -> 110 MB.

@@ -10,6 +10,9 @@ from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import FACTS, TOTAL
 from tillhouse.sources.tables import Tables, open_tables
 
+# A day number beyond that of any date, until which a line without a ship date stays open.
+_NEVER = 2**31
+
 
 def backlog_by_region(star: Tables) -> DataFrame:
     """For each region and day on which a line is ordered or shipped, the lines, orders and sales then open.
@@ -19,20 +22,26 @@ def backlog_by_region(star: Tables) -> DataFrame:
     opens and closes once, and running sums over days, which the calendar bounds, give the levels.
     """
     lines = star[FACTS].where("order_date IS NOT NULL AND (ship_date IS NULL OR ship_date >= order_date)")
+    # Lines and sales add up across orders, so they open and close without an order id. Only the third row has
+    # it: the span for which the line keeps its order open. The longest span of each order date is enough.
     events = with_attributes(lines, star, "region").selectExpr(
-        "region", "order_id", "sales", "stack(2, order_date, 1, ship_date, -1) AS (day, sign)"
+        "region",
+        f"""stack(3,
+            order_date,  1,  sales, NULL,     NULL,
+            ship_date,  -1, -sales, NULL,     NULL,
+            order_date,  0,   NULL, order_id, coalesce(unix_date(ship_date), {_NEVER})
+        ) AS (day, sign, sales, order_id, until)""",
     )
-    order_days = events.where(F.isnotnull("day")).groupBy("region", "order_id", "day").agg(
+    is_change = F.isnotnull("day") & (F.col("sign") != 0)
+    is_span = F.isnotnull("order_id") & (F.unix_date("day") < F.col("until"))
+    order_days = events.where(is_change | is_span).groupBy("region", "order_id", "day").agg(
         F.count_if(F.col("sign") > 0).alias("ordered"),
         F.count_if(F.col("sign") < 0).alias("shipped"),
-        total_or_zero(F.col("sales") * F.col("sign")).alias("sales"),
+        F.sum("sales").alias("sales"),
+        F.max("until").alias("until"),
     )
-    change = F.col("ordered") - F.col("shipped")
-    still_open = F.sum(change).over(Window.partitionBy("region", "order_id").orderBy("day"))
-    opened = (still_open > 0).cast("int") - (still_open - change > 0).cast("int")
-    days = order_days.withColumn("orders", F.when(F.isnotnull("order_id"), opened).otherwise(0))
-    days = days.groupBy("region", "day").agg(
-        *(F.sum(name).alias(name) for name in ("ordered", "shipped", "orders", "sales"))
+    days = _open_and_close_orders(order_days).groupBy("region", "day").agg(
+        *(F.sum(name).alias(name) for name in ("ordered", "shipped", "orders")), total_or_zero("sales").alias("sales")
     )
     so_far = Window.partitionBy("region").orderBy("day")
     return days.select(
@@ -40,12 +49,29 @@ def backlog_by_region(star: Tables) -> DataFrame:
         "day",
         F.col("ordered").alias("ordered_lines"),
         F.col("shipped").alias("shipped_lines"),
-        F.sum(change).over(so_far).alias("open_lines"),
+        F.sum(F.col("ordered") - F.col("shipped")).over(so_far).alias("open_lines"),
         F.sum("orders").over(so_far).alias("open_orders"),
         F.sum("sales").over(so_far).cast(TOTAL).alias("open_sales"),
     )
 
 
+def _open_and_close_orders(order_days: DataFrame) -> DataFrame:
+    """Turn each span of an order, from ``day`` to ``until``, into two rows that change ``orders`` by 1 and -1.
+
+    A span only counts from where the order's earlier ones end, so the order is never open twice. Rows without
+    an order id pass through with a change of 0, dealt out by their day so that they do not gather in one task.
+    """
+    same_order = Window.partitionBy("region", "order_id", F.when(F.isnull("order_id"), F.col("day")))
+    earlier = same_order.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        order_days.withColumn("since", F.greatest(F.unix_date("day"), F.max("until").over(earlier)))
+        .where("order_id IS NULL OR since < until")
+        .selectExpr("*", "stack(2, since, int(order_id IS NOT NULL), until, -1) AS (day_number, orders)")
+        .where(F.col("day_number") < _NEVER)
+        .withColumn("day", F.date_from_unix_date(F.col("day_number").cast("int")))
+    )
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's lines, orders and sales that are ordered but not yet shipped, over time."""
     return backlog_by_region(open_tables(spark, data_dir))
